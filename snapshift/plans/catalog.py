@@ -83,7 +83,9 @@ def quarantine_catalog_lines(spark: SparkSession, tables: str, output: str | Non
     output = output or new_workspace(spark, "quarantine") + "/quarantine"
     days = [r[0] for r in bad.select("feed_day").distinct().collect()]
     runs = bad.select(
-        run_id_column(run_time_column("feed_day")).alias("run_id"), "feed_day", F.col("record").alias("value")
+        run_id_column(run_time_column("feed_day")).alias("run_id"),
+        F.col("feed_day").cast("string").alias("feed_day"),
+        F.col("record").alias("value"),
     )
     write_runs(spark, runs.repartition("run_id", "feed_day"), output, "text", [run_id_of(run_time_for(d)) for d in days])
     return bad
