@@ -87,7 +87,7 @@ def quarantine_catalog_lines(spark: SparkSession, tables: str, output: str | Non
         F.col("feed_day").cast("string").alias("feed_day"),
         F.col("record").alias("value"),
     )
-    write_runs(spark, runs.repartition("run_id", "feed_day"), output, "text", [run_id_of(run_time_for(d)) for d in days])
+    write_runs(spark, runs, output, "text", [run_id_of(run_time_for(d)) for d in days], also_by=["feed_day"])
     return bad
 
 

@@ -76,11 +76,12 @@ def read_staged(spark: SparkSession, root: str, run_id: str, fmt: str = "text")
     return spark.read.parquet(path)
 
 
-def write_runs(spark: SparkSession, df: DataFrame, root: str, fmt: str, run_ids, run_col: str = "run_id") -> str:
+def write_runs(spark: SparkSession, df: DataFrame, root: str, fmt: str, run_ids, run_col: str = "run_id", also_by=()) -> str:
     """Write many runs at once, partitioned by run id; refuse any existing run.
 
     ``run_ids`` lists the runs the frame holds (one per feed day, a handful),
-    checked before any task starts.
+    checked before any task starts.  ``also_by`` adds partition columns below
+    the run folder.
     """
     from .files import exists
 
@@ -88,5 +89,5 @@ def write_runs(spark: SparkSession, df: DataFrame, root: str, fmt: str, run_ids,
     taken = [r for r in run_ids if exists(spark, run_path(root, r))]
     if taken:
         raise FileExistsError(f"runs already written under {root}: {taken}")
-    df.write.mode("append").partitionBy(run_col).format(fmt).save(root)
+    df.write.mode("append").partitionBy(run_col, *also_by).format(fmt).save(root)
     return root
