@@ -58,10 +58,15 @@ def digit_rule_parts(c) -> tuple[Column, Column]:
     return precision, scale
 
 
+# Plain numbers with at most two decimals have scale <= 2 and always pass.
+SHORT_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]{0,2}|\.[0-9]{1,2})\z"
+
+
 def passes_digit_rule(c) -> Column:
     c = _col(c)
     precision, scale = digit_rule_parts(c)
-    return _sure(c.rlike(NUMBER_TEXT) & ~((precision > 2) & (scale > 2)))
+    full = c.rlike(NUMBER_TEXT) & ~((precision > 2) & (scale > 2))
+    return _sure(F.when(c.rlike(SHORT_DECIMAL_TEXT), F.lit(True)).otherwise(full))
 
 
 def is_boolean_word(c) -> Column:

@@ -19,7 +19,7 @@ def _col(c) -> Column:
 
 def split_fields(line) -> Column:
     """``array<string>`` of the line's fields (trailing commas cut first)."""
-    return F.split(F.regexp_replace(_col(line), r",+\z", ""), COMMA, -1)
+    return F.split(F.rtrim(_col(line), F.lit(COMMA)), COMMA, -1)
 
 
 def field_count(line) -> Column:

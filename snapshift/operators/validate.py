@@ -42,11 +42,38 @@ def line_errors(fields: Column, spec: Spec) -> Column:
     return F.when(F.size(fields) != spec.width, F.array(F.lit(COUNT_REASON))).otherwise(_collect_reasons(checks))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read by fewer tasks than the cluster has cores.
+
+    A delivery that cannot be split (one row group, one gzip file) is read by
+    a single task, which would then run every check alone.  Large inputs read
+    as many splits and pass through unchanged, so no shuffle is added where
+    the scan is already parallel.  Streaming frames pass through as well.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed exactly once per row.
+
+    A filter on a plain projected column is pushed below the projection with
+    the column's expression copied in, so a filter on ``good`` would split
+    and check every line again in the scan.  A one-row ``inline`` generator
+    is a boundary such filters do not cross.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def validate_lines(lines: DataFrame, spec: Spec, line_col: str = "line", quote_aware: bool = False) -> DataFrame:
     """Add ``fields``, ``errors`` and ``good`` to a frame of text lines."""
     split = split_fields_quoted if quote_aware else split_fields
-    out = lines.withColumn("fields", split(F.col(line_col)))
-    out = out.withColumn("errors", line_errors(F.col("fields"), spec))
+    out = once(spread_small_input(lines), fields=split(F.col(line_col)))
+    out = once(out, errors=line_errors(F.col("fields"), spec))
     return out.withColumn("good", F.size("errors") == 0)
 
 

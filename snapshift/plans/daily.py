@@ -26,9 +26,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..functions.times import run_id_column, run_id_of, run_time_column
+from ..functions.times import open_end, run_id_column, run_id_of, run_time_for
 from ..operators.changes import initial_load, scd2_changes
 from ..operators.dedup import dedup_by_key
 from ..operators.validate import (
@@ -168,13 +168,6 @@ def rerun_changes_from_staging(
     return reader(path)
 
 
-def _next_day_map(days: list[dt.date]):
-    pairs = []
-    for a, b in zip(days, days[1:]):
-        pairs += [F.lit(a), F.lit(b)]
-    return F.create_map(*pairs) if pairs else F.create_map().cast("map<date,date>")
-
-
 def backfill(
     good: DataFrame,
     spec: Spec,
@@ -192,36 +185,88 @@ def backfill(
     ``run_hour``.  The first day is diffed against ``initial_previous``, or
     is a first load (every row an insert, no deduplication) when that is
     ``None``.  Each later day is diffed against the current rows of the
-    previous feed day's output.  Output: ``run_day``, spec columns, audit
-    columns.
+    previous feed day's output, which are that day's deduplicated rows.
+    Output: ``run_day``, spec columns, audit columns.
+
+    Plan: one deduplication of all days, then one window per key over its
+    (at most one per day) rows: ``lag`` tells whether the key was current
+    before, ``lead`` whether it survives into the next run.  Those rows are
+    checkpointed (written once to ``spark.checkpoint.dir``, which also cuts
+    the lineage) because every output branch reads them.  Only the first
+    run's baseline, which may hold several rows per key, is joined, and it
+    is joined as the outer side so adaptive execution can split a hot key.
+    Runs eagerly up to the checkpoint.
     """
     order_by = list(order_by)
     names, keys = spec.names, list(spec.keys)
     days = days if days is not None else [r[0] for r in good.select(day_col).distinct().orderBy(day_col).collect()]
     if not days:
         raise ValueError("no feed days to replay")
-    first = days[0]
-    rows = good.select(F.col(day_col).alias("run_day"), *order_by, *names)
-    today = dedup_by_key(rows, keys, order_by, by=["run_day"])
-    run_time = run_time_column("run_day", run_hour)
-
-    # Current rows a day's output leaves behind, relabelled for the next day.
-    carried = today.where(F.col("run_day") != F.lit(days[-1])).select(
-        F.element_at(_next_day_map(days), F.col("run_day")).alias("run_day"), *names
+    last = len(days) - 1
+    index = F.create_map(*[x for i, d in enumerate(days) for x in (F.lit(d), F.lit(i))])
+    day_of = F.array(*[F.lit(d) for d in days])
+    time_of = F.array(*[F.lit(run_time_for(d, run_hour).isoformat(sep=" ")).cast("timestamp_ntz") for d in days])
+
+    def at(i_col, arr):
+        return F.element_at(arr, i_col + 1)
+
+    rows = good.select(F.element_at(index, F.col(day_col)).alias("_d"), *order_by, *names)
+    today = dedup_by_key(rows, keys, order_by, by=["_d"]).select("_d", *names)
+    w = Window.partitionBy(*keys).orderBy("_d")
+    seq = today.withColumns({"_prev": F.lag("_d").over(w), "_next": F.lead("_d").over(w)})
+    # Every branch below reads these rows; materialise them once in the shared
+    # checkpoint folder rather than validating and deduplicating per branch.
+    seq = seq.checkpoint(eager=True)
+
+    def audit(d_col, valid_to, op):
+        return [at(d_col, day_of).alias("run_day"), *names, at(d_col, time_of).alias("valid_from"), valid_to.alias("valid_to"), op.alias("op")]
+
+    # First run whose baseline is a multi-row table rather than a previous day.
+    if initial_previous is None:
+        base_day, baseline = 1, rows.where(F.col("_d") == 0).select(*names).distinct()
+        first_rows = rows.where(F.col("_d") == 0)
+        inserted = first_rows.select(*audit(F.col("_d"), open_end(), F.lit("I")))
+    else:
+        base_day, baseline, inserted = 0, initial_previous.select(*names), None
+
+    # Opens: every deduplicated row from the first diffed run on.
+    opens_later = seq.where(F.col("_d") > base_day).select(
+        *audit(F.col("_d"), open_end(), F.when(F.col("_prev") == F.col("_d") - 1, F.lit("U")).otherwise(F.lit("I")))
     )
+    first_today = seq.where(F.col("_d") == base_day)
     if initial_previous is None:
-        first_rows = rows.where(F.col("run_day") == F.lit(first))
-        inserted = initial_load(first_rows, run_time, ["run_day", *names])
-        # After a first load every good row of the day is current.
-        carried = carried.where(F.col("run_day") != F.lit(days[1])) if len(days) > 1 else carried
-        if len(days) > 1:
-            carried = carried.unionByName(
-                first_rows.select(F.lit(days[1]).alias("run_day"), *names).distinct()
-            )
-        diffed = scd2_changes(carried, today.where(F.col("run_day") != F.lit(first)), keys, run_time, names, by=["run_day"])
-        return inserted.unionByName(diffed)
-    baseline = carried.unionByName(initial_previous.select(F.lit(first).alias("run_day"), *names))
-    return scd2_changes(baseline, today, keys, run_time, names, by=["run_day"])
+        opens_first = first_today.select(
+            *audit(F.col("_d"), open_end(), F.when(F.col("_prev") == F.col("_d") - 1, F.lit("U")).otherwise(F.lit("I")))
+        )
+    else:
+        before = baseline.select(*keys).distinct().withColumn("_before", F.lit(True))
+        opens_first = first_today.join(before, keys, "left").select(
+            *audit(F.col("_d"), open_end(), F.when(F.col("_before"), F.lit("U")).otherwise(F.lit("I")))
+        )
+
+    # Closes of the first diffed run: each baseline row, tombstoned when its key is gone.
+    present = first_today.select(*keys).withColumn("_today", F.lit(True))
+    base_d = F.lit(base_day)
+
+    def closing(d_next, survives):
+        closed = F.struct(*audit(d_next, at(d_next, time_of), F.lit("U")))
+        tomb = F.struct(*audit(d_next, open_end(), F.lit("D")))
+        return F.inline(F.when(survives, F.array(closed)).otherwise(F.array(tomb, closed)))
+
+    closes_first = (
+        baseline.join(present, keys, "left").select(closing(base_d, F.col("_today").isNotNull()))
+        if base_day <= last
+        else None
+    )
+    # Closes of later runs: yesterday's deduplicated row of each key.
+    closes_later = seq.where((F.col("_d") >= base_day) & (F.col("_d") < last)).select(
+        closing(F.col("_d") + 1, F.col("_next") == F.col("_d") + 1)
+    )
+    parts = [p for p in (inserted, opens_first, opens_later, closes_first, closes_later) if p is not None]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def with_run_id(changes: DataFrame) -> DataFrame:

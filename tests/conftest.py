@@ -26,8 +26,10 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="snapshift-tests-"))
+    if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        shared = session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="snapshift-tests-")
+        session.conf.set("spark.checkpoint.dir", shared)
+        session.sparkContext.setCheckpointDir(shared)
     yield session
     session.stop()
 
