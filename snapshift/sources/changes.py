@@ -55,7 +55,7 @@ def read_change_output(spark: SparkSession, path: str, fmt: str = "text") -> Dat
     mistyped baseline never turns into a first load.
     """
     if fmt == "text":
-        return parse_change_lines(spark.read.text(path))
+        return parse_change_lines(spark.read.text(path).withColumnRenamed("value", "line"))
     if fmt == "parquet":
         return spark.read.parquet(path)
     raise ValueError(f"unknown change output format {fmt!r}; use 'text' or 'parquet'")

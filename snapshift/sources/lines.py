@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, glob: str) -> DataFrame:
     """Delimited text files as ``line`` rows, with the columns of FILE_ORDER."""
     df = spark.read.text(glob)
     return df.select(
-        "line",
+        F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("file_block_start"),
         F.monotonically_increasing_id().alias("row_in_split"),
