@@ -17,14 +17,13 @@ from ..functions.checks import check_for
 from ..functions.fields import field, field_count, split_fields
 from ..operators.validate import validate_lines
 from ..sources.lines import read_table
-from ..spec import TYPED_SPEC, Spec, spec_from_table
+from ..spec import TYPED_SPEC, Spec, specs_from_table
 
 FEEDS = {"catalog": "catalog_lines", "typed": "typed_lines", "stock": "stock_lines"}
 
 
 def feed_specs(spark: SparkSession, tables: str) -> dict[str, Spec]:
-    specs = read_table(spark, tables, "column_specs")
-    return {feed: spec_from_table(specs, feed) for feed in FEEDS}
+    return specs_from_table(read_table(spark, tables, "column_specs"), list(FEEDS))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -155,29 +155,46 @@ class Spec:
         return ",".join(self.names)
 
 
+def _build_spec(feed: str, items) -> "Spec":
+    items = sorted(items, key=lambda x: x[0])
+    positions = [p for p, *_ in items]
+    if positions != list(range(len(items))):
+        raise ValueError(f"spec {feed!r} positions are not 0..n-1: {positions}")
+    keyed = sorted((k, n) for _, n, _, k in items if k is not None)
+    if not keyed:
+        raise ValueError(f"spec {feed!r} has no key column")
+    return Spec.of([(n, w) for _, n, w, _ in items], [n for _, n in keyed])
+
+
+def specs_from_rows(rows, feeds=None) -> dict[str, "Spec"]:
+    """Specs of the given feeds (all by default) from collected ``column_specs`` rows.
+
+    Rows that repeat exactly count once.  A feed that is asked for but
+    missing or unsound raises ``ValueError``.
+    """
+    by_feed: dict[str, set] = {}
+    for r in rows:
+        by_feed.setdefault(r["feed"], set()).add((r["position"], r["column_name"], r["type_word"], r["key_order"]))
+    wanted = list(by_feed) if feeds is None else list(feeds)
+    missing = [f for f in wanted if f not in by_feed]
+    if missing:
+        raise ValueError(f"no spec named {missing}")
+    return {feed: _build_spec(feed, by_feed[feed]) for feed in wanted}
+
+
 def spec_from_table(column_specs: DataFrame, feed: str) -> Spec:
     """Read one feed's spec from a ``column_specs`` table.
 
     The table holds ``feed, position, column_name, type_word, key_order``.  Specs
-    are a handful of rows per feed, so they are collected to the driver; rows that
-    repeat exactly count once.
+    are a handful of rows per feed, so they are collected to the driver.
     """
-    rows = (
-        column_specs.where(column_specs.feed == feed)
-        .select("position", "column_name", "type_word", "key_order")
-        .distinct()
-        .collect()
-    )
-    if not rows:
-        raise ValueError(f"no spec named {feed!r}")
-    rows = sorted(rows, key=lambda r: r.position)
-    positions = [r.position for r in rows]
-    if positions != list(range(len(rows))):
-        raise ValueError(f"spec {feed!r} positions are not 0..n-1: {positions}")
-    keys = [r.column_name for r in sorted((r for r in rows if r.key_order is not None), key=lambda r: r.key_order)]
-    if not keys:
-        raise ValueError(f"spec {feed!r} has no key column")
-    return Spec.of([(r.column_name, r.type_word) for r in rows], keys)
+    rows = column_specs.where(column_specs.feed == feed).collect()
+    return specs_from_rows([r.asDict() for r in rows], [feed])[feed]
+
+
+def specs_from_table(column_specs: DataFrame, feeds=None) -> dict[str, Spec]:
+    """Specs of several feeds from a ``column_specs`` table, in one small read."""
+    return specs_from_rows([r.asDict() for r in column_specs.collect()], feeds)
 
 
 # The feeds' declared schemas, for callers that have no spec table at hand.

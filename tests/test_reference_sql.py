@@ -33,11 +33,28 @@ QUERIES = {
     "late_files": reports.late_files,
     "numeric_id_collisions": reports.numeric_id_collisions,
     "key_lifecycle": reports.key_lifecycle,
+    "catalog_replay_all_days": catalog.catalog_replay_all_days,
+    "change_counts_by_day": catalog.change_counts_by_day,
+    "rejected_key_deletes": catalog.rejected_key_deletes,
+    "snapshot_replay_all_days": snapshots.snapshot_replay_all_days,
+    "snapshot_daily_load": snapshots.snapshot_daily_load,
+    "snapshot_first_load": snapshots.snapshot_first_load,
+    "render_change_lines": outputs.render_change_lines_table,
+    "validate_typed_lines": checks.validate_typed_lines,
+    "long_check": checks.long_check,
+    "boolean_check": checks.boolean_check,
+    "date_check": checks.date_check,
+    "timestamp_check": checks.timestamp_check,
+    "digit_rule_check": checks.digit_rule_check,
+    "int_check_ids": checks.int_check_ids,
 }
 
 
 def test_every_reference_has_a_query():
-    helpers = {"catalog_line_verdicts", "catalog_first_day_rows", "parsed_change_lines"}
+    helpers = {
+        "catalog_line_verdicts", "catalog_first_day_rows", "parsed_change_lines", "catalog_replay_rows",
+        "snapshot_rows", "snapshot_replay_rows", "typed_line_verdicts",
+    }
     assert set(available()) - helpers <= set(QUERIES)
 
 
