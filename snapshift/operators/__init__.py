@@ -2,6 +2,7 @@
 
 from .changes import current_rows, initial_load, key_pairs, scd2_changes
 from .dedup import dedup_by_key
+from .keys import business_key, sample_any, with_business_key
 from .render import json_line, render_change_lines
 from .validate import (
     convert_columns,
@@ -13,6 +14,9 @@ from .validate import (
 )
 
 __all__ = [
+    "business_key",
+    "sample_any",
+    "with_business_key",
     "convert_columns",
     "current_rows",
     "dedup_by_key",

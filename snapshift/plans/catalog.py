@@ -22,8 +22,9 @@ from ..functions.fields import first_field
 from ..functions.times import open_end, run_id_column, run_id_of, run_time_column, run_time_for
 from ..operators.changes import initial_load, key_pairs, scd2_changes
 from ..operators.dedup import dedup_by_key
+from ..operators.keys import sample_any
 from ..operators.validate import quarantine_record
-from ..sources.changes import TEXT_CHANGE_COLUMNS, latest_run, parse_change_lines
+from ..sources.changes import latest_run, parse_change_lines
 from ..sources.files import new_workspace
 from ..sources.lines import first_day, lines_of_day, read_table
 from ..sources.runs import write_runs
@@ -137,7 +138,7 @@ def _today(spark: SparkSession, tables: str, feed_day=None) -> tuple[DataFrame,
 def sample_deduplicated_rows(spark: SparkSession, tables: str, feed_day=None, n: int = 20) -> DataFrame:
     """Up to ``n`` deduplicated rows of one day: the smallest id texts."""
     _, today, _ = _today(spark, tables, feed_day)
-    return today.select(*NAMES, "line_id").orderBy("id").limit(n)
+    return sample_any(today.select(*NAMES, "line_id"), n, order_by="id")
 
 
 def previous_current_rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,14 +14,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..functions.fields import first_field, split_fields
 from ..functions.checks import check_for
-from ..functions.fields import field
-from ..operators.dedup import dedup_by_key
+from ..functions.fields import field, first_field, split_fields
+from ..operators.keys import with_business_key
 from ..operators.validate import quarantine_record, validate_lines
 from ..sources.lines import read_table
 from ..spec import CATALOG_SPEC, TYPED_SPEC, spec_from_table
-from .catalog import NAMES, catalog_lines, dedup_catalog, validated_catalog
+from .catalog import catalog_lines, dedup_catalog, validated_catalog
 from .checks import FEEDS, spec_validation
 
 # ------------------------------------------------------------------ helpers
@@ -147,10 +146,6 @@ def late_files(spark: SparkSession, tables: str) -> DataFrame:
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
-def header_free(df: DataFrame) -> DataFrame:
-    return df
-
-
 # --------------------------------------------------------- catalogue keys
 
 
@@ -270,7 +265,7 @@ def composite_key_collisions(spark: SparkSession, tables: str) -> DataFrame:
     v = validate_lines(read_table(spark, tables, "stock_lines"), spec).where("good")
     i, j = spec.names.index(spec.keys[0]), spec.names.index(spec.keys[1])
     pairs = v.select(field(F.col("fields"), i).alias("store_code"), field(F.col("fields"), j).alias("sku")).distinct()
-    pairs = pairs.withColumn("joined", F.concat_ws("-", "store_code", "sku"))
+    pairs = with_business_key(pairs, spec.keys, "joined")
     clash = pairs.groupBy("joined").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("joined")
     return pairs.join(clash, "joined").select("joined", "store_code", "sku")
 

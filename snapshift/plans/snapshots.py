@@ -14,7 +14,7 @@ declared spec: a missing column would otherwise silently read as NULL.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.times import open_end, run_id_column, run_id_of, run_time_column, run_time_for
 from ..operators.changes import initial_load, scd2_changes
@@ -24,58 +24,17 @@ from ..operators.validate import validate_typed_rows
 from ..sources.changes import latest_run
 from ..sources.files import new_workspace
 from ..sources.lines import read_table
+from ..sources.parquet import read_parquet, schema_report
 from ..sources.runs import write_run, write_runs
-from ..spec import CATALOG_SPEC, Spec, parse_type_word
+from ..spec import CATALOG_SPEC
 from .daily import backfill
 
 SPEC = CATALOG_SPEC
 NAMES = SPEC.names
 ORDER = ["file_name", "row_no"]
 
-_TYPE_NAMES = {
-    T.IntegerType: "int", T.LongType: "long", T.ShortType: "short", T.ByteType: "byte",
-    T.DoubleType: "double", T.FloatType: "float", T.StringType: "string", T.BooleanType: "boolean",
-    T.DateType: "date", T.TimestampType: "timestamp", T.TimestampNTZType: "timestamp",
-}
-
-
-def type_name(data_type: T.DataType) -> str:
-    if isinstance(data_type, T.DecimalType):
-        return "decimal"
-    return _TYPE_NAMES.get(type(data_type), data_type.simpleString())
-
-
-def schema_report(schema: T.StructType, spec: Spec) -> list[tuple]:
-    """``(column, type word, found type, ok)`` for each declared column."""
-    found = {f.name: f.dataType for f in schema.fields}
-    wants = {
-        "int": ("int",), "long": ("long",), "double": ("double",), "float": ("float",),
-        "decimal": ("decimal",), "boolean": ("boolean",), "date": ("date", "timestamp"),
-        "timestamp": ("date", "timestamp"), "string": ("string",),
-    }
-    out = []
-    for name, word in spec.columns:
-        ctype = parse_type_word(word)
-        got = type_name(found[name]) if name in found else None
-        out.append((name, word, got, got is not None and got in wants[ctype.kind]))
-    return out
-
-
-def read_checked(spark: SparkSession, path: str, spec: Spec) -> DataFrame:
-    """Read Parquet deliveries after checking their file schema against the spec.
-
-    Only the file footers are read for the check; a missing or mistyped
-    column raises before any row is read.
-    """
-    df = spark.read.parquet(path)
-    bad = [r for r in schema_report(df.schema, spec) if not r[3]]
-    if bad:
-        raise ValueError(f"delivered schema does not match the spec: {bad}")
-    return df
-
-
 def snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    return read_checked(spark, f"{tables.rstrip('/')}/catalog_snapshots.parquet", SPEC)
+    return read_parquet(spark, f"{tables.rstrip('/')}/catalog_snapshots.parquet", SPEC)
 
 
 def validated_snapshots(spark: SparkSession, tables: str) -> DataFrame:

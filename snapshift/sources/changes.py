@@ -74,3 +74,12 @@ def read_previous(spark: SparkSession, path: str, fmt: str = "text", columns=TEX
     if "valid_to" not in changes.columns:
         return changes.select(*columns).distinct()
     return current_rows(changes, columns)
+
+
+def read_latest_run(spark: SparkSession, root: str, fmt: str = "text") -> DataFrame:
+    """Change rows of the newest ``run_id=...`` folder under ``root`` only.
+
+    The run id is found with one small aggregate over the partition column;
+    filtering on its value then prunes every other run's files.
+    """
+    return latest_run(read_change_output(spark, root, fmt))

@@ -22,13 +22,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.times import open_end, run_id_of, run_time_for
+from ..functions.times import run_id_of, run_time_for
 from ..operators.changes import scd2_changes
 from ..operators.dedup import dedup_by_key
 from ..operators.validate import quarantine_record, validate_lines, with_field_columns
 from ..plans.current import CurrentTable
 from ..sources.files import committed, exists, list_dirs, new_workspace
-from ..sources.lines import read_table
 from ..sources.runs import run_path
 from ..spec import CATALOG_SPEC, TYPED_SPEC
 
@@ -220,14 +219,3 @@ def stream_daily_changes(spark: SparkSession, tables: str, workdir: str | None =
     run_day = F.date_sub(F.to_date(F.substring("run_id", 1, 10), "yyyy_MM_dd"), 1)
     return out.select(run_day.alias("run_day"), *NAMES, "valid_from", "valid_to", "op")
 
-
-__all__ = [
-    "open_end",
-    "read_table",
-    "stream_daily_changes",
-    "stream_dedup_redeliveries",
-    "stream_late_line_alerts",
-    "stream_quality_windows",
-    "stream_typed_quarantine",
-    "stream_validate_catalog",
-]

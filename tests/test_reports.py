@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import pytest
 
 from snapshift.plans import catalog, checks, reports, snapshots, typed
-from snapshift.plans.catalog import NAMES
 
 
 @pytest.fixture(scope="module")
