@@ -82,7 +82,7 @@ def quarantine_catalog_lines(spark: SparkSession, tables: str, output: str | Non
         "line_id", "feed_day", "line", "errors", quarantine_record(F.col("line"), F.col("errors")).alias("record")
     )
     output = output or new_workspace(spark, "quarantine") + "/quarantine"
-    days = [r[0] for r in bad.select("feed_day").distinct().collect()]
+    days = [r[0] for r in catalog_lines(spark, tables).select("feed_day").distinct().collect()]
     runs = bad.select(
         run_id_column(run_time_column("feed_day")).alias("run_id"),
         F.col("feed_day").cast("string").alias("feed_day"),
@@ -108,7 +108,7 @@ def stage_catalog_lines(spark: SparkSession, tables: str, output: str | None = N
         "line",
     )
     output = output or new_workspace(spark, "staging") + "/staging"
-    days = [r[0] for r in staged.select("feed_day").distinct().collect()]
+    days = [r[0] for r in catalog_lines(spark, tables).select("feed_day").distinct().collect()]
     run_ids = [run_id_of(run_time_for(d)) for d in days]
     with_run = staged.withColumn("run_id", run_id_column(run_time_column("feed_day")))
     if fmt == "text":
@@ -236,9 +236,10 @@ def catalog_replay_all_days(spark: SparkSession, tables: str, workdir: str | Non
     quarantine and change rows are written under it.
     """
     workdir = workdir or new_workspace(spark, "catalog-replay")
-    v = validated_catalog(catalog_lines(spark, tables)).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = catalog_lines(spark, tables)
+    days = [r[0] for r in lines.select("feed_day").distinct().orderBy("feed_day").collect()]
+    v = validated_catalog(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        days = [r[0] for r in v.select("feed_day").distinct().orderBy("feed_day").collect()]
         run_ids = [run_id_of(run_time_for(d)) for d in days]
         run_col = run_id_column(run_time_column("feed_day")).alias("run_id")
         write_runs(spark, v.where("good").select(run_col, F.col("line").alias("value")), f"{workdir}/staging", "text", run_ids)

@@ -58,7 +58,7 @@ def prepare_lines(lines: DataFrame, spec: Spec, typed: bool = False) -> DataFram
     infinite double, an overflowing decimal) are rejected with the column's
     usual reason.
     """
-    validated = with_field_columns(validate_lines(lines, spec), spec)
+    validated = with_field_columns(validate_lines(lines, spec), spec).drop("fields")
     if not typed:
         return validated
     failing = F.when(F.col("good"), conversion_errors(spec)).otherwise(F.array().cast("array<string>"))

@@ -99,10 +99,11 @@ def snapshot_daily_load(spark: SparkSession, tables: str, snapshot_day=None, as_
 
 def snapshot_replay_all_days(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """Change capture of every snapshot day in order, chained day to day."""
-    v = validated_snapshots(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = snapshots(spark, tables)
+    days = [r[0] for r in raw.select("snapshot_day").distinct().orderBy("snapshot_day").collect()]
+    v = validate_typed_rows(raw, SPEC).persist(StorageLevel.MEMORY_AND_DISK)
     workdir = workdir or new_workspace(spark, "snapshot-replay")
     try:
-        days = [r[0] for r in v.select("snapshot_day").distinct().orderBy("snapshot_day").collect()]
         run_ids = [run_id_of(run_time_for(d)) for d in days]
         run_col = run_id_column(run_time_column("snapshot_day")).alias("run_id")
         good, bad = v.where("good"), v.where(~F.col("good"))
@@ -123,10 +124,10 @@ def snapshot_replay_all_days(spark: SparkSession, tables: str, workdir: str | No
 
 def quarantine_json_lines(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """Bad delivery rows as JSON text with their reasons, written per run."""
-    v = validated_snapshots(spark, tables)
-    bad = quarantine_lines(v.where(~F.col("good")))
+    raw = snapshots(spark, tables)
+    days = [r[0] for r in raw.select("snapshot_day").distinct().collect()]
+    bad = quarantine_lines(validate_typed_rows(raw, SPEC).where(~F.col("good")))
     workdir = workdir or new_workspace(spark, "snapshot-quarantine")
-    days = [r[0] for r in bad.select("snapshot_day").distinct().collect()]
     record = F.concat(F.col("line"), F.lit(",error,"), F.array_join("errors", "|")).alias("value")
     write_runs(
         spark, bad.select(run_id_column(run_time_column("snapshot_day")).alias("run_id"), record),

@@ -133,7 +133,9 @@ def stream_dedup_redeliveries(spark: SparkSession, tables: str, workdir: str | N
     """Pass on only the first delivery of each (file_name, line_no).
 
     Within a batch the smallest ``line_id`` wins; a key already passed on by
-    an earlier batch is dropped (copies redelivered days later).
+    an earlier batch is dropped (copies redelivered days later).  A copy
+    belongs to the feed day of its original, so the passed-on rows are kept
+    per feed day and each batch looks up only the days it holds.
     """
     workdir = workdir or new_workspace(spark, "stream-dedup")
     out = f"{workdir}/firsts"
@@ -142,12 +144,15 @@ def stream_dedup_redeliveries(spark: SparkSession, tables: str, workdir: str | N
     def first_deliveries(batch: DataFrame) -> DataFrame:
         firsts = dedup_by_key(batch, ["file_name", "line_no"], ["line_id"])
         try:
-            seen = read_batches(batch.sparkSession, out).select("file_name", "line_no")
+            seen = read_batches(batch.sparkSession, out)
         except FileNotFoundError:
             return firsts
-        return firsts.join(seen, ["file_name", "line_no"], "left_anti")
+        days = [r[0] for r in batch.select("feed_day").distinct().collect()]
+        seen = seen.where(F.col("feed_day").isin(days)).select("feed_day", "file_name", "line_no")
+        return firsts.join(seen, ["feed_day", "file_name", "line_no"], "left_anti")
 
-    _run(stream.writeStream.foreachBatch(batch_writer(workdir, {"firsts": (first_deliveries, "parquet", [])})), f"{workdir}/_checkpoint", continuous)
+    writer = batch_writer(workdir, {"firsts": (first_deliveries, "parquet", ["feed_day"])})
+    _run(stream.writeStream.foreachBatch(writer), f"{workdir}/_checkpoint", continuous)
     return read_batches(spark, out).select("file_name", "line_no", "line_id", "feed_day", "line")
 
 
