@@ -2,7 +2,7 @@
 
 import pytest
 
-from snapshift.plans import catalog, checks, outputs, reports, runlog, snapshots
+from snapshift.plans import catalog, checks, outputs, reports, runlog, snapshots, typed
 from snapshift.plans.reference import available
 from snapshift.streaming import monitors
 
@@ -68,13 +68,19 @@ QUERIES = {
     "stream_dedup_redeliveries": monitors.stream_dedup_redeliveries,
     "stream_late_line_alerts": monitors.stream_late_line_alerts,
     "stream_quality_windows": monitors.stream_quality_windows,
+    "cast_typed_columns": typed.cast_typed_columns,
+    "cast_overflow_quarantine": typed.cast_overflow_quarantine,
+    "typed_first_load": typed.typed_first_load,
+    "typed_replay_all_days": typed.typed_replay_all_days,
+    "stock_replay_all_days": typed.stock_replay_all_days,
+    "merge_changes_into_current": catalog.merge_changes_into_current,
 }
 
 
 def test_every_reference_has_a_query():
     helpers = {
         "catalog_line_verdicts", "catalog_first_day_rows", "parsed_change_lines", "catalog_replay_rows",
-        "snapshot_rows", "snapshot_replay_rows", "typed_line_verdicts", "stock_line_verdicts",
+        "snapshot_rows", "snapshot_replay_rows", "typed_line_verdicts", "stock_line_verdicts", "typed_rows",
     }
     assert set(available()) - helpers <= set(QUERIES)
 
