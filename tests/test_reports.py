@@ -161,3 +161,72 @@ def test_snapshot_quarantine_lines_parse_back(spark, tables):
     for r in snapshots.quarantine_json_lines(spark, tables).collect():
         obj = json.loads(r.line)
         assert ("id" not in obj or obj["id"] is None) or (obj.get("price") is None or not math.isfinite(float(obj["price"])))
+
+
+def test_scd2_history_equals_a_day_by_day_simulation(spark, tables, deduped):
+    from snapshift.sources.changes import latest_run, parse_change_lines
+    from snapshift.sources.lines import read_table
+
+    changes = latest_run(parse_change_lines(read_table(spark, tables, "change_lines"))).collect()
+    max_ts = dt.datetime(9999, 12, 31, 23, 59, 59)
+    open_versions = {}
+    for r in changes:
+        if r.valid_to == max_ts and r.op != "D":
+            key = (r.id, r.prod, r.desc, r.price)
+            open_versions[key] = min(open_versions.get(key, r.valid_from), r.valid_from)
+    closed = []
+    days = by_day(deduped)
+    for d in sorted(days):
+        t = dt.datetime.combine(d + dt.timedelta(days=1), dt.time(2))
+        today = {i: (r["prod"], r["desc"], r["price"]) for i, r in days[d].items()}
+        for key in list(open_versions):
+            if today.get(key[0]) != key[1:]:
+                closed.append((*key, open_versions.pop(key), t))
+        for i, vals in today.items():
+            if (i, *vals) not in open_versions:
+                open_versions[(i, *vals)] = t
+    want = Counter(closed + [(*k, start, max_ts) for k, start in open_versions.items()])
+    got = Counter(
+        (r.id, r.prod, r.desc, r.price, r.valid_from, r.valid_to) for r in catalog.scd2_history_table(spark, tables).collect()
+    )
+    assert got == want
+
+
+def _quoted_fields(line: str) -> list[str]:
+    if line.count('"') % 2 == 0:
+        line = line.rstrip(",")
+    fields, cur, inside = [], "", False
+    for ch in line:
+        if ch == '"':
+            inside = not inside
+        if ch == "," and not inside:
+            fields.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    return fields + [cur]
+
+
+def test_quote_aware_validation_equals_a_plain_parser(spark, tables):
+    import re
+    from decimal import Decimal
+
+    def int_ok(v):
+        return bool(re.fullmatch(r"[+-]?[0-9]+", v)) and -(2**31) <= int(v) < 2**31
+
+    def digit_ok(v):
+        if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v):
+            return False
+        _, digits, exp = Decimal(v).as_tuple()
+        precision = max(len("".join(map(str, digits)).lstrip("0")), 1)
+        return not (precision > 2 and -exp > 2)
+
+    want = {}
+    for r in catalog.catalog_lines(spark, tables).collect():
+        f = _quoted_fields(r.line)
+        if len(f) != 4:
+            want[r.line_id] = ["NO_COLUMN-column count doesnt match"]
+        else:
+            want[r.line_id] = [m for ok, m in ((int_ok(f[0]), "id-int DataTypeError"), (digit_ok(f[3]), "price-double DataTypeError")) if not ok]
+    got = {r.line_id: list(r.errors) for r in reports.quote_aware_validation(spark, tables).collect()}
+    assert got == want
