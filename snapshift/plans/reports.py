@@ -297,13 +297,14 @@ def approx_price_quantiles(spark: SparkSession, tables: str, accuracy: int = 100
 def approx_heavy_keys(spark: SparkSession, tables: str, share: float = 0.01) -> DataFrame:
     """First fields carrying more than ``share`` of all lines, good or bad.
 
-    Counts are exact partial aggregates, which the contract of a heavy-hitter
-    report allows; the total is one extra aggregate joined as a single row.
+    Counts are exact partial aggregates (map-side combined, so a hot key
+    costs one row per task), well inside the allowed error.  The total is one
+    scalar read first; the threshold is then a literal.
     """
     lines = catalog_lines(spark, tables).select(first_field("line").alias("id"))
+    total = lines.count()
     counts = lines.groupBy("id").agg(F.count(F.lit(1)).alias("lines"))
-    total = lines.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.crossJoin(total).where(F.col("lines") > F.col("_n") * share).select("id", "lines")
+    return counts.where(F.col("lines") > F.lit(total * share))
 
 
 def sample_quarantine_for_review(spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
