@@ -352,3 +352,49 @@ def feed_volume_anomalies(spark: SparkSession, tables: str, threshold: float = 3
         "feed", "feed_day", "lines", "bad_share", "median_lines", "median_bad_share", "lines_score", "bad_share_score",
         ((F.col("lines_score") > threshold) | (F.col("bad_share_score") > threshold)).alias("anomaly"),
     )
+
+
+def file_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """A scorecard per delivered file of the three text feeds.
+
+    Per feed and file: its feed day, lines, rejected lines and their share,
+    header lines, lines received after the delivery deadline, the number of
+    copies delivered, and the most frequent rejection reason (ties by
+    reason text).  Traces a bad day back to the file that caused it.
+    """
+    from .checks import feed_specs
+
+    specs = feed_specs(spark, tables)
+    frames = []
+    for feed, table in FEEDS.items():
+        lines = read_table(spark, tables, table)
+        v = validate_lines(lines, specs[feed])
+        late = F.coalesce(F.col("received_at") > delivery_deadline("feed_day"), F.lit(False))
+        header = F.col("line") == F.lit(specs[feed].header())
+        per_file = v.groupBy("file_name").agg(
+            F.min("feed_day").alias("feed_day"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(~F.col("good")).alias("bad_lines"),
+            F.count_if(header).alias("header_lines"),
+            F.count_if(late).alias("late_lines"),
+        )
+        copies = lines.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("n")).groupBy("file_name").agg(
+            F.max("n").alias("copies")
+        )
+        reasons = (
+            v.where(~F.col("good"))
+            .select("file_name", F.explode("errors").alias("reason"))
+            .groupBy("file_name", "reason")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        top = reasons.withColumn(
+            "_rank", F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("n"), "reason"))
+        ).where("_rank = 1").select("file_name", F.col("reason").alias("top_reason"))
+        frames.append(
+            per_file.join(copies, "file_name").join(top, "file_name", "left").select(
+                F.lit(feed).alias("feed"), "file_name", "feed_day", "lines", "bad_lines",
+                (F.col("bad_lines") / F.col("lines")).alias("bad_share"),
+                "header_lines", "late_lines", "copies", "top_reason",
+            )
+        )
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])

@@ -105,3 +105,50 @@ def stock_replay_all_days(spark: SparkSession, tables: str, workdir: str | None
     )
     run_day = F.date_sub(F.to_date(F.substring("run_id", 1, 10), "yyyy_MM_dd"), 1)
     return written.select(run_day.alias("run_day"), *spec.names, "valid_from", "valid_to", "op")
+
+
+def _second_day(lines: DataFrame):
+    days = [r[0] for r in lines.select("feed_day").distinct().orderBy("feed_day").limit(2).collect()]
+    if len(days) < 2:
+        raise ValueError("the feed holds fewer than two feed days")
+    return days
+
+
+def typed_daily_load(spark: SparkSession, tables: str, feed_day=None, workdir: str | None = None) -> DataFrame:
+    """One daily run of the typed feed against the previous run's Parquet output.
+
+    The previous feed day is loaded first (a first load when it is the first
+    day), written as Parquet, and read back from storage as the baseline, as
+    the scheduled job does each morning.  Returns the day's change rows as
+    written.
+    """
+    from ..sources.changes import read_previous
+
+    lines = typed_lines(spark, tables)
+    first, second = _second_day(lines) if feed_day is None else (None, feed_day)
+    workdir = workdir or new_workspace(spark, "typed-daily-load")
+    roots = dict(staging=f"{workdir}/staging", quarantine=f"{workdir}/quarantine", output=f"{workdir}/changes",
+                 staging_format="parquet", output_format="parquet", typed=True)
+    if first is not None:
+        daily_load(spark, lines_of_day(lines, first), TYPED_SPEC, run_time_for(first), previous=None, **roots)
+    previous = read_previous(spark, f"{workdir}/changes", "parquet", columns=NAMES)
+    return daily_load(spark, lines_of_day(lines, second), TYPED_SPEC, run_time_for(second), previous=previous, **roots)
+
+
+def stock_daily_load(spark: SparkSession, tables: str, feed_day=None, workdir: str | None = None) -> DataFrame:
+    """One daily run of the stock feed (composite key) against the previous text output.
+
+    As ``typed_daily_load``, with the legacy text formats: good lines staged
+    unchanged, change rows written as comma-joined lines and read back.
+    """
+    from ..sources.changes import read_previous
+
+    spec = spec_from_table(read_table(spark, tables, "column_specs"), "stock")
+    lines = read_table(spark, tables, "stock_lines")
+    first, second = _second_day(lines) if feed_day is None else (None, feed_day)
+    workdir = workdir or new_workspace(spark, "stock-daily-load")
+    roots = dict(staging=f"{workdir}/staging", quarantine=f"{workdir}/quarantine", output=f"{workdir}/changes")
+    if first is not None:
+        daily_load(spark, lines_of_day(lines, first), spec, run_time_for(first), previous=None, **roots)
+    previous = read_previous(spark, f"{workdir}/changes", "text", columns=spec.names)
+    return daily_load(spark, lines_of_day(lines, second), spec, run_time_for(second), previous=previous, **roots)

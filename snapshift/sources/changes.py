@@ -47,7 +47,7 @@ def latest_run(df: DataFrame, run_col: str = "run_id") -> DataFrame:
     return df.where(F.col(run_col) == F.lit(latest))
 
 
-def read_change_output(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
+def read_change_output(spark: SparkSession, path: str, fmt: str = "text", columns=TEXT_CHANGE_COLUMNS) -> DataFrame:
     """An earlier change output as typed change rows.
 
     ``path`` may be one run's folder or a root of ``run_id=...`` folders (the
@@ -55,7 +55,7 @@ def read_change_output(spark: SparkSession, path: str, fmt: str = "text") -> Dat
     mistyped baseline never turns into a first load.
     """
     if fmt == "text":
-        return parse_change_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+        return parse_change_lines(spark.read.text(path).withColumnRenamed("value", "line"), columns=columns)
     if fmt == "parquet":
         return spark.read.parquet(path)
     raise ValueError(f"unknown change output format {fmt!r}; use 'text' or 'parquet'")
@@ -68,7 +68,7 @@ def read_previous(spark: SparkSession, path: str, fmt: str = "text", columns=TEX
     and tombstones never re-enter; a baseline with no audit columns is taken
     whole.
     """
-    changes = read_change_output(spark, path, fmt)
+    changes = read_change_output(spark, path, fmt, columns)
     if "run_id" in changes.columns:
         changes = latest_run(changes)
     if "valid_to" not in changes.columns:

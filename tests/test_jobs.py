@@ -122,3 +122,44 @@ def test_catalog_first_load_writes_every_output(spark, tables, workdir):
     assert rows.count() > 0
     for part in ("staging", "quarantine", "changes"):
         assert spark.read.text(f"{workdir}/{part}").count() > 0
+
+
+def _rows(df, cols):
+    from collections import Counter
+
+    return Counter(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
+
+
+def test_typed_daily_load_equals_the_replays_second_day(spark, tables):
+    from snapshift.plans import typed
+
+    replay = typed.typed_replay_all_days(spark, tables)
+    second = sorted(r[0] for r in replay.select("run_day").distinct().collect())[1]
+    daily = typed.typed_daily_load(spark, tables)
+    cols = [c for c in daily.columns]
+    assert _rows(daily, cols) == _rows(replay.where(F.col("run_day") == second), cols)
+
+
+def test_stock_daily_load_equals_the_replays_second_day(spark, tables):
+    from snapshift.plans import typed
+
+    replay = typed.stock_replay_all_days(spark, tables)
+    second = sorted(r[0] for r in replay.select("run_day").distinct().collect())[1]
+    daily = typed.stock_daily_load(spark, tables)
+    cols = [c for c in daily.columns]
+    assert _rows(daily, cols) == _rows(replay.where(F.col("run_day") == second), cols)
+
+
+def test_file_quality_report_counts(spark, tables):
+    from collections import Counter
+
+    from snapshift.plans import checks, reports
+
+    verdicts = {(r.feed, r.line_id): r.good for r in checks.spec_driven_validation(spark, tables).collect()}
+    want_lines, want_bad = Counter(), Counter()
+    for feed, table in checks.FEEDS.items():
+        for r in spark.read.parquet(f"{tables}/{table}.parquet").select("line_id", "file_name").collect():
+            want_lines[(feed, r.file_name)] += 1
+            want_bad[(feed, r.file_name)] += not verdicts[(feed, r.line_id)]
+    got = {(r.feed, r.file_name): (r.lines, r.bad_lines) for r in reports.file_quality_report(spark, tables).collect()}
+    assert got == {k: (want_lines[k], want_bad[k]) for k in want_lines}
