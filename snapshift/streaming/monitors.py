@@ -199,13 +199,21 @@ def stream_daily_changes(spark: SparkSession, tables: str, workdir: str | None =
     current.initialise(previous_rows(spark, tables).withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
     v = with_field_columns(_validated(read_stream(spark, tables, "catalog_lines"), CATALOG_SPEC), CATALOG_SPEC)
 
+    def staged_days(sp) -> list[dt.date]:
+        """Feed days staged so far, from the partition folders (no data scan)."""
+        days = set()
+        for batch in list_dirs(sp, f"{staging}/rows"):
+            for part in list_dirs(sp, f"{staging}/rows/{batch}"):
+                if part.startswith("feed_day="):
+                    days.add(dt.date.fromisoformat(part.split("=", 1)[1]))
+        return sorted(days)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
         batch_writer(staging, {"rows": (lambda b: b.where("good").select("feed_day", "line_id", *NAMES), "parquet", ["feed_day"])})(batch, batch_id)
-        seen = read_batches(sp, f"{staging}/rows").select("feed_day")
         arrivals = batch.agg(F.max("received_at")).first()[0]
         done = set(d.split("=", 1)[1] for d in list_dirs(sp, changes_root))
-        for (day,) in seen.distinct().orderBy("feed_day").collect():
+        for day in staged_days(sp):
             run_id = run_id_of(run_time_for(day))
             deadline = dt.datetime.combine(day + dt.timedelta(days=2), dt.time())
             if run_id in done or arrivals is None or arrivals <= deadline:

@@ -47,3 +47,14 @@ def test_stream_windows_and_alerts(spark, tables, workdir):
             assert alerts[r.line_id] == int((r.received_at - deadline).total_seconds() // 60)
         else:
             assert r.line_id not in alerts
+
+
+def test_stream_daily_changes_match_the_replay_for_emitted_days(spark, tables, workdir):
+    from pyspark.sql import functions as F
+
+    streamed = monitors.stream_daily_changes(spark, tables, workdir=workdir)
+    days = sorted(r[0] for r in streamed.select("run_day").distinct().collect())
+    assert days, "at least one day completes within the window"
+    replay = catalog.replay_changes(spark, tables).where(F.col("run_day").isin(days))
+    cols = streamed.columns
+    assert Counter(tuple(r) for r in streamed.select(*cols).collect()) == Counter(tuple(r) for r in replay.select(*cols).collect())
