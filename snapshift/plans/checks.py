@@ -143,7 +143,19 @@ def validate_typed_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def spec_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Problems in the declared specs that must stop a run before reading data."""
-    specs = read_table(spark, tables, "column_specs").distinct()
+    return audit_specs(read_table(spark, tables, "column_specs"))
+
+
+def audit_specs(column_specs: DataFrame) -> DataFrame:
+    """``feed, column_name, problem`` for each problem of a ``column_specs`` table.
+
+    Problems: ``duplicate position``, ``duplicate column``, ``position gap``
+    (positions are not 0..n-1), ``no key column``, ``key gap`` (key orders
+    are not 1..k) and ``bad pattern`` (an empty or unbalanced pattern in a
+    ``date<...>``/``timestamp<...>`` word).  Feed-wide problems have no
+    column name.  Rows that repeat exactly count once.
+    """
+    specs = column_specs.distinct()
     null_name = F.lit(None).cast("string")
 
     by_position = specs.groupBy("feed", "position").agg(F.count(F.lit(1)).alias("n"))

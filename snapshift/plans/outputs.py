@@ -48,7 +48,16 @@ def run_inventory(spark: SparkSession, tables: str) -> DataFrame:
 
 def baseline_integrity(spark: SparkSession, tables: str) -> DataFrame:
     """Rows of the latest text output a new run cannot use safely, one per problem."""
-    raw = latest_run(read_table(spark, tables, "change_lines"))
+    return integrity_problems(latest_run(read_table(spark, tables, "change_lines")))
+
+
+def integrity_problems(raw: DataFrame) -> DataFrame:
+    """``line, problem`` for each legacy change line a run cannot use.
+
+    ``short line`` (fewer than seven fields), ``bad flag`` (last field not
+    I, U or D), ``bad time`` (start or end in neither time form) and ``ends
+    before start``; identical lines with the same problem count once.
+    """
     parts = F.split("line", ",", -1)
     n = F.size(parts)
     start_text, end_text, flag = F.get(parts, n - 3), F.get(parts, n - 2), F.get(parts, n - 1)
