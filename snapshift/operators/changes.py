@@ -26,11 +26,12 @@ partition of a full outer join.  Instead:
 * today's rows are left-joined to the *distinct* previous keys (a hash
   aggregate that collapses a hot key map-side) and become the I/U open rows;
 * previous rows are left-joined to today's keys (unique per key) and become
-  the closed and tombstone rows.  Adaptive execution may split a skewed
-  previous partition here, since it is the outer side of a left join.
+  the closed and tombstone rows.  Keys with more previous rows than one task
+  should take are found from the same per-key counts and salted (see
+  ``operators.skew``), so a hot key is spread over several tasks.
 
-Both joins are keyed equi-joins; nothing is broadcast unless adaptive
-execution measures a side small enough at run time.
+Both joins are keyed equi-joins; nothing is broadcast but the bounded list of
+hot keys, unless adaptive execution measures a side small enough at run time.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.times import as_time, open_end
+from .skew import DEFAULT_HOT_ROWS, hot_keys, salted_left_join
 
 AUDIT = ["valid_from", "valid_to", "op"]
 
@@ -52,7 +54,7 @@ def initial_load(good: DataFrame, as_of, columns=None) -> DataFrame:
     return good.select(*columns, as_time(as_of).alias("valid_from"), open_end().alias("valid_to"), F.lit("I").alias("op"))
 
 
-def scd2_changes(previous: DataFrame, today: DataFrame, keys, as_of, columns, by=()) -> DataFrame:
+def scd2_changes(previous: DataFrame, today: DataFrame, keys, as_of, columns, by=(), hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """All change rows of one run (or of one run per ``by`` group).
 
     ``previous`` holds the earlier current rows (several per key allowed);
@@ -60,11 +62,14 @@ def scd2_changes(previous: DataFrame, today: DataFrame, keys, as_of, columns, by
     compared with plain equality, so key columns must be non-NULL, which
     validation guarantees.  ``as_of`` is the run time, a value or a Column
     computed from the ``by`` columns (for a backfill of many runs at once).
+    Finding hot keys reads one small aggregate, so this runs a short job.
     """
     keys, by, columns = _list(keys), _list(by), _list(columns)
     k = [*by, *keys]
     t = as_time(as_of)
-    prev_keys = previous.select(*k).distinct().withColumn("_before", F.lit(True))
+    counts = previous.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys(counts, k, hot_rows)
+    prev_keys = counts.select(*k).withColumn("_before", F.lit(True))
     today_keys = today.select(*k).withColumn("_today", F.lit(True))
 
     opens = today.join(prev_keys, k, "left").select(
@@ -79,13 +84,13 @@ def scd2_changes(previous: DataFrame, today: DataFrame, keys, as_of, columns, by
         return F.struct(*[F.col(c) for c in by + columns], t.alias("valid_from"), valid_to.alias("valid_to"), F.lit(op).alias("op"))
 
     closed, tombstone = row(t, "U"), row(open_end(), "D")
-    olds = previous.join(today_keys, k, "left").select(
+    olds = salted_left_join(previous, today_keys, k, hot).select(
         F.inline(F.when(F.col("_today"), F.array(closed)).otherwise(F.array(tombstone, closed)))
     )
     return opens.unionByName(olds)
 
 
-def key_pairs(previous: DataFrame, today: DataFrame, keys, old_columns, new_columns) -> DataFrame:
+def key_pairs(previous: DataFrame, today: DataFrame, keys, old_columns, new_columns, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Full outer pairing by key: ``keys, old struct, new struct``.
 
     One row per matching (previous, today) pair, plus one per unmatched row of
@@ -96,8 +101,9 @@ def key_pairs(previous: DataFrame, today: DataFrame, keys, old_columns, new_colu
     keys, old_columns, new_columns = _list(keys), _list(old_columns), _list(new_columns)
     old = previous.select(*keys, F.struct(*old_columns).alias("old"))
     new = today.select(*keys, F.struct(*new_columns).alias("new"))
-    matched_or_old = old.join(new, keys, "left")
-    only_new = new.join(previous.select(*keys).distinct(), keys, "left_anti").select(
+    counts = previous.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    matched_or_old = salted_left_join(old, new, keys, hot_keys(counts, keys, hot_rows))
+    only_new = new.join(counts.select(*keys), keys, "left_anti").select(
         *keys, F.lit(None).cast(old.schema["old"].dataType).alias("old"), "new"
     )
     return matched_or_old.unionByName(only_new)

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ..functions.times import open_end, run_id_column, run_id_of, run_time_for
 from ..operators.changes import initial_load, scd2_changes
 from ..operators.dedup import dedup_by_key
+from ..operators.skew import hot_keys, salted_left_join
 from ..operators.validate import (
     conversion_errors,
     convert_columns,
@@ -253,11 +254,11 @@ def backfill(
         tomb = F.struct(*audit(d_next, open_end(), F.lit("D")))
         return F.inline(F.when(survives, F.array(closed)).otherwise(F.array(tomb, closed)))
 
-    closes_first = (
-        baseline.join(present, keys, "left").select(closing(base_d, F.col("_today").isNotNull()))
-        if base_day <= last
-        else None
-    )
+    if base_day <= last:
+        hot = hot_keys(baseline.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys)
+        closes_first = salted_left_join(baseline, present, keys, hot).select(closing(base_d, F.col("_today").isNotNull()))
+    else:
+        closes_first = None
     # Closes of later runs: yesterday's deduplicated row of each key.
     closes_later = seq.where((F.col("_d") >= base_day) & (F.col("_d") < last)).select(
         closing(F.col("_d") + 1, F.col("_next") == F.col("_d") + 1)

@@ -154,3 +154,22 @@ def test_lines_with_wrong_field_count_get_one_reason(spark):
 def test_unknown_key_raises(bad):
     with pytest.raises(ValueError):
         Spec.of([("id", "int")], [bad])
+
+
+def test_hot_keys_are_salted_without_changing_the_result(spark):
+    # One made-up key holds most previous rows; a tiny budget forces salting.
+    prev = spark.createDataFrame(
+        [("1", f"p{i}", "d", "1.00") for i in range(40)] + [("2", "x", "d", "2.00"), ("3", "y", "d", "3.00")],
+        "id string, prod string, desc string, price string",
+    )
+    today = spark.createDataFrame([("1", "p0", "d", "1.00"), ("4", "z", "d", "4.00")], "id string, prod string, desc string, price string")
+    plain = scd2_changes(prev, today, ["id"], T1, NAMES, hot_rows=10_000)
+    salted = scd2_changes(prev, today, ["id"], T1, NAMES, hot_rows=5)
+    assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, salted.collect()))
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    pairs_plain = key_pairs(prev, today, ["id"], ["prod"], ["prod"], hot_rows=10_000)
+    pairs_salted = key_pairs(prev, today, ["id"], ["prod"], ["prod"], hot_rows=5)
+    def norm(df):
+        return Counter((r.id, r.old.prod if r.old else None, r.new.prod if r.new else None) for r in df.collect())
+
+    assert norm(pairs_plain) == norm(pairs_salted)
