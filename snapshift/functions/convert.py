@@ -9,7 +9,7 @@ writing a NULL or an infinity.  Underflow (``1e-400``) converts to zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 from ..spec import ColumnType
 
@@ -29,10 +29,21 @@ def convert(c, column_type: ColumnType) -> Column:
     if kind == "date":
         return F.try_to_date(c, column_type.pattern) if column_type.pattern else c.try_cast("date")
     if kind == "timestamp":
-        return F.try_to_timestamp(c, F.lit(column_type.pattern))
+        return utc_wall_clock(F.try_to_timestamp(c, F.lit(column_type.pattern)))
     return c.try_cast(column_type.spark_type())
 
 
+def utc_wall_clock(instant) -> Column:
+    """The UTC date and time of an instant, as ``TIMESTAMP_NTZ``.
+
+    Parsed timestamps carry their offset; storing the UTC wall clock keeps the
+    value the same whatever session or process time zone reads it back.
+    """
+    spark = SparkSession.getActiveSession()
+    zone = spark.conf.get("spark.sql.session.timeZone") if spark is not None else "UTC"
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(instant).cast("timestamp_ntz"))
+
+
 def conversion_fails(c, column_type: ColumnType) -> Column:
     """True when checked text has no value in the target type."""
     c = _col(c)

@@ -27,7 +27,7 @@ partition of a full outer join.  Instead:
   aggregate that collapses a hot key map-side) and become the I/U open rows;
 * previous rows are left-joined to today's keys (unique per key) and become
   the closed and tombstone rows.  Keys with more previous rows than one task
-  should take are found from the same per-key counts and salted (see
+  should take are found from per-key counts and salted (see
   ``operators.skew``), so a hot key is spread over several tasks.
 
 Both joins are keyed equi-joins; nothing is broadcast but the bounded list of
@@ -39,7 +39,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.times import as_time, open_end
-from .skew import DEFAULT_HOT_ROWS, hot_keys, salted_left_join
+from .skew import DEFAULT_HOT_ROWS, hot_keys_of, salted_left_join
 
 AUDIT = ["valid_from", "valid_to", "op"]
 
@@ -67,9 +67,8 @@ def scd2_changes(previous: DataFrame, today: DataFrame, keys, as_of, columns, by
     keys, by, columns = _list(keys), _list(by), _list(columns)
     k = [*by, *keys]
     t = as_time(as_of)
-    counts = previous.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"))
-    hot = hot_keys(counts, k, hot_rows)
-    prev_keys = counts.select(*k).withColumn("_before", F.lit(True))
+    hot = hot_keys_of(previous, k, hot_rows)
+    prev_keys = previous.select(*k).distinct().withColumn("_before", F.lit(True))
     today_keys = today.select(*k).withColumn("_today", F.lit(True))
 
     opens = today.join(prev_keys, k, "left").select(
@@ -101,9 +100,8 @@ def key_pairs(previous: DataFrame, today: DataFrame, keys, old_columns, new_colu
     keys, old_columns, new_columns = _list(keys), _list(old_columns), _list(new_columns)
     old = previous.select(*keys, F.struct(*old_columns).alias("old"))
     new = today.select(*keys, F.struct(*new_columns).alias("new"))
-    counts = previous.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    matched_or_old = salted_left_join(old, new, keys, hot_keys(counts, keys, hot_rows))
-    only_new = new.join(counts.select(*keys), keys, "left_anti").select(
+    matched_or_old = salted_left_join(old, new, keys, hot_keys_of(previous, keys, hot_rows))
+    only_new = new.join(previous.select(*keys).distinct(), keys, "left_anti").select(
         *keys, F.lit(None).cast(old.schema["old"].dataType).alias("old"), "new"
     )
     return matched_or_old.unionByName(only_new)

@@ -19,6 +19,32 @@ DEFAULT_HOT_ROWS = 2_000_000
 DEFAULT_MAX_HOT = 1000
 
 
+# Fewest bytes a stored row can take; a side smaller than hot_rows of these
+# cannot hold a hot key.
+_MIN_ROW_BYTES = 8
+
+
+def may_hold_hot_keys(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> bool:
+    """False only when the planner's size estimate rules out any hot key.
+
+    Reads no data: the estimate comes from file sizes.  Skipping the check
+    only affects speed, never the result.
+    """
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return True
+    return size > hot_rows * _MIN_ROW_BYTES
+
+
+def hot_keys_of(big: DataFrame, keys, hot_rows: int = DEFAULT_HOT_ROWS, max_hot: int = DEFAULT_MAX_HOT) -> list[tuple]:
+    """Hot keys of ``big``, or none without a job when it is too small to hold one."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if not may_hold_hot_keys(big, hot_rows):
+        return []
+    return hot_keys(big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys, hot_rows, max_hot)
+
+
 def hot_keys(counts: DataFrame, keys, hot_rows: int = DEFAULT_HOT_ROWS, max_hot: int = DEFAULT_MAX_HOT) -> list[tuple]:
     """``(key values..., salts)`` of at most ``max_hot`` keys above ``hot_rows`` rows.
 

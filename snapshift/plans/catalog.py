@@ -23,7 +23,7 @@ from ..functions.times import open_end, run_id_column, run_id_of, run_time_colum
 from ..operators.changes import initial_load, key_pairs, scd2_changes
 from ..operators.dedup import dedup_by_key
 from ..operators.keys import sample_any
-from ..operators.skew import hot_keys, salted_left_join
+from ..operators.skew import hot_keys_of, salted_left_join
 from ..operators.validate import quarantine_record
 from ..sources.changes import latest_run, parse_change_lines
 from ..sources.files import new_workspace
@@ -170,7 +170,7 @@ def deleted_keys(spark: SparkSession, tables: str, feed_day=None) -> DataFrame:
     """Previous rows whose id has no good line today; flags ids lost to rejection."""
     v, today, _ = _today(spark, tables, feed_day)
     prev = previous_rows(spark, tables)
-    hot = hot_keys(prev.groupBy("id").agg(F.count(F.lit(1)).alias("_n")), ["id"])
+    hot = hot_keys_of(prev, ["id"])
     rejected = v.where(~F.col("good")).select(first_field("line").alias("id")).distinct().withColumn("_rej", F.lit(True))
     gone = salted_left_join(prev, today.select("id", F.lit(True).alias("_today")), ["id"], hot).where(F.col("_today").isNull())
     return salted_left_join(gone.drop("_today"), rejected, ["id"], hot).select(
@@ -184,7 +184,7 @@ def matched_keys(spark: SparkSession, tables: str, feed_day=None) -> DataFrame:
     prev = previous_rows(spark, tables)
     new = today.select("id", *[F.col(c).alias("new_" + c) for c in ("prod", "desc", "price")])
     old = prev.select("id", *[F.col(c).alias("old_" + c) for c in ("prod", "desc", "price")])
-    hot = hot_keys(prev.groupBy("id").agg(F.count(F.lit(1)).alias("_n")), ["id"])
+    hot = hot_keys_of(prev, ["id"])
     pairs = salted_left_join(old, new.withColumn("_today", F.lit(True)), ["id"], hot).where(F.col("_today").isNotNull())
     changed = F.lit(False)
     for c in ("prod", "desc", "price"):

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ..functions.times import open_end, run_id_column, run_id_of, run_time_for
 from ..operators.changes import initial_load, scd2_changes
 from ..operators.dedup import dedup_by_key
-from ..operators.skew import hot_keys, salted_left_join
+from ..operators.skew import hot_keys_of, salted_left_join
 from ..operators.validate import (
     conversion_errors,
     convert_columns,
@@ -255,7 +255,7 @@ def backfill(
         return F.inline(F.when(survives, F.array(closed)).otherwise(F.array(tomb, closed)))
 
     if base_day <= last:
-        hot = hot_keys(baseline.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys)
+        hot = hot_keys_of(baseline, keys)
         closes_first = salted_left_join(baseline, present, keys, hot).select(closing(base_d, F.col("_today").isNotNull()))
     else:
         closes_first = None

@@ -53,7 +53,7 @@ class ColumnType:
             "double": T.DoubleType(),
             "boolean": T.BooleanType(),
             "date": T.DateType(),
-            "timestamp": T.TimestampType(),
+            "timestamp": T.TimestampNTZType(),
         }[self.kind]
 
 

@@ -137,3 +137,20 @@ def test_spec_rejects_unknown_key_and_repeats():
         Spec.of([("a", "int"), ("a", "string")], ["a"])
     with pytest.raises(ValueError):
         Spec.of([("a", "date<>")], ["a"])
+
+
+def test_converted_timestamps_do_not_depend_on_the_session_zone(spark):
+    import datetime as dt
+
+    from snapshift.functions.convert import convert
+
+    ctype = parse_type_word("date<yyyy-MM-dd'T'HH:mm:ss.SSSXXX>")
+    df = spark.createDataFrame([("2026-05-01T18:02:02.296+02:00",), ("2026-03-08T02:30:00.000Z",)], "v string")
+    want = [dt.datetime(2026, 5, 1, 16, 2, 2, 296000), dt.datetime(2026, 3, 8, 2, 30)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r[0] for r in df.select(convert("v", ctype)).collect()] == want, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -140,7 +140,7 @@ def test_typed_conversion_and_overflow(spark, tables):
     over = {r.line_id for r in typed.cast_overflow_quarantine(spark, tables).collect()}
     valid = {r.line_id for r in checks.validate_typed_lines(spark, tables).collect() if r.good}
     assert {r.line_id for r in cast.collect()} == valid - over
-    assert dict(cast.dtypes)["prod2"] == "decimal(38,18)" and dict(cast.dtypes)["timestamp"] == "timestamp"
+    assert dict(cast.dtypes)["prod2"] == "decimal(38,18)" and dict(cast.dtypes)["timestamp"] == "timestamp_ntz"
 
 
 def test_spec_driven_validation_matches_the_catalogue_validation(spark, tables):
