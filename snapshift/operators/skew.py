@@ -31,7 +31,7 @@ def may_hold_hot_keys(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> bool:
     only affects speed, never the result.
     """
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return True
     return size > hot_rows * _MIN_ROW_BYTES

@@ -58,7 +58,11 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) plan splits themselves.
         return df
-    return df.repartition(cores) if splits < cores else df
+    if splits >= cores:
+        return df
+    # Hashing whole rows spreads them evenly and deterministically, so a retried
+    # task gets the same rows back without the sort a round-robin spread needs.
+    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
 def once(df: DataFrame, **columns: Column) -> DataFrame:

@@ -173,3 +173,14 @@ def test_hot_keys_are_salted_without_changing_the_result(spark):
         return Counter((r.id, r.old.prod if r.old else None, r.new.prod if r.new else None) for r in df.collect())
 
     assert norm(pairs_plain) == norm(pairs_salted)
+
+
+def test_small_inputs_skip_hot_key_detection(spark):
+    from snapshift.operators.skew import hot_keys_of, may_hold_hot_keys
+
+    # A frame Spark can size from its plan (a list-built frame has no size and is always checked).
+    df = spark.range(51).select(F.when(F.col("id") < 50, F.lit("1")).otherwise(F.lit("2")).alias("id"))
+    assert may_hold_hot_keys(df) is False
+    assert hot_keys_of(df, ["id"]) == []
+    assert may_hold_hot_keys(df, hot_rows=1) is True
+    assert hot_keys_of(df, ["id"], hot_rows=10) == [("1", 5)]
