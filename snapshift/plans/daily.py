@@ -40,7 +40,7 @@ from ..operators.validate import (
     with_field_columns,
 )
 from ..sources.changes import read_change_output
-from ..sources.files import committed, exists
+from ..sources.files import committed, exists, reliable_checkpoint
 from ..sources.runs import (
     check_format,
     read_staged,
@@ -217,7 +217,7 @@ def backfill(
     seq = today.withColumns({"_prev": F.lag("_d").over(w), "_next": F.lead("_d").over(w)})
     # Every branch below reads these rows; materialise them once in the shared
     # checkpoint folder rather than validating and deduplicating per branch.
-    seq = seq.checkpoint(eager=True)
+    seq = reliable_checkpoint(seq)
 
     def audit(d_col, valid_to, op):
         return [at(d_col, day_of).alias("run_day"), *names, at(d_col, time_of).alias("valid_from"), valid_to.alias("valid_to"), op.alias("op")]

@@ -50,6 +50,19 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the session's shared folder.
+
+    ``checkpoint()`` writes under the context's checkpoint folder; when only
+    the ``spark.checkpoint.dir`` setting names it, that folder is used.
+    """
+    spark = df.sparkSession
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared work folder, unique to this call."""
     return f"{shared_dir(spark)}/snapshift/{name}-{uuid.uuid4().hex[:12]}"
