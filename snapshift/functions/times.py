@@ -53,6 +53,12 @@ def run_time_for(day, hour: int = DEFAULT_RUN_HOUR) -> dt.datetime:
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(hour))
 
 
+def run_day_of(run_id) -> Column:
+    """The feed day a daily run loaded: the day before its run id's date."""
+    run_id = F.col(run_id) if isinstance(run_id, str) else run_id
+    return F.date_sub(F.to_date(F.substring(run_id, 1, 10), "yyyy_MM_dd"), 1)
+
+
 def run_time_column(day, hour: int = DEFAULT_RUN_HOUR) -> Column:
     """Per-row run time of a date column: the next day at ``hour``."""
     day = F.col(day) if isinstance(day, str) else day

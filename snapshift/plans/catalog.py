@@ -30,7 +30,7 @@ from ..sources.files import new_workspace
 from ..sources.lines import first_day, lines_of_day, read_table
 from ..sources.runs import write_runs
 from ..spec import CATALOG_SPEC
-from .daily import backfill, daily_load, prepare_lines
+from .daily import backfill, daily_load, prepare_lines, replay_feed
 
 SPEC = CATALOG_SPEC
 NAMES = SPEC.names  # id, prod, desc, price
@@ -240,29 +240,7 @@ def catalog_replay_all_days(spark: SparkSession, tables: str, workdir: str | Non
     quarantine and change rows are written under it.
     """
     workdir = workdir or new_workspace(spark, "catalog-replay")
-    lines = catalog_lines(spark, tables)
-    days = [r[0] for r in lines.select("feed_day").distinct().orderBy("feed_day").collect()]
-    v = validated_catalog(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run_ids = [run_id_of(run_time_for(d)) for d in days]
-        run_col = run_id_column(run_time_column("feed_day")).alias("run_id")
-        write_runs(spark, v.where("good").select(run_col, F.col("line").alias("value")), f"{workdir}/staging", "text", run_ids)
-        write_runs(
-            spark,
-            v.where(~F.col("good")).select(run_col, quarantine_record(F.col("line"), F.col("errors")).alias("value")),
-            f"{workdir}/quarantine", "text", run_ids,
-        )
-        good = v.where("good").select("feed_day", "line_id", *NAMES)
-        changes = backfill(good, SPEC, initial_previous=previous_rows(spark, tables), days=days)
-        from ..operators.render import change_line_column
-
-        lines_out = changes.select(run_id_column(F.col("valid_from")).alias("run_id"), change_line_column(changes, NAMES).alias("value"))
-        write_runs(spark, lines_out, f"{workdir}/changes", "text", run_ids)
-    finally:
-        v.unpersist()
-    written = parse_change_lines(spark.read.text(f"{workdir}/changes").withColumnRenamed("value", "line"))
-    run_day = F.date_sub(F.to_date(F.substring("run_id", 1, 10), "yyyy_MM_dd"), 1)
-    return written.select(run_day.alias("run_day"), *NAMES, "valid_from", "valid_to", "op")
+    return replay_feed(spark, catalog_lines(spark, tables), SPEC, workdir, initial_previous=previous_rows(spark, tables))
 
 
 def rerun_changes_from_staging(spark: SparkSession, tables: str, staging: str, output: str, feed_day=None, as_of=None) -> DataFrame:

@@ -28,7 +28,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..functions.times import open_end, run_id_column, run_id_of, run_time_for
+from ..functions.times import open_end, run_day_of, run_id_column, run_id_of, run_time_column, run_time_for
 from ..operators.changes import initial_load, scd2_changes
 from ..operators.dedup import dedup_by_key
 from ..operators.skew import hot_keys_of, salted_left_join
@@ -273,3 +273,53 @@ def backfill(
 def with_run_id(changes: DataFrame) -> DataFrame:
     """Add the run id of each row's run (its ``valid_from``)."""
     return changes.withColumn("run_id", run_id_column(F.col("valid_from")))
+
+
+def replay_feed(
+    spark: SparkSession,
+    lines: DataFrame,
+    spec: Spec,
+    workdir: str,
+    *,
+    initial_previous: DataFrame | None = None,
+    typed: bool = False,
+    staging_format: str = "text",
+    output_format: str = "text",
+) -> DataFrame:
+    """Run the daily load of every feed day of ``lines`` and write each run's outputs.
+
+    One run id per feed day; staging, quarantine and change rows go under
+    ``<workdir>/{staging,quarantine,changes}/run_id=...``.  The first day is a
+    first load, or a diff against ``initial_previous`` when given; each later
+    day's baseline is the previous day's current rows (see ``backfill``).
+    The validated lines are persisted once for the three writes.  Returns the
+    change rows as written, with ``run_day``.
+    """
+    check_format(staging_format, "staging")
+    check_format(output_format, "output")
+    from ..operators.render import change_line_column
+    from ..operators.validate import quarantine_record
+    from ..sources.runs import write_runs
+
+    days = [r[0] for r in lines.select("feed_day").distinct().orderBy("feed_day").collect()]
+    run_ids = [run_id_of(run_time_for(d)) for d in days]
+    run_col = run_id_column(run_time_column("feed_day")).alias("run_id")
+    v = prepare_lines(lines, spec, typed=typed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = v.where("good")
+        if staging_format == "parquet":
+            write_runs(spark, good.select(run_col, "line_id", *spec.names), f"{workdir}/staging", "parquet", run_ids)
+        else:
+            write_runs(spark, good.select(run_col, F.col("line").alias("value")), f"{workdir}/staging", "text", run_ids)
+        bad = v.where(~F.col("good")).select(run_col, quarantine_record(F.col("line"), F.col("errors")).alias("value"))
+        write_runs(spark, bad, f"{workdir}/quarantine", "text", run_ids)
+        changes = backfill(good.select("feed_day", "line_id", *spec.names), spec, initial_previous=initial_previous, days=days)
+        out = changes.withColumn("run_id", run_id_column(F.col("valid_from")))
+        if output_format == "parquet":
+            write_runs(spark, out.drop("run_day"), f"{workdir}/changes", "parquet", run_ids)
+        else:
+            write_runs(spark, out.select("run_id", change_line_column(out, spec.names).alias("value")), f"{workdir}/changes", "text", run_ids)
+    finally:
+        v.unpersist()
+    written = read_change_output(spark, f"{workdir}/changes", output_format, spec.names)
+    return written.select(run_day_of("run_id").alias("run_day"), *spec.names, "valid_from", "valid_to", "op")

@@ -10,17 +10,15 @@ exact text, so ``('NW000', '12-A')`` and ``('NW000-12', 'A')`` stay apart.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.times import run_id_column, run_id_of, run_time_column, run_time_for
+from ..functions.times import run_time_for
 from ..operators.changes import initial_load
-from ..operators.validate import conversion_errors, quarantine_record
+from ..operators.validate import conversion_errors
 from ..sources.files import new_workspace
 from ..sources.lines import first_day, lines_of_day, read_table
-from ..sources.runs import write_runs
 from ..spec import TYPED_SPEC, spec_from_table
-from .daily import backfill, daily_load, prepare_lines
+from .daily import daily_load, prepare_lines, replay_feed
 
 NAMES = TYPED_SPEC.names
 
@@ -57,54 +55,19 @@ def typed_first_load(spark: SparkSession, tables: str, feed_day=None, as_of=None
     return initial_load(good, as_of, ["line_id", *NAMES])
 
 
-def _replay(spark, lines: DataFrame, spec, typed: bool, workdir: str, staged_fmt: str, output_fmt: str) -> DataFrame:
-    """Backfill every feed day from a first load, writing each run's outputs."""
-    days = [r[0] for r in lines.select("feed_day").distinct().orderBy("feed_day").collect()]
-    v = prepare_lines(lines, spec, typed=typed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run_ids = [run_id_of(run_time_for(d)) for d in days]
-        run_col = run_id_column(run_time_column("feed_day")).alias("run_id")
-        good = v.where("good")
-        if staged_fmt == "parquet":
-            write_runs(spark, good.select(run_col, "line_id", *spec.names), f"{workdir}/staging", "parquet", run_ids)
-        else:
-            write_runs(spark, good.select(run_col, F.col("line").alias("value")), f"{workdir}/staging", "text", run_ids)
-        bad = v.where(~F.col("good")).select(run_col, quarantine_record(F.col("line"), F.col("errors")).alias("value"))
-        write_runs(spark, bad, f"{workdir}/quarantine", "text", run_ids)
-        changes = backfill(good.select("feed_day", "line_id", *spec.names), spec, days=days)
-        out = changes.withColumn("run_id", run_id_column(F.col("valid_from")))
-        if output_fmt == "parquet":
-            write_runs(spark, out, f"{workdir}/changes", "parquet", run_ids)
-        else:
-            from ..operators.render import change_line_column
-
-            write_runs(spark, out.select("run_id", change_line_column(out, spec.names).alias("value")), f"{workdir}/changes", "text", run_ids)
-    finally:
-        v.unpersist()
-    return changes
-
-
 def typed_replay_all_days(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """Typed feed day by day: first load, then change capture, Parquet in and out."""
     workdir = workdir or new_workspace(spark, "typed-replay")
-    _replay(spark, typed_lines(spark, tables), TYPED_SPEC, True, workdir, "parquet", "parquet")
-    written = spark.read.parquet(f"{workdir}/changes")
-    run_day = F.date_sub(F.to_date(F.substring("run_id", 1, 10), "yyyy_MM_dd"), 1)
-    return written.select(run_day.alias("run_day"), *NAMES, "valid_from", "valid_to", "op")
+    return replay_feed(
+        spark, typed_lines(spark, tables), TYPED_SPEC, workdir, typed=True, staging_format="parquet", output_format="parquet"
+    )
 
 
 def stock_replay_all_days(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """Stock counts day by day with the composite key (store_code, sku)."""
     spec = spec_from_table(read_table(spark, tables, "column_specs"), "stock")
     workdir = workdir or new_workspace(spark, "stock-replay")
-    _replay(spark, read_table(spark, tables, "stock_lines"), spec, False, workdir, "text", "text")
-    from ..sources.changes import parse_change_lines
-
-    written = parse_change_lines(
-        spark.read.text(f"{workdir}/changes").withColumnRenamed("value", "line"), columns=spec.names
-    )
-    run_day = F.date_sub(F.to_date(F.substring("run_id", 1, 10), "yyyy_MM_dd"), 1)
-    return written.select(run_day.alias("run_day"), *spec.names, "valid_from", "valid_to", "op")
+    return replay_feed(spark, read_table(spark, tables, "stock_lines"), spec, workdir)
 
 
 def _second_day(lines: DataFrame):

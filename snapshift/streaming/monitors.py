@@ -22,7 +22,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.times import run_id_of, run_time_for
+from ..functions.times import run_day_of, run_id_of, run_time_for
 from ..operators.changes import scd2_changes
 from ..operators.dedup import dedup_by_key
 from ..operators.validate import quarantine_record, validate_lines, with_field_columns
@@ -229,6 +229,5 @@ def stream_daily_changes(spark: SparkSession, tables: str, workdir: str | None =
     if not list_dirs(spark, changes_root):
         return spark.createDataFrame([], "run_day date, id string, prod string, desc string, price string, valid_from timestamp_ntz, valid_to timestamp_ntz, op string")
     out = spark.read.parquet(changes_root)
-    run_day = F.date_sub(F.to_date(F.substring("run_id", 1, 10), "yyyy_MM_dd"), 1)
-    return out.select(run_day.alias("run_day"), *NAMES, "valid_from", "valid_to", "op")
+    return out.select(run_day_of("run_id").alias("run_day"), *NAMES, "valid_from", "valid_to", "op")
 
