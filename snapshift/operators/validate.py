@@ -42,7 +42,7 @@ def line_errors(fields: Column, spec: Spec) -> Column:
     return F.when(F.size(fields) != spec.width, F.array(F.lit(COUNT_REASON))).otherwise(_collect_reasons(checks))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
+def spread_small_input(df: DataFrame, by=None) -> DataFrame:
     """Spread an input read by fewer tasks than the cluster has cores.
 
     A delivery that cannot be split (one row group, one gzip file) is read by
@@ -60,9 +60,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
         return df
     if splits >= cores:
         return df
-    # Hashing whole rows spreads them evenly and deterministically, so a retried
-    # task gets the same rows back without the sort a round-robin spread needs.
-    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+    # Hashing the checked text spreads rows evenly and deterministically, so a
+    # retried task gets the same rows back without the sort a round-robin
+    # spread needs; columns nobody reads are still pruned from the scan.
+    if not by:
+        return df.repartition(cores)
+    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in by]))
 
 
 def once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -79,7 +82,7 @@ def once(df: DataFrame, **columns: Column) -> DataFrame:
 def validate_lines(lines: DataFrame, spec: Spec, line_col: str = "line", quote_aware: bool = False) -> DataFrame:
     """Add ``fields``, ``errors`` and ``good`` to a frame of text lines."""
     split = split_fields_quoted if quote_aware else split_fields
-    out = once(spread_small_input(lines), fields=split(F.col(line_col)))
+    out = once(spread_small_input(lines, [line_col]), fields=split(F.col(line_col)))
     out = once(out, errors=line_errors(F.col("fields"), spec))
     return out.withColumn("good", F.size("errors") == 0)
 

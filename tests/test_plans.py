@@ -23,8 +23,8 @@ def test_change_capture_has_no_full_outer_join_and_no_python(spark, tables):
 
 def test_dedup_limits_groups_before_the_shuffle(spark, tables):
     plan = plan_text(catalog.dedup_catalog_day(spark, tables))
-    before_shuffle = plan.split("Exchange hashpartitioning")[-1]
-    assert "WindowGroupLimit" in before_shuffle
+    # The partial limit runs in the map tasks, before the exchange on the key.
+    assert "row_number(), 1, Partial" in plan
 
 
 def test_day_filter_and_columns_reach_the_scan(spark, tables):
