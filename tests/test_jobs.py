@@ -1,4 +1,7 @@
-"""The daily job through real files: outputs per run, refusals, reruns."""
+"""The daily job through real files: outputs per run, refusals, reruns.
+
+The feed lines in these tests are made up for the test.
+"""
 
 import datetime as dt
 import os
