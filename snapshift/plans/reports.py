@@ -330,6 +330,16 @@ def feed_volume_anomalies(spark: SparkSession, tables: str, threshold: float = 3
     daily = v.groupBy("feed", "feed_day").agg(
         F.count(F.lit(1)).alias("lines"), (F.count_if(~F.col("good")) / F.count(F.lit(1))).alias("bad_share")
     )
+    return volume_anomalies(daily, threshold)
+
+
+def volume_anomalies(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Score ``feed, feed_day, lines, bad_share`` rows against each feed's norm.
+
+    Robust z-scores: distance from the feed's median over its median absolute
+    deviation (scaled by 1.4826, floored at 1% of the median so a perfectly
+    steady feed does not flag noise).  One row per input row.
+    """
     med = daily.groupBy("feed").agg(
         F.percentile_approx("lines", 0.5).alias("median_lines"), F.percentile_approx("bad_share", 0.5).alias("median_bad_share")
     )

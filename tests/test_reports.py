@@ -230,3 +230,16 @@ def test_quote_aware_validation_equals_a_plain_parser(spark, tables):
             want[r.line_id] = [m for ok, m in ((int_ok(f[0]), "id-int DataTypeError"), (digit_ok(f[3]), "price-double DataTypeError")) if not ok]
     got = {r.line_id: list(r.errors) for r in reports.quote_aware_validation(spark, tables).collect()}
     assert got == want
+
+
+def test_volume_anomalies_flag_the_odd_day(spark):
+    from snapshift.plans.reports import volume_anomalies
+
+    # Made-up daily volumes: one feed with a day ten times its usual size and a
+    # day with a sudden bad share; another feed steady throughout.
+    rows = [("a", dt.date(2026, 5, d), 1000 + d, 0.02) for d in range(1, 10)]
+    rows += [("a", dt.date(2026, 5, 10), 10000, 0.02), ("a", dt.date(2026, 5, 11), 1005, 0.40)]
+    rows += [("b", dt.date(2026, 5, d), 500, 0.10) for d in range(1, 12)]
+    daily = spark.createDataFrame(rows, "feed string, feed_day date, lines bigint, bad_share double")
+    flagged = {(r.feed, r.feed_day.day) for r in volume_anomalies(daily).collect() if r.anomaly}
+    assert flagged == {("a", 10), ("a", 11)}
