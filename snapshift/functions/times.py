@@ -42,8 +42,27 @@ def run_id_of(as_of) -> str:
     return as_of.strftime("%Y_%m_%d_%H_%M_%S")
 
 
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
+def format_wall_clock(ts, date_sep: str, mid: str, time_sep: str) -> Column:
+    """Text of a ``TIMESTAMP_NTZ`` from its fields, never through a time zone.
+
+    ``date_format`` would pass the value through the session zone, which moves
+    wall-clock times that fall in a daylight-saving gap (a 02:00 run on the
+    spring-forward day).
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.concat(
+        F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit(date_sep), _two(F.month(ts)), F.lit(date_sep), _two(F.dayofmonth(ts)),
+        F.lit(mid), _two(F.hour(ts)), F.lit(time_sep), _two(F.minute(ts)), F.lit(time_sep), _two(F.second(ts)),
+    )
+
+
 def run_id_column(as_of: Column) -> Column:
-    return F.date_format(as_of, RUN_ID_FORMAT)
+    """``yyyy_MM_dd_HH_mm_ss`` of a run time column."""
+    return format_wall_clock(as_of, "_", "_", "_")
 
 
 def run_time_for(day, hour: int = DEFAULT_RUN_HOUR) -> dt.datetime:
@@ -87,4 +106,4 @@ def parse_legacy_time(c) -> Column:
 def format_legacy_time(c) -> Column:
     """T as the legacy job wrote it; the open end keeps its space."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c == open_end(), F.lit(OPEN_END_TEXT)).otherwise(F.date_format(c, LEGACY_TIME_FORMAT))
+    return F.when(c == open_end(), F.lit(OPEN_END_TEXT)).otherwise(format_wall_clock(c, "-", "_", ":"))

@@ -112,12 +112,13 @@ def stream_quality_windows(spark: SparkSession, tables: str, workdir: str | None
     """Arriving and rejected lines per hour of arrival, with no lateness cut-off."""
     workdir = workdir or new_workspace(spark, "stream-windows")
     v = _validated(read_stream(spark, tables, "catalog_lines"), CATALOG_SPEC).where(F.col("received_at").isNotNull())
-    counts = v.groupBy(F.window(F.col("received_at").cast("timestamp"), "1 hour").alias("w")).agg(
+    # Windows over the wall-clock arrival time, aligned to the hour in any session zone.
+    counts = v.groupBy(F.window(F.col("received_at"), "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("good")).alias("bad_lines")
     )
     outputs = {
         "windows": (
-            lambda b: b.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "lines", "bad_lines"),
+            lambda b: b.select(F.col("w.start").alias("window_start"), "lines", "bad_lines"),
             "parquet",
             [],
         )
@@ -161,9 +162,10 @@ def stream_late_line_alerts(spark: SparkSession, tables: str, workdir: str | Non
     workdir = workdir or new_workspace(spark, "stream-late")
     deadline = F.date_add("feed_day", 2).cast("timestamp_ntz")
     late = read_stream(spark, tables, "catalog_lines").where(F.col("received_at") > deadline)
-    seconds = F.unix_timestamp(F.col("received_at").cast("timestamp")) - F.unix_timestamp(deadline.cast("timestamp"))
+    # Whole minutes between wall-clock times: no session zone or DST shift involved.
     alerts = late.select(
-        "line_id", "feed_day", "file_name", "received_at", F.floor(seconds / 60).cast("bigint").alias("minutes_late")
+        "line_id", "feed_day", "file_name", "received_at",
+        F.timestamp_diff("MINUTE", deadline, F.col("received_at")).cast("bigint").alias("minutes_late"),
     )
     _run(alerts.writeStream.format("parquet").option("path", f"{workdir}/alerts"), f"{workdir}/_checkpoint", continuous)
     return spark.read.parquet(f"{workdir}/alerts")

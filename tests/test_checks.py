@@ -154,3 +154,18 @@ def test_converted_timestamps_do_not_depend_on_the_session_zone(spark):
             assert [r[0] for r in df.select(convert("v", ctype)).collect()] == want, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_run_texts_do_not_depend_on_the_session_zone(spark):
+    from snapshift.functions.times import format_legacy_time, run_id_column, run_time_column
+
+    df = spark.createDataFrame([("2026-03-07",)], "d string").select(F.col("d").cast("date").alias("d"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            t = run_time_column("d")
+            got = df.select(run_id_column(t), format_legacy_time(t)).first()
+            assert tuple(got) == ("2026_03_08_02_00_00", "2026-03-08_02:00:00"), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
