@@ -58,3 +58,10 @@ def test_stream_daily_changes_match_the_replay_for_emitted_days(spark, tables, w
     replay = catalog.replay_changes(spark, tables).where(F.col("run_day").isin(days))
     cols = streamed.columns
     assert Counter(tuple(r) for r in streamed.select(*cols).collect()) == Counter(tuple(r) for r in replay.select(*cols).collect())
+
+
+def test_stream_dedup_restart_repeats_nothing(spark, tables, workdir):
+    first = monitors.stream_dedup_redeliveries(spark, tables, workdir=workdir).count()
+    again = monitors.stream_dedup_redeliveries(spark, tables, workdir=workdir)
+    assert again.count() == first
+    assert again.select("file_name", "line_no").distinct().count() == first
