@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -54,13 +55,20 @@ def reliable_checkpoint(df):
     """``df.checkpoint()`` into the session's shared folder.
 
     ``checkpoint()`` writes under the context's checkpoint folder; when only
-    the ``spark.checkpoint.dir`` setting names it, that folder is used.
+    the ``spark.checkpoint.dir`` setting names it, that folder is used.  The
+    rows are cached while the checkpoint is written, so they are computed
+    once, and released as soon as the checkpoint holds them.
     """
     spark = df.sparkSession
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if not jdir.isDefined():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    # Without a cached copy, writing the checkpoint would compute the rows again.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
