@@ -244,12 +244,16 @@ def invalid_value_profile(spark: SparkSession, tables: str, top: int = 3) -> Dat
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    totals = counts.groupBy("column_name").agg(
+        F.sum("n").alias("failures"), F.count(F.lit(1)).alias("distinct_values")
+    )
+    # Filtering right after row_number lets Spark keep only `top` rows per
+    # column in each map task before the shuffle, however many values fail.
     rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n"), "value"))
-    profile = counts.withColumn("_rank", rank).groupBy("column_name").agg(
-        F.sum("n").alias("failures"),
-        F.count(F.lit(1)).alias("distinct_values"),
-        F.array_sort(F.collect_list(F.when(F.col("_rank") <= top, F.struct("_rank", "value")))).alias("_top"),
+    leaders = counts.withColumn("_rank", rank).where(F.col("_rank") <= top).groupBy("column_name").agg(
+        F.array_sort(F.collect_list(F.struct("_rank", "value"))).alias("_top")
     )
+    profile = totals.join(leaders, "column_name", "left")
     columns = spark.createDataFrame([(n,) for _, n, _ in checked], "column_name string")
     return columns.join(profile, "column_name", "left").select(
         "column_name",
