@@ -166,3 +166,14 @@ def test_file_quality_report_counts(spark, tables):
             want_bad[(feed, r.file_name)] += not verdicts[(feed, r.line_id)]
     got = {(r.feed, r.file_name): (r.lines, r.bad_lines) for r in reports.file_quality_report(spark, tables).collect()}
     assert got == {k: (want_lines[k], want_bad[k]) for k in want_lines}
+
+
+def test_single_file_outputs(spark, workdir):
+    import glob
+
+    day1 = frame(spark, ["1,p1,d1,12.23", "2,p2,d2,12.23", "3d,p3,d3,12.23"]).repartition(3)
+    kw = dict(staging=f"{workdir}/s", quarantine=f"{workdir}/q", output=f"{workdir}/o", single_file=True)
+    daily_load(spark, day1, CATALOG_SPEC, T1, previous=None, **kw)
+    for part in ("s", "q", "o"):
+        files = glob.glob(f"{workdir.replace('file:', '')}/{part}/run_id=2026_05_02_02_00_00/part-*")
+        assert len(files) == 1, part
