@@ -47,7 +47,7 @@ def catalog_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validated_catalog(lines: DataFrame) -> DataFrame:
-    """Every line with ``fields``, ``errors``, ``good`` and the four field texts."""
+    """Every line with ``errors``, ``good`` and its four field texts."""
     return prepare_lines(lines, SPEC)
 
 
