@@ -79,3 +79,25 @@ def test_export_refuses_an_existing_run(spark, tables, workdir):
     export_changes_parquet(spark, tables, output=f"{workdir}/exported").count()
     with pytest.raises(FileExistsError):
         export_changes_parquet(spark, tables, output=f"{workdir}/exported")
+
+
+def test_spec_audit_sql_agrees_on_broken_specs(spark):
+    import duckdb
+    import pandas as pd
+
+    from snapshift.plans.reference import reference_sql
+
+    # Made-up broken specs, as in the test above.
+    rows = [
+        ("good", 0, "id", "int", 1), ("good", 1, "v", "date<yyyy-MM-dd>", None),
+        ("dups", 0, "a", "int", 1), ("dups", 0, "b", "int", None), ("dups", 1, "a", "string", None),
+        ("gaps", 0, "a", "int", 2), ("gaps", 2, "b", "string", None),
+        ("nokey", 0, "a", "int", None),
+        ("pattern", 0, "a", "int", 1), ("pattern", 1, "d", "date<>", None), ("pattern", 2, "t", "timestamp<yyyy-MM-dd'T>", None),
+    ]
+    con = duckdb.connect()
+    column_specs = pd.DataFrame(rows, columns=["feed", "position", "column_name", "type_word", "key_order"]).astype({"key_order": "Int64"})
+    con.register("column_specs", column_specs)
+    want = sorted(tuple(r) for r in con.execute(reference_sql("spec_audit")).fetchall())
+    got = sorted(tuple(r) for r in audit_specs(spark.createDataFrame(rows, SPEC_SCHEMA)).collect())
+    assert got == want
