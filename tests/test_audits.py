@@ -101,3 +101,26 @@ def test_spec_audit_sql_agrees_on_broken_specs(spark):
     want = sorted(tuple(r) for r in con.execute(reference_sql("spec_audit")).fetchall())
     got = sorted(tuple(r) for r in audit_specs(spark.createDataFrame(rows, SPEC_SCHEMA)).collect())
     assert got == want
+
+
+def test_baseline_integrity_sql_agrees_on_broken_lines(spark):
+    import duckdb
+    import pandas as pd
+
+    from snapshift.plans.outputs import integrity_problems
+    from snapshift.plans.reference import reference_sql
+
+    # Made-up change lines of one run, with every kind of problem.
+    lines = [
+        "1,a,b,1.00,2026-05-01_02:00:00,9999-12-31 23:59:59,I",
+        "1,a,b,1.00",
+        "2,a,b,1.00,2026-05-01_02:00:00,9999-12-31 23:59:59,X",
+        "3,a,b,1.00,2026-13-01_02:00:00,9999-12-31 23:59:59,U",
+        "4,a,b,1.00,2026-05-02_02:00:00,2026-05-01_02:00:00,U",
+        "4,a,b,1.00,2026-05-02_02:00:00,2026-05-01_02:00:00,U",
+    ]
+    con = duckdb.connect()
+    con.register("change_lines", pd.DataFrame({"run_id": ["2026_05_02_02_00_00"] * len(lines), "line": lines}))
+    want = sorted(tuple(r) for r in con.execute(reference_sql("baseline_integrity")).fetchall())
+    got = sorted(tuple(r) for r in integrity_problems(spark.createDataFrame([(x,) for x in lines], "line string")).collect())
+    assert got == want and len(got) == 4
