@@ -243,3 +243,19 @@ def test_volume_anomalies_flag_the_odd_day(spark):
     daily = spark.createDataFrame(rows, "feed string, feed_day date, lines bigint, bad_share double")
     flagged = {(r.feed, r.feed_day.day) for r in volume_anomalies(daily).collect() if r.anomaly}
     assert flagged == {("a", 10), ("a", 11)}
+
+
+def test_quarantine_json_parses_back_to_the_row(spark, tables):
+    import json
+    import math
+
+    rows = {(r.file_name, r.row_no): r for r in spark.read.parquet(f"{tables}/catalog_snapshots.parquet").collect()}
+    bad = snapshots.quarantine_json_lines(spark, tables).collect()
+    assert bad
+    for q in bad:
+        src = rows[(q.file_name, q.row_no)]
+        obj = json.loads(q.line)
+        for c in ("id", "prod", "desc"):
+            assert obj.get(c) == src[c]
+        p = obj.get("price")
+        assert (p is None and src.price is None) or (math.isnan(p) and math.isnan(src.price)) or p == src.price
