@@ -177,3 +177,15 @@ def test_single_file_outputs(spark, workdir):
     for part in ("s", "q", "o"):
         files = glob.glob(f"{workdir.replace('file:', '')}/{part}/run_id=2026_05_02_02_00_00/part-*")
         assert len(files) == 1, part
+
+
+def test_previous_output_uses_only_the_latest_run(spark, workdir):
+    rows = [("1", "a", "d", "1.00"), ("2", "b", "d", "2.00")]
+    out = f"{workdir}/changes"
+    day1 = daily_load(spark, frame(spark, [",".join(r) for r in rows]), CATALOG_SPEC, T1, previous=None,
+                      staging=f"{workdir}/s", quarantine=f"{workdir}/q", output=out, output_format="parquet")
+    assert day1.count() == 2
+    daily_load(spark, frame(spark, ["1,a,d,1.50"], start=10), CATALOG_SPEC, T2, previous=read_previous(spark, out, "parquet"),
+               staging=f"{workdir}/s", quarantine=f"{workdir}/q", output=out, output_format="parquet")
+    current = sorted(tuple(r) for r in read_previous(spark, out, "parquet").collect())
+    assert current == [("1", "a", "d", "1.50")]
