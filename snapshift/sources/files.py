@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -56,19 +55,15 @@ def reliable_checkpoint(df):
 
     ``checkpoint()`` writes under the context's checkpoint folder; when only
     the ``spark.checkpoint.dir`` setting names it, that folder is used.  The
-    rows are cached while the checkpoint is written, so they are computed
-    once, and released as soon as the checkpoint holds them.
+    job that writes the checkpoint reuses the shuffle output of the job that
+    computed the rows, so only their last stage runs twice; caching them
+    first measured slower.
     """
     spark = df.sparkSession
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if not jdir.isDefined():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    # Without a cached copy, writing the checkpoint would compute the rows again.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
