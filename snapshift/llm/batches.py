@@ -54,3 +54,36 @@ def joined(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, pieces: np
         part = pieces[first : first + step]
         out[ends[first] : ends[min(first + step, len(pieces))]] = flat[spans(starts[part], lengths[part])]
     return out, ends[bounds]
+
+
+class WordCache:
+    """Remembers what words were turned into, for as many words as first came, up to ``most``.
+
+    A worker process keeps one across its tasks: most words of a batch have
+    occurred before.
+    """
+
+    def __init__(self, kind: type, most: int = 1_000_000) -> None:
+        self.most = most
+        self.words = pa.array([], pa.large_binary())
+        self.flat, self.starts, self.lengths = np.zeros(0, kind), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def values(self, words: pa.Array, work_out) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Values of all words in one array, with where each word's start and how many they are.
+
+        ``work_out`` gives the same three for words that are not known yet.
+        """
+        at = pc.index_in(words, value_set=self.words) if len(self.words) else pa.nulls(len(words), pa.int32())
+        new = at.is_null()
+        fresh = words.filter(new)
+        flat, starts, lengths = work_out(fresh)
+        flat, starts = np.concatenate([self.flat, flat]), starts + len(self.flat)
+        where = pc.fill_null(at, 0).to_numpy()
+        missing = new.to_numpy(zero_copy_only=False)
+        out = np.empty((2, len(words)), np.int64)
+        out[:, missing] = starts, lengths
+        out[:, ~missing] = self.starts[where[~missing]], self.lengths[where[~missing]]
+        if len(self.words) + len(fresh) <= self.most:
+            self.words, self.flat = pa.concat_arrays([self.words, fresh]), flat
+            self.starts, self.lengths = np.append(self.starts, starts), np.append(self.lengths, lengths)
+        return flat, out[0], out[1]

@@ -17,8 +17,10 @@ Texts that are not covered by the vocabulary fall back to byte pieces.
 
 from __future__ import annotations
 
+import hashlib
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshift.llm.batches import distinct_pieces, joined, spans, text_slices
+from snapshift.llm.batches import WordCache, distinct_pieces, joined, spans, text_slices
 
 SPACE = "▁"
 #: Characters of distinct words that are indexed at once.
@@ -54,7 +56,7 @@ class PieceModel:
     space: int
     space_runs: dict[int, int]  # lengths of the pieces made of spaces only, and their ids
     surfaces: list[bytes]  # what each id stands for when decoded
-    known: tuple[np.ndarray, np.ndarray] = field(default_factory=lambda: (np.full(1 << 21, -1, np.int64), np.zeros(1 << 21, bool)))
+    digest: str  # of the model file
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -91,11 +93,12 @@ class PieceModel:
         return cls(
             characters, np.array([plain[p] for p in order], np.int32), lengths, spelling, np.array(left, np.int32), np.array(right, np.int32),
             (pairs[:, 0].copy(), pairs[:, 1].astype(np.int32)), byte_ids, number[SPACE], runs, surfaces,
+            hashlib.sha1(model.serialized_model_proto()).hexdigest(),
         )
 
     def stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves tokens a and b as they are when they stand side by side; remembers earlier answers."""
-        keys, answers = self.known
+        keys, answers = known_pairs(self.digest)
         pair = a.astype(np.int64) << 32 | b
         slot = (pair * 0x9E3779B97F4A7C1 >> 20) & (len(keys) - 1)
         out, new = answers[slot], np.flatnonzero(keys[slot] != pair)
@@ -135,6 +138,18 @@ class PieceModel:
         return [self.space_runs[n] for n in stack]
 
 
+@lru_cache(maxsize=2)
+def known_pairs(digest: str) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of tokens that a worker process has looked at, with the answers, by model."""
+    return np.full(1 << 20, -1, np.int64), np.zeros(1 << 20, bool)
+
+
+@lru_cache(maxsize=2)
+def known_words(digest: str) -> WordCache:
+    """Words that a worker process has encoded, by model."""
+    return WordCache(np.int32)
+
+
 def _stay_apart(a: int, b: int, left: list[int], right: list[int], merges: dict[tuple[int, int], int]) -> bool:
     """As ``PieceModel.stay_apart``, for one pair while the vocabulary is read."""
     limit = _NONE
@@ -244,28 +259,36 @@ def encode_words(model: PieceModel, points: np.ndarray, sizes: np.ndarray) -> tu
     return ids, np.bincount(word[keep], weights=lengths[code], minlength=len(sizes)).astype(np.int64)
 
 
+def encode_distinct(model: PieceModel, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece ids of words that each begin with a space, a block of words at a time."""
+    words = words.cast(pa.large_string())
+    lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
+    flat, counts, begin = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // BLOCK)) + 1
+    for end in [*cuts.tolist(), len(words)]:
+        if begin < end:
+            block = "".join(words[begin:end].to_pylist()).replace(" ", SPACE)
+            ids, sizes = encode_words(model, np.frombuffer(block.encode("utf-32-le"), np.uint32).astype(np.int64), lengths[begin:end])
+            flat.append(ids)
+            counts.append(sizes)
+        begin = end
+    counts = np.concatenate(counts)
+    return np.concatenate(flat), np.cumsum(counts) - counts, counts
+
+
 def encode_texts(model: PieceModel, texts: pa.Array) -> pa.Array:
     """Lists of piece ids; null and empty texts have none."""
     texts = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
     texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
     ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-    for data, bounds in text_slices(texts, 32 << 20):
-        space, first = data == 32, np.zeros(len(data) + 1, bool)
-        first[bounds] = True
-        starts = np.flatnonzero(first[:-1] | space & ~np.append(False, space)[:-1])
+    for data, bounds in text_slices(texts, 16 << 20):
+        opens = data == 32
+        opens[1:] &= data[:-1] != 32
+        opens[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(opens)
         words, codes = distinct_pieces(data, starts)
-        words = words.cast(pa.large_string())
-        lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
-        flat, counts, begin = [], [], 0
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // BLOCK)) + 1
-        for end in [*cuts.tolist(), len(words)]:
-            block = "".join(words[begin:end].to_pylist()).replace(" ", SPACE)
-            out = encode_words(model, np.frombuffer(block.encode("utf-32-le"), np.uint32).astype(np.int64), lengths[begin:end])
-            flat.append(out[0])
-            counts.append(out[1])
-            begin = end
-        counts = np.concatenate(counts)
-        out, ends = joined(np.concatenate(flat), np.cumsum(counts) - counts, counts, codes, np.searchsorted(starts, bounds))
+        known = known_words(model.digest).values(words, lambda new: encode_distinct(model, new))
+        out, ends = joined(*known, codes, np.searchsorted(starts, bounds))
         ids.append(out)
         sizes.append(np.diff(ends))
     return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(ids)))
@@ -312,13 +335,19 @@ def default_model() -> PieceModel:
     return PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
-def encode_documents(spark: SparkSession, tables: str, model: PieceModel | None = None) -> DataFrame:
-    """Every document's piece ids, and the text that decoding them gives back."""
-    return with_pieces(spark.read.parquet(f"{tables}/documents.parquet"), model or default_model()).select("doc_id", "n_pieces", "pieces", "decoded")
+def with_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """``docs`` with ``pieces``, ``n_pieces`` and the text ``decoded`` from them, in place of the text and of columns with these names."""
+
+    @F.arrow_udf("pieces array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        pieces = encode_texts(model, texts)
+        return pa.StructArray.from_arrays([pieces, decode_ids(model, pieces)], ["pieces", "decoded"])
 
+    docs = docs.withColumn("__both", both.asNondeterministic()(text)).drop(text, "pieces", "n_pieces", "decoded")
+    return docs.withColumns({"pieces": F.col("__both.pieces"), "n_pieces": F.size("__both.pieces"), "decoded": F.col("__both.decoded")}).drop("__both")
 
-def with_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``docs`` with ``pieces``, ``n_pieces`` and ``decoded`` in place of ``text``."""
-    clash = [c for c in docs.columns if c.lower() in ("pieces", "n_pieces", "decoded", "text")]
-    pieces = docs.withColumn("__pieces", encoded(model)).drop(*clash).withColumnRenamed("__pieces", "pieces")
-    return pieces.withColumns({"n_pieces": F.size("pieces"), "decoded": decoded(model, "pieces")})
+
+def encode_documents(spark: SparkSession, tables: str, model: PieceModel | None = None) -> DataFrame:
+    """Every document's piece ids, and the text that decoding them gives back."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return with_pieces(docs, model or default_model())

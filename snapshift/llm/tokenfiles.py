@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from snapshift.llm.batches import distinct_pieces, joined, text_slices
+from snapshift.llm.batches import WordCache, distinct_pieces, joined, text_slices
 from snapshift.llm.files import open_file, ranges_read, task_file
 from snapshift.llm.tables import written
 from snapshift.sources.files import new_workspace
@@ -47,6 +47,12 @@ def _tokenizer(description: str) -> tuple[Tokenizer, np.ndarray]:
     return tokenizer, ends
 
 
+@lru_cache(maxsize=2)
+def _known_words(description: str) -> WordCache:
+    """Words that a worker process has encoded, by tokenizer."""
+    return WordCache(np.uint32)
+
+
 def word_ids(description: str, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of all words, and where in them each word's ids start and how many they are."""
     tokenizer, ends = _tokenizer(description)
@@ -88,7 +94,7 @@ def token_ids(description: str, texts: pa.Array) -> Iterator[np.ndarray]:
     For tokenizers that drop white space and split words from stops, so that a
     text's ids are those of its words: each distinct word is encoded once.
     """
-    for data, bounds in text_slices(texts, 32 << 20):
+    for data, bounds in text_slices(texts, 16 << 20):
         first, space = np.zeros(len(data) + 1, bool), _SPACE[data]
         first[bounds] = True
         before = np.append(np.uint8(32), data)[:-1]
@@ -97,8 +103,8 @@ def token_ids(description: str, texts: pa.Array) -> Iterator[np.ndarray]:
         words, codes = distinct_pieces(data, starts)
         word = ~space[starts]
         starts, codes = starts[word], codes[word]
-        flat, at, sizes = word_ids(description, words.cast(pa.large_string()).to_pylist())
-        ids, ends = joined(flat, at, sizes, codes, np.searchsorted(starts, bounds))
+        known = _known_words(description).values(words, lambda new: word_ids(description, new.cast(pa.large_string()).to_pylist()))
+        ids, ends = joined(*known, codes, np.searchsorted(starts, bounds))
         yield from np.split(ids, ends[1:-1])
 
 
