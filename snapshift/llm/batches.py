@@ -25,6 +25,15 @@ def text_slices(texts: pa.Array, most: int = 8 << 20) -> Iterator[tuple[np.ndarr
         first = last
 
 
+def array_slices(texts: pa.Array, most: int = 8 << 20) -> Iterator[pa.Array]:
+    """The array in slices of about ``most`` bytes of text; an empty array as one slice."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // most)) + 1).tolist(), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b or not len(texts):
+            yield texts.slice(a, b - a)
+
+
 def distinct_pieces(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut ``data`` at ``starts`` (the first is 0): the distinct pieces, and the number of each piece."""
     if not len(starts):
@@ -63,7 +72,7 @@ class WordCache:
     occurred before.
     """
 
-    def __init__(self, kind: type, most: int = 1_000_000) -> None:
+    def __init__(self, kind: type, most: int = 500_000) -> None:
         self.most = most
         self.words = pa.array([], pa.large_binary())
         self.flat, self.starts, self.lengths = np.zeros(0, kind), np.zeros(0, np.int64), np.zeros(0, np.int64)

@@ -29,7 +29,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshift.llm.batches import WordCache, distinct_pieces, joined, spans, text_slices
+from snapshift.llm.batches import WordCache, array_slices, distinct_pieces, joined, spans, text_slices
 
 SPACE = "▁"
 #: Characters of distinct words that are indexed at once.
@@ -340,8 +340,11 @@ def with_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> DataF
 
     @F.arrow_udf("pieces array<int>, decoded string")
     def both(texts: pa.Array) -> pa.Array:
-        pieces = encode_texts(model, texts)
-        return pa.StructArray.from_arrays([pieces, decode_ids(model, pieces)], ["pieces", "decoded"])
+        parts = []
+        for some in array_slices(texts):
+            pieces = encode_texts(model, some)
+            parts.append(pa.StructArray.from_arrays([pieces, decode_ids(model, pieces)], ["pieces", "decoded"]))
+        return pa.concat_arrays(parts)
 
     docs = docs.withColumn("__both", both.asNondeterministic()(text)).drop(text, "pieces", "n_pieces", "decoded")
     return docs.withColumns({"pieces": F.col("__both.pieces"), "n_pieces": F.size("__both.pieces"), "decoded": F.col("__both.decoded")}).drop("__both")
