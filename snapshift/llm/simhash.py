@@ -70,11 +70,12 @@ def gray_rank(prints: np.ndarray) -> np.ndarray:
     return prints
 
 
-def close_links(prints: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links (as two arrays of positions) that connect all prints with ``most`` different bits or fewer.
+def close_links(prints: np.ndarray, ends: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links (as two arrays of positions) that connect all prints of a bucket with ``most`` different bits or fewer.
 
-    ``prints`` are sorted by bucket and Gray rank.  Of a group that is close to
-    a print as a whole, each member gets one link to that print, once.
+    ``prints`` are sorted by bucket and Gray rank; ``ends`` has for each the
+    position after its bucket.  Of a group that is close to a print as a whole,
+    each member gets one link to that print, once.
     """
     n = len(prints)
     # Per level, from single prints up: the bits shared by all rows of a node, and their values.
@@ -86,16 +87,23 @@ def close_links(prints: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         shared.append(all_one | all_zero)
         values.append(all_one)
     links = [np.zeros((2, 0), np.int64)]
-    step = max(1, (1 << 21) // max(1, n))  # searches at once, so that the frontier stays small
-    step = max(step, 2048)
     taken = [np.zeros(len(s), bool) for s in shared]  # groups whose members are linked already
-    for first in range(0, n, step):
-        who = np.arange(first, min(n, first + step))
-        top = np.arange(len(shared[-1]))
-        who, node = np.repeat(who, len(top)), np.tile(top, len(who))
+    # A search begins at the lowest level where one or two nodes cover the rest of the bucket.
+    rest = ends - np.arange(n)
+    tops = np.minimum(np.ceil(np.log(np.maximum(rest, 2)) / np.log(FANOUT)).astype(int), len(shared) - 1)
+    searches = []
+    for top in np.unique(tops[rest > 1]).tolist():
+        rows = np.flatnonzero((tops == top) & (rest > 1))
+        step = max(64, (1 << 21) // FANOUT**top)  # searches at once, so that the frontier stays small
+        searches += [(top, rows[i : i + step]) for i in range(0, len(rows), step)]
+    for top, who in searches:
+        left, right = who // FANOUT**top, (ends[who] - 1) // FANOUT**top
+        count = right - left + 1
+        who, node = np.repeat(who, count), np.repeat(left - (np.cumsum(count) - count), count) + np.arange(int(count.sum()))
         differ, known = np.zeros(len(who), np.uint8), np.zeros(len(who), np.uint64)
-        for level in range(len(shared) - 1, -1, -1):
-            later = (node + 1) * FANOUT**level - 1 > who  # the other half of the pairs is found from the other side
+        for level in range(top, -1, -1):
+            # Earlier rows have searched for this one; later buckets have their own searches.
+            later = ((node + 1) * FANOUT**level - 1 > who) & (node * FANOUT**level < ends[who])
             who, node, differ, known = who[later], node[later], differ[later], known[later]
             fresh = shared[level][node] & ~known
             differ = differ + np.bitwise_count((prints[who] ^ values[level][node]) & fresh)
@@ -145,10 +153,11 @@ def bucket_links(most: int, rows: int = 1 << 18):
         # Rows alone in their bucket have nothing to be compared with.
         same = np.append(False, np.all(buckets[:, 1:] == buckets[:, :-1], axis=0))
         some = same | np.append(same[1:], False)
-        prints = prints[some]
+        prints, opens = prints[some], np.flatnonzero(~same[some])
         if not len(prints):
             return
-        root = smallest_reachable(len(prints), *close_links(prints, most))
+        ends = np.repeat(np.append(opens[1:], len(prints)), np.diff(opens, append=len(prints)))
+        root = smallest_reachable(len(prints), *close_links(prints, ends, most))
         far = np.flatnonzero((root != np.arange(len(root))) & (prints[root] != prints))
         if len(far):
             yield pa.RecordBatch.from_pydict({"a": prints[far].view(np.int64), "b": prints[root[far]].view(np.int64)})
