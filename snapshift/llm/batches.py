@@ -72,7 +72,7 @@ class WordCache:
     occurred before.
     """
 
-    def __init__(self, kind: type, most: int = 500_000) -> None:
+    def __init__(self, kind: type, most: int = 300_000) -> None:
         self.most = most
         self.words = pa.array([], pa.large_binary())
         self.flat, self.starts, self.lengths = np.zeros(0, kind), np.zeros(0, np.int64), np.zeros(0, np.int64)

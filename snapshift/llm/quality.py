@@ -64,11 +64,15 @@ def _distinct(row: np.ndarray, code: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(pairs[np.append(True, np.diff(pairs) > 0)[: len(pairs)]] // width, minlength=n)
 
 
+def statistics_of(texts: pa.Array) -> np.ndarray:
+    """Statistics of all texts, worked out a few megabytes at a time."""
+    return np.concatenate([np.zeros((0, STATISTICS)), *(text_statistics(*s) for s in text_slices(texts, 2 << 20))])
+
+
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def document_statistics(texts: pa.Array) -> pa.Array:
     """The statistics of each text; null counts as empty."""
-    parts = [text_statistics(*s) for s in text_slices(texts)]
-    flat = np.concatenate(parts).ravel() if parts else np.zeros(0)
+    flat = statistics_of(texts).ravel()
     return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * STATISTICS, pa.int32()), flat)
 
 
@@ -167,6 +171,16 @@ def quality_score(model: QualityModel, statistics: Column | str) -> Column:
     return score.asNondeterministic()(statistics)
 
 
+def text_quality(model: QualityModel, text: Column | str = "text") -> Column:
+    """As ``quality_score``, straight from the text; null counts as empty."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.clip(model.score(statistics_of(texts)), 0, 1))
+
+    return score.asNondeterministic()(text)
+
+
 #: Documents that score less are predicted to be of bad quality.
 THRESHOLD = 0.3
 

@@ -344,6 +344,7 @@ def with_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> DataF
         for some in array_slices(texts):
             pieces = encode_texts(model, some)
             parts.append(pa.StructArray.from_arrays([pieces, decode_ids(model, pieces)], ["pieces", "decoded"]))
+            pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     docs = docs.withColumn("__both", both.asNondeterministic()(text)).drop(text, "pieces", "n_pieces", "decoded")

@@ -115,8 +115,11 @@ def write_archives(pages: DataFrame, folder: str, date: str, least: int = 1000)
     return written(rows.mapInArrow(write, "page_id long, url string, digest string, file string, offset long, length long"), "archive-index")
 
 
-def read_archives(index: DataFrame, payloads: bool = True) -> DataFrame:
-    """The records that the rows of ``index`` name, all or any selection of them."""
+def read_archives(index: DataFrame, payloads: bool = True, task_bytes: int = 32 << 20) -> DataFrame:
+    """The records that the rows of ``index`` name, all or any selection of them.
+
+    Tasks read about ``task_bytes`` of compressed records each.
+    """
     schema = _RECORD if payloads else pa.schema(list(_RECORD)[:-1])
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +140,8 @@ def read_archives(index: DataFrame, payloads: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(found, schema)
 
     columns = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long" + ", payload binary" * payloads
-    ordered = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 1) // task_bytes)
+    ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, columns)
 
 
