@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapshift.llm.language import detected_language, fit_language_model
 from snapshift.llm.mixing import mixed
-from snapshift.llm.quality import THRESHOLD, document_statistics, fit_quality_model, quality_score
+from snapshift.llm.quality import THRESHOLD, document_statistics, fit_quality_model, text_quality
 from snapshift.llm.sentencepiece import default_model, with_pieces
 from snapshift.llm.simhash import near_duplicates
 from snapshift.llm.tables import written
@@ -28,7 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     described = written(docs.select("doc_id", document_statistics("text").alias("statistics")), "statistics")
     model = fit_quality_model(described.join(labels, "doc_id"))
-    scored = docs.withColumn("__score", quality_score(model, document_statistics("text")))
+    scored = docs.withColumn("__score", text_quality(model))
     return scored.where(F.col("__score") >= THRESHOLD).drop("__score")
 
 
