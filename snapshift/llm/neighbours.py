@@ -45,15 +45,15 @@ class Forest:
         first, last = np.stack(ranges, axis=-1)
         return first, last
 
-    def candidates(self, queries: np.ndarray, breadth: float):
-        """For each query the positions of its candidates: those under the longest prefix, common to all
-        trees, with at least ``breadth`` times the block's size of matches."""
+    def candidates(self, queries: np.ndarray, breadth: float, least: int):
+        """For each query the positions of its candidates: those under the longest prefix, common to all trees,
+        with ``breadth`` times the block's size of matches beside ``least`` in each tree; else all."""
         hashes = self.strings(np.column_stack([queries, np.zeros(len(queries))]))
         short, long = np.zeros(len(queries), np.int64), np.full(len(queries), BITS)
         while (short < long).any():
             middle = (short + long + 1) // 2
             first, last = self.matches(hashes, middle)
-            enough = (last - first).sum(axis=1) >= breadth * len(self.vectors)
+            enough = (last - first).sum(axis=1) >= breadth * len(self.vectors) + least * self.order.shape[1]
             short, long = np.where(enough, middle, short), np.where(enough, long, middle - 1)
         first, last = self.matches(hashes, short)
         for a, b in zip(first.tolist(), last.tolist()):
@@ -105,7 +105,7 @@ def nearest(
         if block.num_rows and asked.num_rows:
             matrix = lambda t: t["vector"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
             ids, forest, points = block["id"].to_numpy(), Forest(matrix(block), trees, seed), matrix(asked)
-            for own, query, chosen in zip(asked["id"].to_pylist(), points, forest.candidates(points, breadth)):
+            for own, query, chosen in zip(asked["id"].to_pylist(), points, forest.candidates(points, breadth, k + 1)):
                 found, score = best(ids[chosen], forest.vectors[chosen], query, own, k)
                 out["query_id"].append(np.full(len(found), own))
                 out["vec_id"].append(found)
