@@ -9,7 +9,7 @@ writing a NULL or an infinity.  Underflow (``1e-400``) converts to zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession, functions as F
+from pyspark.sql import Column, functions as F
 
 from ..spec import ColumnType
 
@@ -37,11 +37,11 @@ def utc_wall_clock(instant) -> Column:
     """The UTC date and time of an instant, as ``TIMESTAMP_NTZ``.
 
     Parsed timestamps carry their offset; storing the UTC wall clock keeps the
-    value the same whatever session or process time zone reads it back.
+    value the same whatever session or process time zone reads it back.  Counted
+    from the epoch, so hours that a session's zone skips or repeats are right too.
     """
-    spark = SparkSession.getActiveSession()
-    zone = spark.conf.get("spark.sql.session.timeZone") if spark is not None else "UTC"
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(instant).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(instant)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
 def conversion_fails(c, column_type: ColumnType) -> Column:

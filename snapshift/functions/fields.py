@@ -36,24 +36,18 @@ def first_field(line) -> Column:
     return F.substring_index(_col(line), COMMA, 1)
 
 
-# A comma is a separator when an even number of double quotes follows it.
-_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-
-
 def split_fields_quoted(line) -> Column:
     """Fields separated only by commas outside double-quoted stretches.
 
     Quotes stay in the field text.  A line with an odd number of quotes is split
     as if the last quote were closed at the end of the line, so everything after
     it is one field.  Trailing commas are cut only when they are separators.
+
+    Every second piece between quotes is quoted text: its commas are masked
+    while the line is split (``\\x01c``; a ``\\x01`` of the line becomes
+    ``\\x01e`` meanwhile), so the time grows with the line's length only.
     """
-    c = _col(line)
-    odd = (F.length(c) - F.length(F.regexp_replace(c, '"', ""))) % 2 == 1
-    closed = F.when(odd, F.concat(c, F.lit('"'))).otherwise(F.regexp_replace(c, r",+\z", ""))
-    parts = F.split(closed, _OUTSIDE_QUOTES, -1)
-    last = F.size(parts) - 1
-    # Drop the quote added to close an odd line again.
-    return F.when(
-        odd,
-        F.transform(parts, lambda p, i: F.when(i == last, F.regexp_replace(p, r'"\z', "")).otherwise(p)),
-    ).otherwise(parts)
+    pieces = F.split(F.replace(_col(line), F.lit("\x01"), F.lit("\x01e")), '"', -1)
+    masked = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(COMMA), F.lit("\x01c"))).otherwise(p))
+    parts = F.split(F.rtrim(F.array_join(masked, '"'), F.lit(COMMA)), COMMA, -1)
+    return F.transform(parts, lambda p: F.replace(F.replace(p, F.lit("\x01c"), F.lit(COMMA)), F.lit("\x01e"), F.lit("\x01")))

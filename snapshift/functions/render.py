@@ -22,14 +22,14 @@ def _col(c) -> Column:
 
 def plain_double_text(c) -> Column:
     """Shortest round-tripping plain decimal text of a double."""
-    c = _col(c)
-    shortest = c.cast("string")  # shortest digits, maybe in E notation
-    plain = shortest.try_cast(T.DecimalType(38, 18)).cast("string")
-    trimmed = F.regexp_replace(plain, r"0+\z", "")
-    with_digit = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    finite = ~F.isnan(c) & (F.abs(c) != float("inf"))
-    # Values beyond DECIMAL(38,18) keep Spark's own text.
-    return F.when(c.isNull(), None).when(finite & plain.isNotNull(), with_digit).otherwise(shortest)
+    shortest = _col(c).cast("string")  # 12.5, or 1.25E-8 with one digit before the point
+    part = lambda i: F.regexp_extract(shortest, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    power = part(4).try_cast("int")
+    digits = F.concat(part(2), F.when(part(3) == "0", F.lit("")).otherwise(part(3)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(power + 2, F.length(digits)), "0")
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.substring(padded, power + 2, F.length(padded)))
+    return F.when(power < 0, F.concat(part(1), small)).when(power >= 0, F.concat(part(1), large)).otherwise(shortest)
 
 
 def field_text(c, data_type: T.DataType) -> Column:
@@ -46,11 +46,11 @@ def field_text(c, data_type: T.DataType) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def guard_plain_text(c, what: str) -> Column:
+def guard_plain_text(c, what: str, breaks: str = "[,\r\n]") -> Column:
     """Pass the text through, failing the job when it holds a comma or line break."""
     c = _col(c)
     return F.when(
-        c.rlike("[,\r\n]"),
+        c.rlike(breaks),
         F.raise_error(F.concat(F.lit(f"{what} holds a comma or line break and cannot be written as a line: "), c)),
     ).otherwise(c)
 

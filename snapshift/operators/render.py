@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions.render import field_text, guard_plain_text, join_line
 
 
-def change_line_column(df: DataFrame, columns, guard: bool = True):
+def change_line_column(df: DataFrame, columns, guard: bool = True, breaks: str = "[,\r\n]"):
     """``line`` = business fields, start, end and flag joined by commas.
 
     With ``guard`` the job fails on a text field holding a comma or a line
-    break, which the line format cannot carry.
+    break, which the line format cannot carry.  ``breaks`` is the pattern of
+    what counts as one: files whose lines end in ``\\n`` alone can hold ``\\r``.
     """
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     parts = []
     for c in list(columns) + ["valid_from", "valid_to", "op"]:
         text = field_text(F.col(c), types[c])
         if guard and types[c].typeName() == "string" and c != "op":
-            text = guard_plain_text(text, c)
+            text = guard_plain_text(text, c, breaks)
         parts.append(text)
     return join_line(parts)
 

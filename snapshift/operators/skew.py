@@ -2,78 +2,45 @@
 
 The previous side of a change capture may hold many rows for one key (a
 placeholder id collects every unmapped product); hash partitioning would send
-all of them to one task.  ``hot_keys`` finds the keys whose row count exceeds
-a per-task budget, reading at most ``max_hot`` of them, which bounds what
-reaches the driver and what is broadcast.  ``salted_left_join`` then spreads
+all of them to one task.  ``hot_keys_of`` counts rows per key and lists every
+key above a per-task budget, in a stored table, so that Spark knows its size
+and broadcasts it only when it is small.  ``salted_left_join`` then spreads
 each hot key's rows over enough salts to fit the budget, and replicates the
 matching rows of the other side, whose keys are unique, once per salt.  Keys
-below the budget join as usual.  Nothing happens when no key is hot.
+below the budget join as usual.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..sources.files import stored
+
 # Rows of one key a single task should handle at most.
 DEFAULT_HOT_ROWS = 2_000_000
-DEFAULT_MAX_HOT = 1000
-
-
-# Fewest bytes a stored row can take; a side smaller than hot_rows of these
-# cannot hold a hot key.
-_MIN_ROW_BYTES = 8
-
-
-def may_hold_hot_keys(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> bool:
-    """False only when the planner's size estimate rules out any hot key.
-
-    Reads no data: the estimate comes from file sizes.  Skipping the check
-    only affects speed, never the result.
-    """
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return True
-    return size > hot_rows * _MIN_ROW_BYTES
-
-
-def hot_keys_of(big: DataFrame, keys, hot_rows: int = DEFAULT_HOT_ROWS, max_hot: int = DEFAULT_MAX_HOT) -> list[tuple]:
-    """Hot keys of ``big``, or none without a job when it is too small to hold one."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    if not may_hold_hot_keys(big, hot_rows):
-        return []
-    return hot_keys(big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys, hot_rows, max_hot)
-
 
-def hot_keys(counts: DataFrame, keys, hot_rows: int = DEFAULT_HOT_ROWS, max_hot: int = DEFAULT_MAX_HOT) -> list[tuple]:
-    """``(key values..., salts)`` of at most ``max_hot`` keys above ``hot_rows`` rows.
 
-    ``counts`` holds the key columns and ``_n``, one row per key (a partial
-    aggregate of the big side).  Only the top ``max_hot`` keys by count are
-    read, so the result has a fixed size bound.
-    """
+def hot_keys_of(big: DataFrame, keys, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """The keys with more than ``hot_rows`` rows, and over how many ``_salts`` to spread each."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    top = counts.where(F.col("_n") > hot_rows).orderBy(F.desc("_n")).limit(max_hot).collect()
-    return [tuple(r[k] for k in keys) + (int(-(-r["_n"] // hot_rows)),) for r in top]
+    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
+    return stored(counts.select(*keys, F.ceil(F.col("_n") / hot_rows).cast("int").alias("_salts")), "hot-keys")
 
 
-def salted_left_join(big: DataFrame, unique: DataFrame, keys, hot: list[tuple]) -> DataFrame:
+def salted_left_join(big: DataFrame, unique: DataFrame, keys, hot: DataFrame) -> DataFrame:
     """``big LEFT JOIN unique`` on ``keys``, with hot keys split over salts.
 
     ``unique`` must hold at most one row per key; ``hot`` comes from
-    ``hot_keys``.  The result equals the plain left join.
+    ``hot_keys_of``.  The result equals the plain left join.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if not hot:
+    if hot.isEmpty():
         return big.join(unique, keys, "left")
-    spark = big.sparkSession
-    schema = ", ".join(f"`{k}` {big.schema[k].dataType.simpleString()}" for k in keys) + ", _salts int"
-    hot_df = F.broadcast(spark.createDataFrame(hot, schema))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_salted = big.join(hot_df, keys, "left").withColumn(
+    big_salted = big.join(hot, keys, "left").withColumn(
         "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")))
     ).drop("_salts")
-    unique_salted = unique.join(hot_df, keys, "left").withColumn(
+    unique_salted = unique.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1)))
     ).drop("_salts")
     return big_salted.join(unique_salted, [*keys, "_salt"], "left").drop("_salt")

@@ -42,32 +42,6 @@ def line_errors(fields: Column, spec: Spec) -> Column:
     return F.when(F.size(fields) != spec.width, F.array(F.lit(COUNT_REASON))).otherwise(_collect_reasons(checks))
 
 
-def spread_small_input(df: DataFrame, by=None) -> DataFrame:
-    """Spread an input read by fewer tasks than the cluster has cores.
-
-    A delivery that cannot be split (one row group, one gzip file) is read by
-    a single task, which would then run every check alone.  Large inputs read
-    as many splits and pass through unchanged, so no shuffle is added where
-    the scan is already parallel.  Streaming frames pass through as well.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) plan splits themselves.
-        return df
-    if splits >= cores:
-        return df
-    # Hashing the checked text spreads rows evenly and deterministically, so a
-    # retried task gets the same rows back without the sort a round-robin
-    # spread needs; columns nobody reads are still pruned from the scan.
-    if not by:
-        return df.repartition(cores)
-    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in by]))
-
-
 def once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
 
@@ -80,9 +54,13 @@ def once(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def validate_lines(lines: DataFrame, spec: Spec, line_col: str = "line", quote_aware: bool = False) -> DataFrame:
-    """Add ``fields``, ``errors`` and ``good`` to a frame of text lines."""
+    """Add ``fields``, ``errors`` and ``good`` to a frame of text lines.
+
+    Lines are checked where they are read.  Files that cannot be split (one
+    gzip file) are read by one task each: repartition such lines beforehand.
+    """
     split = split_fields_quoted if quote_aware else split_fields
-    out = once(spread_small_input(lines, [line_col]), fields=split(F.col(line_col)))
+    out = once(lines, fields=split(F.col(line_col)))
     out = once(out, errors=line_errors(F.col("fields"), spec))
     return out.withColumn("good", F.size("errors") == 0)
 

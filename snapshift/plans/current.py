@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.times import open_end
-from ..sources.files import committed, list_dirs
+from ..sources.files import committed, finished_attempt, list_dirs, next_attempt
 
 
 class CurrentTable:
@@ -36,7 +36,15 @@ class CurrentTable:
 
     def initialise(self, rows: DataFrame, version: str = "00000000") -> None:
         """Write the starting rows (``columns`` plus ``updated_at``)."""
-        rows.select(*self.columns, "updated_at").write.mode("errorifexists").parquet(self._path(version))
+        self._write(rows.select(*self.columns, "updated_at"), version)
+
+    def has(self, version: str) -> bool:
+        return finished_attempt(self.spark, self._path(version)) is not None
+
+    def _write(self, rows: DataFrame, version: str) -> None:
+        if self.has(version):
+            raise FileExistsError(f"version {version} is already written under {self.root}")
+        rows.write.mode("errorifexists").parquet(next_attempt(self.spark, self._path(version)))
 
     def merge(self, changes: DataFrame, version: str) -> None:
         """Upsert one run's change rows as a new version.
@@ -49,4 +57,4 @@ class CurrentTable:
         touched = changes.where(is_open | (F.col("op") == "D")).select(*self.keys).distinct()
         upserts = changes.where(is_open).select(*self.columns, F.col("valid_from").alias("updated_at"))
         merged = current.join(touched, self.keys, "left_anti").unionByName(upserts)
-        merged.write.mode("errorifexists").parquet(self._path(version))
+        self._write(merged, version)

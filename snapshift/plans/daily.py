@@ -40,7 +40,7 @@ from ..operators.validate import (
     with_field_columns,
 )
 from ..sources.changes import read_change_output
-from ..sources.files import committed, exists, reliable_checkpoint
+from ..sources.files import finished_attempt, reliable_checkpoint
 from ..sources.runs import (
     check_format,
     read_staged,
@@ -87,6 +87,7 @@ def daily_load(
     order_by=("line_id",),
     typed: bool = False,
     single_file: bool = False,
+    restart: bool = False,
 ) -> DataFrame:
     """Run the daily job for one snapshot and return its change rows as written.
 
@@ -94,6 +95,10 @@ def daily_load(
     ``previous`` holds the business rows the previous output leaves current
     (see ``sources.changes.read_previous``); ``None`` means a first load.
     A key whose lines are all rejected today is reported deleted.
+
+    An existing run is refused.  ``restart=True`` finishes a run that stopped,
+    under its own id: outputs that were written to their end are kept, the
+    others are written again.
     """
     check_format(staging_format, "staging")
     check_format(output_format, "output")
@@ -102,23 +107,17 @@ def daily_load(
     validated = prepare_lines(lines, spec, typed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, bad = split_valid(validated)
-        stage_lines(good, staging, run_id, staging_format, staged_columns(spec, order_by), single_file=single_file)
-        write_quarantine(bad, quarantine, run_id, single_file=single_file)
+        stage_lines(good, staging, run_id, staging_format, staged_columns(spec, order_by), single_file=single_file, restart=restart)
+        write_quarantine(bad, quarantine, run_id, single_file=single_file, restart=restart)
         if previous is None:
             changes = initial_load(good, as_of, spec.names)
         else:
             today = dedup_by_key(good.select(*order_by, *spec.names), spec.keys, order_by)
             changes = scd2_changes(previous, today, spec.keys, as_of, spec.names)
-        path = write_changes(changes, output, run_id, spec.names, output_format, single_file=single_file)
+        path = write_changes(changes, output, run_id, spec.names, output_format, single_file=single_file, restart=restart)
     finally:
         validated.unpersist()
-    return read_change_output(spark, path, output_format) if output_format == "parquet" else _read_text_changes(spark, path, spec)
-
-
-def _read_text_changes(spark: SparkSession, path: str, spec: Spec) -> DataFrame:
-    from ..sources.changes import parse_change_lines
-
-    return parse_change_lines(spark.read.text(path).withColumnRenamed("value", "line"), columns=spec.names)
+    return read_change_output(spark, path, output_format, spec.names)
 
 
 def rerun_changes_from_staging(
@@ -137,36 +136,26 @@ def rerun_changes_from_staging(
 
     Staging and quarantine of the run are only read.  If the run's change
     output is committed (Spark wrote its ``_SUCCESS`` marker) it is returned
-    as it is; a partial output of this same run is replaced; otherwise the
-    output is written fresh.  Other runs are never touched, and running this
-    twice leaves one copy.
+    as it is; otherwise it is written, and an unfinished output of an earlier
+    attempt no longer counts.  Other runs are never touched, and running this
+    twice leaves one copy.  Lines staged as text carry no file order: finish
+    such a run with ``daily_load(..., restart=True)``.
     """
     order_by = list(order_by)
     run_id = run_id_of(as_of)
-    path = run_path(output, run_id)
-    reader = (lambda p: read_change_output(spark, p, "parquet")) if output_format == "parquet" else (lambda p: _read_text_changes(spark, p, spec))
-    if committed(spark, path):
-        return reader(path)
+    done = finished_attempt(spark, run_path(output, run_id))
+    if done:
+        return read_change_output(spark, done, output_format, spec.names)
     staged = read_staged(spark, staging, run_id, staging_format)
     missing = [c for c in order_by if c not in staged.columns]
     if missing:
         raise ValueError(
-            f"staged rows carry no file order {missing}; stage as parquet to rerun the change step from staging"
+            f"staged rows carry no file order {missing}; stage as parquet to rerun the change step, or restart the daily load"
         )
     today = dedup_by_key(staged.select(*order_by, *spec.names), spec.keys, order_by)
     changes = scd2_changes(previous, today, spec.keys, as_of, spec.names)
-    if exists(spark, path):
-        # A partial output of this very run, without its commit marker.
-        frame = changes.select(*spec.names, "valid_from", "valid_to", "op")
-        if output_format == "text":
-            from ..operators.render import change_line_column
-
-            frame.select(change_line_column(frame, spec.names).alias("value")).write.mode("overwrite").text(path)
-        else:
-            frame.write.mode("overwrite").parquet(path)
-    else:
-        write_changes(changes, output, run_id, spec.names, output_format)
-    return reader(path)
+    path = write_changes(changes, output, run_id, spec.names, output_format, restart=True)
+    return read_change_output(spark, path, output_format, spec.names)
 
 
 def backfill(

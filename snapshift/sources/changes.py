@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.times import parse_legacy_time
 from ..operators.changes import current_rows
+from .files import committed, list_dirs
 
 TEXT_CHANGE_COLUMNS = ["id", "prod", "desc", "price"]
 
@@ -47,6 +48,21 @@ def latest_run(df: DataFrame, run_col: str = "run_id") -> DataFrame:
     return df.where(F.col(run_col) == F.lit(latest))
 
 
+def latest_committed_run(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
+    """Rows of the newest run under ``root`` that was written to its end.
+
+    A run folder without ``_SUCCESS`` belongs to a run that is still going on
+    or was stopped, and never counts.  Raises when no run is complete.
+    """
+    runs = [d for d in list_dirs(spark, root) if d.startswith("run_id=")]
+    if not runs:
+        return latest_run(changes)
+    done = [d for d in runs if committed(spark, f"{root.rstrip('/')}/{d}")]
+    if not done:
+        raise FileNotFoundError(f"no finished run under {root}")
+    return changes.where(F.col("run_id") == max(done).removeprefix("run_id="))
+
+
 def read_change_output(spark: SparkSession, path: str, fmt: str = "text", columns=TEXT_CHANGE_COLUMNS) -> DataFrame:
     """An earlier change output as typed change rows.
 
@@ -55,7 +71,7 @@ def read_change_output(spark: SparkSession, path: str, fmt: str = "text", column
     mistyped baseline never turns into a first load.
     """
     if fmt == "text":
-        return parse_change_lines(spark.read.text(path).withColumnRenamed("value", "line"), columns=columns)
+        return parse_change_lines(spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line"), columns=columns)
     if fmt == "parquet":
         return spark.read.parquet(path)
     raise ValueError(f"unknown change output format {fmt!r}; use 'text' or 'parquet'")
@@ -64,22 +80,21 @@ def read_change_output(spark: SparkSession, path: str, fmt: str = "text", column
 def read_previous(spark: SparkSession, path: str, fmt: str = "text", columns=TEXT_CHANGE_COLUMNS) -> DataFrame:
     """The business rows an earlier output leaves current, the next run's baseline.
 
-    When ``path`` is a root of runs, only the latest run is used.  Closed rows
+    When ``path`` is a root of runs, only the latest finished run is used.  Closed rows
     and tombstones never re-enter; a baseline with no audit columns is taken
     whole.
     """
     changes = read_change_output(spark, path, fmt, columns)
     if "run_id" in changes.columns:
-        changes = latest_run(changes)
+        changes = latest_committed_run(spark, path, changes)
     if "valid_to" not in changes.columns:
         return changes.select(*columns).distinct()
     return current_rows(changes, columns)
 
 
 def read_latest_run(spark: SparkSession, root: str, fmt: str = "text") -> DataFrame:
-    """Change rows of the newest ``run_id=...`` folder under ``root`` only.
+    """Change rows of the newest finished ``run_id=...`` folder under ``root`` only.
 
-    The run id is found with one small aggregate over the partition column;
-    filtering on its value then prunes every other run's files.
+    Filtering on the run id prunes every other run's files.
     """
-    return latest_run(read_change_output(spark, root, fmt))
+    return latest_committed_run(spark, root, read_change_output(spark, root, fmt))

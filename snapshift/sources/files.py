@@ -1,7 +1,7 @@
 """Small file-system queries through Spark's Hadoop layer.
 
 Paths may live on any file system Spark can reach (HDFS, object stores, local
-disks in tests).  These helpers only look; nothing here deletes.
+disks in tests).  Nothing here deletes.
 """
 
 from __future__ import annotations
@@ -27,6 +27,36 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Put the marker of a finished write into ``path``, unless it is there."""
+    fs, p = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    if not fs.exists(p):
+        fs.create(p).close()
+
+
+def finished_attempt(spark: SparkSession, path: str) -> str | None:
+    """Where ``path`` was written to its end: there, or under a later attempt's name (see ``next_attempt``)."""
+    attempt, n = path, 1
+    while exists(spark, attempt):
+        if committed(spark, attempt):
+            return attempt
+        n += 1
+        attempt = f"{path}-{n}"
+    return None
+
+
+def next_attempt(spark: SparkSession, path: str) -> str:
+    """``path``, or ``path-2``, ``path-3``, ... if stopped attempts left unfinished folders.
+
+    Nothing that an earlier run wrote is removed or mixed with new files.
+    """
+    attempt, n = path, 1
+    while exists(spark, attempt):
+        n += 1
+        attempt = f"{path}-{n}"
+    return attempt
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
@@ -69,3 +99,10 @@ def reliable_checkpoint(df):
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared work folder, unique to this call."""
     return f"{shared_dir(spark)}/snapshift/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df, name: str):
+    """``df`` written once below the shared work folder and read back, so that its size is known."""
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

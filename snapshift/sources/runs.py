@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.render import change_line_column
 from ..operators.validate import quarantine_record
+from .files import exists, finished_attempt, mark_committed, next_attempt
 
 FORMATS = ("text", "parquet")
 
@@ -35,12 +36,22 @@ def run_path(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/run_id={run_id}"
 
 
-def write_run(df: DataFrame, root: str, run_id: str, fmt: str, partition_by=(), single_file: bool = False) -> str:
-    """Write one run's output under its run folder; refuse an existing one."""
+def write_run(df: DataFrame, root: str, run_id: str, fmt: str, partition_by=(), single_file: bool = False, restart: bool = False) -> str:
+    """Write one run's output under its run folder; refuse an existing one.
+
+    With ``restart`` a finished output stays as it is, and one that an earlier
+    attempt left unfinished is written anew beside it (``run_id=...-2``);
+    readers ignore the unfinished folder.  Returns the folder.
+    """
     check_format(fmt, "output")
     path = run_path(root, run_id)
+    if restart:
+        done = finished_attempt(df.sparkSession, path)
+        if done:
+            return done
+        path = next_attempt(df.sparkSession, path)
     if single_file:
-        df = df.coalesce(1)
+        df = df.repartition(1)  # keeps the work before it parallel
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -64,30 +75,33 @@ def write_quarantine(bad: DataFrame, root: str, run_id: str, line_col: str = "li
 def write_changes(changes: DataFrame, root: str, run_id: str, columns, fmt: str = "text", **kw) -> str:
     """Change rows as legacy text lines, or as Parquet with the audit columns."""
     if check_format(fmt, "output") == "text":
-        return write_run(changes.select(change_line_column(changes, columns).alias("value")), root, run_id, "text", **kw)
+        return write_run(changes.select(change_line_column(changes, columns, breaks="[,\n]").alias("value")), root, run_id, "text", **kw)
     return write_run(changes.select(*columns, "valid_from", "valid_to", "op"), root, run_id, "parquet", **kw)
 
 
 def read_staged(spark: SparkSession, root: str, run_id: str, fmt: str = "text") -> DataFrame:
     """Every file one run staged: ``line`` rows for text, staged columns for Parquet."""
-    path = run_path(root, run_id)
+    path = finished_attempt(spark, run_path(root, run_id)) or run_path(root, run_id)
     if check_format(fmt, "staging") == "text":
-        return spark.read.text(path).withColumnRenamed("value", "line")
+        return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
     return spark.read.parquet(path)
 
 
 def write_runs(spark: SparkSession, df: DataFrame, root: str, fmt: str, run_ids, run_col: str = "run_id", also_by=()) -> str:
     """Write many runs at once, partitioned by run id; refuse any existing run.
 
+    Each run folder gets its own ``_SUCCESS`` marker once all are written.
     ``run_ids`` lists the runs the frame holds (one per feed day, a handful),
     checked before any task starts.  ``also_by`` adds partition columns below
     the run folder.
     """
-    from .files import exists
-
     check_format(fmt, "output")
     taken = [r for r in run_ids if exists(spark, run_path(root, r))]
     if taken:
         raise FileExistsError(f"runs already written under {root}: {taken}")
-    df.write.mode("append").partitionBy(run_col, *also_by).format(fmt).save(root)
+    # Rows of a run meet in few tasks, and a large run is still split.
+    df.hint("rebalance", run_col, *also_by).write.mode("append").partitionBy(run_col, *also_by).format(fmt).save(root)
+    for run in run_ids:
+        if exists(spark, run_path(root, run)):
+            mark_committed(spark, run_path(root, run))
     return root

@@ -8,12 +8,13 @@ or repeating lines:
   commits each micro-batch through its own log;
 * jobs with several outputs or whole-table results use ``foreachBatch``,
   writing each batch under ``batch_id=<n>``.  A replayed batch reads the
-  same offsets, so a batch folder that was committed is skipped and a half
-  written one is rewritten from the same data.
+  same offsets, so a batch folder that was committed is skipped, and a half
+  written one is ignored and written again beside it.
 
 Run with ``availableNow`` the jobs process what has arrived and stop, which
 is how they are scheduled in batch pipelines and how the tests drive them;
-``continuous=True`` keeps them running with a processing-time trigger.
+``continuous=True`` keeps them running with a processing-time trigger and
+returns the running query in place of its results.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.times import run_day_of, run_id_of, run_time_for
 from ..operators.changes import scd2_changes
 from ..operators.dedup import dedup_by_key
 from ..operators.validate import quarantine_record, validate_lines, with_field_columns
 from ..plans.current import CurrentTable
-from ..sources.files import committed, exists, list_dirs, new_workspace
+from ..sources.files import committed, finished_attempt, list_dirs, new_workspace, next_attempt
 from ..sources.runs import run_path
 from ..spec import CATALOG_SPEC, TYPED_SPEC
 
@@ -65,14 +67,12 @@ def batch_writer(root: str, outputs):
         try:
             for name, (build, fmt, partition_by) in outputs.items():
                 path = f"{root}/{name}/batch_id={batch_id}"
-                if committed(spark, path):
+                if finished_attempt(spark, path):
                     continue
-                rows = build(batch)
-                mode = "overwrite" if exists(spark, path) else "errorifexists"
-                w = rows.write.mode(mode).format(fmt)
+                w = build(batch).write.mode("errorifexists").format(fmt)
                 if partition_by:
                     w = w.partitionBy(*partition_by)
-                w.save(path)
+                w.save(next_attempt(spark, path))
         finally:
             batch.unpersist()
 
@@ -91,7 +91,7 @@ def _validated(stream: DataFrame, spec) -> DataFrame:
     return validate_lines(stream, spec)
 
 
-def stream_validate_catalog(spark: SparkSession, tables: str, workdir: str | None = None, continuous: bool = False) -> DataFrame:
+def stream_validate_catalog(spark: SparkSession, tables: str, workdir: str | None = None, continuous: bool = False) -> DataFrame | StreamingQuery:
     """Validate arriving catalogue lines; append staging, quarantine and verdicts."""
     workdir = workdir or new_workspace(spark, "stream-validate")
     v = _validated(read_stream(spark, tables, "catalog_lines"), CATALOG_SPEC)
@@ -104,11 +104,13 @@ def stream_validate_catalog(spark: SparkSession, tables: str, workdir: str | Non
         ),
         "verdicts": (lambda b: b.select("line_id", "feed_day", "good", "errors"), "parquet", []),
     }
-    _run(v.writeStream.foreachBatch(batch_writer(workdir, outputs)), f"{workdir}/_checkpoint", continuous)
+    query = _run(v.writeStream.foreachBatch(batch_writer(workdir, outputs)), f"{workdir}/_checkpoint", continuous)
+    if continuous:
+        return query
     return read_batches(spark, f"{workdir}/verdicts").select("line_id", "feed_day", "good", "errors")
 
 
-def stream_quality_windows(spark: SparkSession, tables: str, workdir: str | None = None, continuous: bool = False) -> DataFrame:
+def stream_quality_windows(spark: SparkSession, tables: str, workdir: str | None = None, continuous: bool = False) -> DataFrame | StreamingQuery:
     """Arriving and rejected lines per hour of arrival, with no lateness cut-off."""
     workdir = workdir or new_workspace(spark, "stream-windows")
     v = _validated(read_stream(spark, tables, "catalog_lines"), CATALOG_SPEC).where(F.col("received_at").isNotNull())
@@ -123,14 +125,16 @@ def stream_quality_windows(spark: SparkSession, tables: str, workdir: str | None
             [],
         )
     }
-    _run(counts.writeStream.outputMode("complete").foreachBatch(batch_writer(workdir, outputs)), f"{workdir}/_checkpoint", continuous)
+    query = _run(counts.writeStream.outputMode("complete").foreachBatch(batch_writer(workdir, outputs)), f"{workdir}/_checkpoint", continuous)
+    if continuous:
+        return query
     # Complete mode rewrites the whole table each batch: the latest batch holds the result.
     path = f"{workdir}/windows"
-    latest = max((d for d in list_dirs(spark, path) if committed(spark, f"{path}/{d}")), key=lambda d: int(d.split("=")[1]))
+    latest = max((d for d in list_dirs(spark, path) if committed(spark, f"{path}/{d}")), key=lambda d: [int(n) for n in d.split("=")[1].split("-")])
     return spark.read.parquet(f"{path}/{latest}")
 
 
-def stream_dedup_redeliveries(spark: SparkSession, tables: str, workdir: str | None = None, continuous: bool = False) -> DataFrame:
+def stream_dedup_redeliveries(spark: SparkSession, tables: str, workdir: str | None = None, continuous: bool = False) -> DataFrame | StreamingQuery:
     """Pass on only the first delivery of each (file_name, line_no).
 
     Within a batch the smallest ``line_id`` wins; a key already passed on by
@@ -153,11 +157,13 @@ def stream_dedup_redeliveries(spark: SparkSession, tables: str, workdir: str | N
         return firsts.join(seen, ["feed_day", "file_name", "line_no"], "left_anti")
 
     writer = batch_writer(workdir, {"firsts": (first_deliveries, "parquet", ["feed_day"])})
-    _run(stream.writeStream.foreachBatch(writer), f"{workdir}/_checkpoint", continuous)
+    query = _run(stream.writeStream.foreachBatch(writer), f"{workdir}/_checkpoint", continuous)
+    if continuous:
+        return query
     return read_batches(spark, out).select("file_name", "line_no", "line_id", "feed_day", "line")
 
 
-def stream_late_line_alerts(spark: SparkSession, tables: str, workdir: str | None = None, continuous: bool = False) -> DataFrame:
+def stream_late_line_alerts(spark: SparkSession, tables: str, workdir: str | None = None, continuous: bool = False) -> DataFrame | StreamingQuery:
     """An alert for every catalogue line arriving after its feed day's deadline."""
     workdir = workdir or new_workspace(spark, "stream-late")
     deadline = F.date_add("feed_day", 2).cast("timestamp_ntz")
@@ -167,22 +173,26 @@ def stream_late_line_alerts(spark: SparkSession, tables: str, workdir: str | Non
         "line_id", "feed_day", "file_name", "received_at",
         F.timestamp_diff("MINUTE", deadline, F.col("received_at")).cast("bigint").alias("minutes_late"),
     )
-    _run(alerts.writeStream.format("parquet").option("path", f"{workdir}/alerts"), f"{workdir}/_checkpoint", continuous)
+    query = _run(alerts.writeStream.format("parquet").option("path", f"{workdir}/alerts"), f"{workdir}/_checkpoint", continuous)
+    if continuous:
+        return query
     return spark.read.parquet(f"{workdir}/alerts")
 
 
-def stream_typed_quarantine(spark: SparkSession, tables: str, workdir: str | None = None, continuous: bool = False) -> DataFrame:
+def stream_typed_quarantine(spark: SparkSession, tables: str, workdir: str | None = None, continuous: bool = False) -> DataFrame | StreamingQuery:
     """Quarantine records of arriving typed-feed lines that fail their checks."""
     workdir = workdir or new_workspace(spark, "stream-typed")
     v = _validated(read_stream(spark, tables, "typed_lines"), TYPED_SPEC)
     bad = v.where(~F.col("good")).select(
         "line_id", "feed_day", "errors", quarantine_record(F.col("line"), F.col("errors")).alias("record")
     )
-    _run(bad.writeStream.format("parquet").option("path", f"{workdir}/quarantine"), f"{workdir}/_checkpoint", continuous)
+    query = _run(bad.writeStream.format("parquet").option("path", f"{workdir}/quarantine"), f"{workdir}/_checkpoint", continuous)
+    if continuous:
+        return query
     return spark.read.parquet(f"{workdir}/quarantine")
 
 
-def stream_daily_changes(spark: SparkSession, tables: str, workdir: str | None = None, continuous: bool = False) -> DataFrame:
+def stream_daily_changes(spark: SparkSession, tables: str, workdir: str | None = None, continuous: bool = False) -> DataFrame | StreamingQuery:
     """Change capture on the arriving catalogue stream, one run per completed day.
 
     Arriving lines are validated and their good rows staged per feed day.  A
@@ -198,7 +208,8 @@ def stream_daily_changes(spark: SparkSession, tables: str, workdir: str | None =
     workdir = workdir or new_workspace(spark, "stream-changes")
     staging, changes_root = f"{workdir}/staging", f"{workdir}/changes"
     current = CurrentTable(spark, f"{workdir}/current", keys=["id"], columns=NAMES)
-    current.initialise(previous_rows(spark, tables).withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
+    if not current.versions():
+        current.initialise(previous_rows(spark, tables).withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
     v = with_field_columns(_validated(read_stream(spark, tables, "catalog_lines"), CATALOG_SPEC), CATALOG_SPEC)
 
     def staged_days(sp) -> list[dt.date]:
@@ -214,22 +225,27 @@ def stream_daily_changes(spark: SparkSession, tables: str, workdir: str | None =
         sp = batch.sparkSession
         batch_writer(staging, {"rows": (lambda b: b.where("good").select("feed_day", "line_id", *NAMES), "parquet", ["feed_day"])})(batch, batch_id)
         arrivals = batch.agg(F.max("received_at")).first()[0]
-        done = set(d.split("=", 1)[1] for d in list_dirs(sp, changes_root))
         for day in staged_days(sp):
-            run_id = run_id_of(run_time_for(day))
-            deadline = dt.datetime.combine(day + dt.timedelta(days=2), dt.time())
-            if run_id in done or arrivals is None or arrivals <= deadline:
-                continue
-            rows = read_batches(sp, f"{staging}/rows").where(F.col("feed_day") == F.lit(day))
-            today = dedup_by_key(rows.select("line_id", *NAMES), ["id"], ["line_id"])
-            prev = current.read().select(*NAMES)
-            ch = scd2_changes(prev, today, ["id"], run_time_for(day), NAMES)
-            ch.write.mode("errorifexists").parquet(run_path(changes_root, run_id))
-            current.merge(sp.read.parquet(run_path(changes_root, run_id)), version=day.strftime("%Y%m%d"))
-
-    _run(v.writeStream.foreachBatch(process), f"{workdir}/_checkpoint", continuous)
-    if not list_dirs(spark, changes_root):
+            # The write and the merge each have their own marker: a stop between them is made up for.
+            run, version = run_path(changes_root, run_id_of(run_time_for(day))), day.strftime("%Y%m%d")
+            written = finished_attempt(sp, run)
+            if written is None:
+                deadline = dt.datetime.combine(day + dt.timedelta(days=2), dt.time())
+                if arrivals is None or arrivals <= deadline:
+                    continue
+                rows = read_batches(sp, f"{staging}/rows").where(F.col("feed_day") == F.lit(day))
+                today = dedup_by_key(rows.select("line_id", *NAMES), ["id"], ["line_id"])
+                written = next_attempt(sp, run)
+                scd2_changes(current.read().select(*NAMES), today, ["id"], run_time_for(day), NAMES).write.mode("errorifexists").parquet(written)
+            if not current.has(version):
+                current.merge(sp.read.parquet(written), version=version)
+
+    query = _run(v.writeStream.foreachBatch(process), f"{workdir}/_checkpoint", continuous)
+    if continuous:
+        return query
+    runs = [f"{changes_root}/{d}" for d in list_dirs(spark, changes_root) if committed(spark, f"{changes_root}/{d}")]
+    if not runs:
         return spark.createDataFrame([], "run_day date, id string, prod string, desc string, price string, valid_from timestamp_ntz, valid_to timestamp_ntz, op string")
-    out = spark.read.parquet(changes_root)
+    out = spark.read.option("basePath", changes_root).parquet(*runs).withColumn("run_id", F.substring("run_id", 1, 19))
     return out.select(run_day_of("run_id").alias("run_day"), *NAMES, "valid_from", "valid_to", "op")
 

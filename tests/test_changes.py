@@ -1,8 +1,8 @@
 """Change capture on small hand-made snapshots.
 
-The two-day product sample below is made up for the test; it follows the
-classic example: day one has a bad id and a three-decimal price, day two
-repeats id 1 three times and adds new ids.
+The tea shop's stock lists below are made up for the test: a first delivery
+with a mistyped id, a price with too many digits and a tea listed twice, and a
+second one in which two articles are gone and one is listed twice.
 """
 
 import datetime as dt
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from snapshift.operators.changes import current_rows, initial_load, key_pairs, scd2_changes
 from snapshift.operators.dedup import dedup_by_key
+from snapshift.operators.skew import hot_keys_of, salted_left_join
 from snapshift.plans.daily import backfill, prepare_lines
 from snapshift.spec import CATALOG_SPEC, Spec
 
@@ -21,8 +22,11 @@ T2 = dt.datetime(2026, 5, 3, 2)
 MAX = dt.datetime(9999, 12, 31, 23, 59, 59)
 NAMES = CATALOG_SPEC.names
 
-DAY1 = ["1,p1,d1,12.23", "2,p2,d2,12.23", "3d,p3,d3,12.23", "4,p4,d4,12.232", "6,p6,d6,12.23"]
-DAY2 = ["1,p1,d1,11.11", "2,p2,d2,22.23", "3,p3,d3,33.23", "1,p1,d1,11.22", "4,p4,d4,44.23", "5,p5,d5,55.23", "1,p1,d1,11.33"]
+FIRST = [
+    "40,oolong,loose leaf,8.50", "41,sencha,,3e1", "42,assam,tin,19", "x9,mint,bag,2.10",
+    "43,rooibos,bag,1.2345", "42,assam,tin,18.75", "-7,returns,,0.01",
+]
+SECOND = ["42,assam,tin,18.75", "44,chai,bag,5", "40,oolong,leaf,9.00", "40,oolong,loose leaf,8.50"]
 
 
 def lines(spark, texts, day=dt.date(2026, 5, 1), start=0):
@@ -39,32 +43,21 @@ def rows(df):
     return Counter((r["id"], r["price"], r["valid_from"], r["valid_to"], r["op"]) for r in df.collect())
 
 
-def test_first_load_then_day_two(spark):
-    day1 = good_rows(spark, DAY1)
-    first = initial_load(day1, T1, NAMES)
-    assert rows(first) == Counter({(i, "12.23", T1, MAX, "I"): 1 for i in ["1", "2", "6"]})
-
-    prev = current_rows(first, NAMES)
-    today = dedup_by_key(good_rows(spark, DAY2, start=100), ["id"], ["line_id"])
-    changes = scd2_changes(prev, today, ["id"], T2, NAMES)
-    assert rows(changes) == Counter(
-        {
-            ("1", "11.11", T2, MAX, "U"): 1,
-            ("1", "12.23", T2, T2, "U"): 1,
-            ("2", "22.23", T2, MAX, "U"): 1,
-            ("2", "12.23", T2, T2, "U"): 1,
-            ("3", "33.23", T2, MAX, "I"): 1,
-            ("4", "44.23", T2, MAX, "I"): 1,
-            ("5", "55.23", T2, MAX, "I"): 1,
-            ("6", "12.23", T2, MAX, "D"): 1,
-            ("6", "12.23", T2, T2, "U"): 1,
-        }
-    )
+def test_first_load_then_second_delivery(spark):
+    first = initial_load(good_rows(spark, FIRST), T1, NAMES)
+    loaded = [("40", "8.50"), ("41", "3e1"), ("42", "19"), ("42", "18.75"), ("-7", "0.01")]
+    assert rows(first) == Counter((i, price, T1, MAX, "I") for i, price in loaded)
+
+    today = dedup_by_key(good_rows(spark, SECOND, start=100), ["id"], ["line_id"])
+    changes = scd2_changes(current_rows(first, NAMES), today, ["id"], T2, NAMES)
+    opened = [("44", "5", "I"), ("40", "9.00", "U"), ("42", "18.75", "U"), ("41", "3e1", "D"), ("-7", "0.01", "D")]
+    want = Counter((i, price, T2, MAX, op) for i, price, op in opened)
+    want.update((i, price, T2, T2, "U") for i, price in loaded)  # every earlier row closes
+    assert rows(changes) == want
 
-    # Day three sends day two again: only current rows re-enter, so rows do not multiply.
-    t3 = dt.datetime(2026, 5, 4, 2)
-    day3 = scd2_changes(current_rows(changes, NAMES), today, ["id"], t3, NAMES)
-    assert day3.count() == 10
+    # The same delivery once more: only current rows re-enter, so rows do not multiply.
+    again = scd2_changes(current_rows(changes, NAMES), today, ["id"], dt.datetime(2026, 5, 4, 2), NAMES)
+    assert again.count() == 2 * 3
 
 
 def test_several_previous_rows_of_one_key(spark):
@@ -78,13 +71,13 @@ def test_several_previous_rows_of_one_key(spark):
 
 
 def test_dedup_is_idempotent_and_ignores_partitioning(spark):
-    df = good_rows(spark, DAY2 * 3)
+    df = good_rows(spark, SECOND * 3)
     once = dedup_by_key(df, ["id"], ["line_id"])
     twice = dedup_by_key(once, ["id"], ["line_id"])
     spread = dedup_by_key(df.repartition(7), ["id"], ["line_id"])
     want = sorted(map(tuple, once.collect()))
     assert want == sorted(map(tuple, twice.collect())) == sorted(map(tuple, spread.collect()))
-    assert dict((r.id, r.price) for r in once.collect())["1"] == "11.11"
+    assert dict((r.id, r.price) for r in once.collect())["40"] == "9.00"
 
 
 def test_composite_keys_do_not_collide(spark):
@@ -104,13 +97,13 @@ def test_key_pairs_is_a_full_outer_join(spark):
 
 def test_backfill_equals_day_by_day(spark):
     days = [dt.date(2026, 5, 1), dt.date(2026, 5, 2), dt.date(2026, 5, 3)]
-    texts = [DAY1, DAY2, ["1,p1,d1,11.11", "7,p7,d7,1.00", "2,P2,d2,22.23"]]
+    texts = [FIRST, SECOND, ["40,oolong,leaf,9.00", "77,yerba,bag,4.4", "42,ASSAM,tin,18.75"]]
     all_lines = None
     for k, (d, t) in enumerate(zip(days, texts)):
         part = lines(spark, t, day=d, start=100 * k)
         all_lines = part if all_lines is None else all_lines.unionByName(part)
     v = prepare_lines(all_lines, CATALOG_SPEC).where("good").select("feed_day", "line_id", *NAMES)
-    initial = spark.createDataFrame([("6", "p6", "d6", "12.23"), ("6", "p6", "d6", "9.99"), ("8", "p8", "d8", "1.00")], "id string, prod string, desc string, price string")
+    initial = spark.createDataFrame([("41", "sencha", "", "3e1"), ("41", "sencha", "", "2e1"), ("99", "cocoa", "", "1.00")], "id string, prod string, desc string, price string")
     replay = backfill(v, CATALOG_SPEC, initial_previous=initial, days=days)
 
     prev = initial
@@ -126,17 +119,17 @@ def test_backfill_equals_day_by_day(spark):
 
 def test_backfill_from_a_first_load(spark):
     days = [dt.date(2026, 5, 1), dt.date(2026, 5, 2)]
-    all_lines = lines(spark, DAY2, day=days[0]).unionByName(lines(spark, ["1,p1,d1,11.11", "9,p,d,1.0"], day=days[1], start=50))
+    all_lines = lines(spark, SECOND, day=days[0]).unionByName(lines(spark, ["40,oolong,leaf,9.00", "50,cocoa,tin,1.0"], day=days[1], start=50))
     v = prepare_lines(all_lines, CATALOG_SPEC).where("good").select("feed_day", "line_id", *NAMES)
     replay = backfill(v, CATALOG_SPEC, days=days)
     first = replay.where(F.col("run_day") == days[0])
-    assert first.count() == 7 and {r.op for r in first.collect()} == {"I"}
+    assert first.count() == 4 and {r.op for r in first.collect()} == {"I"}
     second = Counter((r.id, r.price, r.op, r.valid_to == MAX) for r in replay.where(F.col("run_day") == days[1]).collect())
-    # Day one's three distinct rows of id 1 all close; ids 2..5 are deleted.
-    assert second[("1", "11.11", "U", True)] == 1
-    assert sum(c for (i, _, op, open_) , c in second.items() if i == "1" and not open_) == 3
-    assert sum(c for (i, _, op, _o), c in second.items() if op == "D") == 4
-    assert second[("9", "1.0", "I", True)] == 1
+    # Both rows of article 40 close; the two articles that are gone are deleted.
+    assert second[("40", "9.00", "U", True)] == 1
+    assert sum(c for (i, _, op, open_), c in second.items() if i == "40" and not open_) == 2
+    assert sum(c for (i, _, op, _o), c in second.items() if op == "D") == 2
+    assert second[("50", "1.0", "I", True)] == 1
 
 
 def test_lines_with_wrong_field_count_get_one_reason(spark):
@@ -175,12 +168,17 @@ def test_hot_keys_are_salted_without_changing_the_result(spark):
     assert norm(pairs_plain) == norm(pairs_salted)
 
 
-def test_small_inputs_skip_hot_key_detection(spark):
-    from snapshift.operators.skew import hot_keys_of, may_hold_hot_keys
+def test_a_hot_key_in_a_small_compressed_file_is_split(spark, workdir):
+    """One key in many equal rows: a few kilobytes of Parquet, and still too much for one task."""
+    spark.range(300_000).select(F.lit("1").alias("id"), F.lit("p").alias("v")).union(spark.createDataFrame([("2", "q")], "id string, v string")).write.parquet(workdir)
+    big = spark.read.parquet(workdir)
+    hot = hot_keys_of(big, ["id"], hot_rows=100_000)
+    assert [tuple(r) for r in hot.collect()] == [("1", 3)]
+    joined = salted_left_join(big, spark.createDataFrame([("1", "x")], "id string, w string"), ["id"], hot)
+    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.id, r.v, r.w, r["count"]) for r in joined.groupBy("id", "v", "w").count().collect()} == {("1", "p", "x", 300_000), ("2", "q", None, 1)}
+
 
-    # A frame Spark can size from its plan (a list-built frame has no size and is always checked).
-    df = spark.range(51).select(F.when(F.col("id") < 50, F.lit("1")).otherwise(F.lit("2")).alias("id"))
-    assert may_hold_hot_keys(df) is False
-    assert hot_keys_of(df, ["id"]) == []
-    assert may_hold_hot_keys(df, hot_rows=1) is True
-    assert hot_keys_of(df, ["id"], hot_rows=10) == [("1", 5)]
+def test_every_hot_key_is_found(spark):
+    many = spark.range(6000).select((F.col("id") % 1500).alias("id"))
+    assert hot_keys_of(many, "id", hot_rows=3).count() == 1500

@@ -169,3 +169,36 @@ def test_run_texts_do_not_depend_on_the_session_zone(spark):
             assert tuple(got) == ("2026_03_08_02_00_00", "2026-03-08_02:00:00"), zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_doubles_as_plain_decimals(spark):
+    from snapshift.functions.render import plain_double_text
+
+    values = [0.0, -0.0, 12.0, 12345678.9, 1e-20, -1e21, 1.2345678901234567e-8, 5e-324, 1.7976931348623157e308, 1e7, 0.001, float("nan"), None]
+    texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(plain_double_text("v")).collect()]
+    assert texts[2:4] == ["12.0", "12345678.9"] and texts[4] == "0.00000000000000000001" and texts[5] == "-1000000000000000000000.0"
+    assert texts[-2:] == ["NaN", None]
+    for value, text in zip(values[:-2], texts):
+        assert float(text) == value and "E" not in text and "." in text
+
+
+def test_timestamps_in_an_hour_that_the_session_zone_repeats(spark):
+    from snapshift.functions.convert import utc_wall_clock
+    from pyspark.sql import functions as F
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        texts = ["2025-11-02T09:30:00Z", "2025-11-02T08:30:00Z", "1900-01-01T00:00:00.123Z"]
+        found = spark.createDataFrame([(t,) for t in texts], "t string").select(utc_wall_clock(F.col("t").cast("timestamp")).cast("string")).collect()
+        assert [r[0] for r in found] == ["2025-11-02 09:30:00", "2025-11-02 08:30:00", "1900-01-01 00:00:00.123"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_quoted_fields_of_a_very_long_line(spark):
+    from snapshift.functions.fields import split_fields_quoted
+
+    line = '1,' + '"a,b",' * 50_000 + "\x01c,end,,"
+    parts = spark.createDataFrame([(line,)], "line string").select(split_fields_quoted("line")).first()[0]
+    assert parts == ["1", *['"a,b"'] * 50_000, "\x01c", "end"]

@@ -14,8 +14,9 @@ from snapshift.plans import catalog
 from snapshift.plans.current import CurrentTable
 from snapshift.plans.daily import daily_load, prepare_lines, rerun_changes_from_staging
 from snapshift.sources.changes import read_previous
-from snapshift.sources.lines import read_lines
-from snapshift.sources.runs import stage_lines, write_run
+from snapshift.sources.files import committed
+from snapshift.sources.lines import FILE_ORDER, read_lines
+from snapshift.sources.runs import run_path, stage_lines, write_run, write_runs
 from snapshift.spec import CATALOG_SPEC
 
 T1 = dt.datetime(2026, 5, 2, 2)
@@ -28,26 +29,26 @@ def frame(spark, texts, start=0):
 
 
 def test_two_day_job_through_files(spark, workdir):
-    day1 = frame(spark, ["1,p1,d1,12.23", "2,p2,d2,12.23", "3d,p3,d3,12.23", "4,p4,d4,12.232", "6,p6,d6,12.23,,"])
+    day1 = frame(spark, ["40,oolong,loose leaf,8.50", "x9,mint,bag,2.10", "42,assam,tin,19,,", "43,rooibos,bag,1.2345"])
     kw = dict(staging=f"{workdir}/staging", quarantine=f"{workdir}/quarantine", output=f"{workdir}/out")
     first = daily_load(spark, day1, CATALOG_SPEC, T1, previous=None, **kw)
-    assert sorted(r.id for r in first.collect()) == ["1", "2", "6"]
+    assert sorted(r.id for r in first.collect()) == ["40", "42"]
     quarantine = sorted(r.value for r in spark.read.text(f"{workdir}/quarantine/run_id=2026_05_02_02_00_00").collect())
-    assert quarantine == ["3d,p3,d3,12.23,error,id-int DataTypeError", "4,p4,d4,12.232,error,price-double DataTypeError"]
+    assert quarantine == ["43,rooibos,bag,1.2345,error,price-double DataTypeError", "x9,mint,bag,2.10,error,id-int DataTypeError"]
     staged = sorted(r.value for r in spark.read.text(f"{workdir}/staging/run_id=2026_05_02_02_00_00").collect())
-    assert staged == ["1,p1,d1,12.23", "2,p2,d2,12.23", "6,p6,d6,12.23,,"]  # staged lines unchanged
+    assert staged == ["40,oolong,loose leaf,8.50", "42,assam,tin,19,,"]  # staged lines unchanged
     written = sorted(r.value for r in spark.read.text(f"{workdir}/out/run_id=2026_05_02_02_00_00").collect())
-    assert written[2] == "6,p6,d6,12.23,2026-05-02_02:00:00,9999-12-31 23:59:59,I"  # rebuilt from columns
+    assert written[1] == "42,assam,tin,19,2026-05-02_02:00:00,9999-12-31 23:59:59,I"  # rebuilt from columns
 
     previous = read_previous(spark, f"{workdir}/out")
-    day2 = frame(spark, ["1,p1,d1,11.11", "2,p2,d2,22.23", "5,p5,d5,55.23"], start=10)
+    day2 = frame(spark, ["42,assam,tin,18.75", "51,maté,tin,6.5", "52,chai,,7"], start=10)
     second = daily_load(spark, day2, CATALOG_SPEC, T2, previous=previous, **kw)
-    assert second.count() == 1 + 2 * 2 + 2 * 1  # one insert, two matched ids, one deleted id
+    assert second.count() == 2 + 2 + 2  # two inserts, one matched id, one deleted id
 
     # Refuse to overwrite an existing run; earlier runs stay readable.
     with pytest.raises(AnalysisException):
         daily_load(spark, day2, CATALOG_SPEC, T2, previous=previous, **kw)
-    assert spark.read.text(f"{workdir}/out/run_id=2026_05_02_02_00_00").count() == 3
+    assert spark.read.text(f"{workdir}/out/run_id=2026_05_02_02_00_00").count() == 2
 
 
 def test_previous_path_matching_nothing_is_an_error(spark, workdir):
@@ -62,21 +63,21 @@ def test_unknown_formats_raise_before_any_job(spark, workdir):
 
 
 def test_parquet_in_and_out(spark, workdir):
-    day1 = frame(spark, ["1,p1,d1,12.20", "2,p2,d2,1e3"])
+    day1 = frame(spark, ["8,kettle,steel,12.20", "9,urn,copper,1e3"])
     kw = dict(staging=f"{workdir}/s", quarantine=f"{workdir}/q", output=f"{workdir}/o",
               staging_format="parquet", output_format="parquet", typed=True)
     out = daily_load(spark, day1, CATALOG_SPEC, T1, previous=None, **kw)
-    assert dict(out.select("id", "price").collect()) == {1: 12.2, 2: 1000.0}
+    assert dict(out.select("id", "price").collect()) == {8: 12.2, 9: 1000.0}
     staged = spark.read.parquet(f"{workdir}/s/run_id=2026_05_02_02_00_00")
     assert sorted(staged.columns) == sorted(["line_id", *NAMES])
 
 
 def test_rerun_from_staging_replaces_partial_output_once(spark, workdir):
-    lines = frame(spark, ["1,p1,d1,1.00", "1,p1,d1,2.00", "2,p2,d2,3.00"])
+    lines = frame(spark, ["1,cup,blue,1.00", "1,cup,blue,2.00", "2,bowl,red,3.00"])
     v = prepare_lines(lines, CATALOG_SPEC)
     run = "2026_05_02_02_00_00"
     stage_lines(v.where("good"), f"{workdir}/staging", run, "parquet", ["line_id", *NAMES])
-    previous = spark.createDataFrame([("2", "p2", "d2", "3.00")], "id string, prod string, desc string, price string")
+    previous = spark.createDataFrame([("2", "bowl", "red", "3.00")], "id string, prod string, desc string, price string")
     # An earlier attempt that stopped after writing some lines, never committed.
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -101,7 +102,6 @@ def test_raw_text_source_keeps_file_order(spark, workdir):
         f.write("1,first,d,1.00\n1,second,d,2.00\n2,x,d,3.00\n")
     df = read_lines(spark, path)
     from snapshift.operators.dedup import dedup_by_key
-    from snapshift.sources.lines import FILE_ORDER
 
     good = prepare_lines(df, CATALOG_SPEC).where("good")
     kept = dedup_by_key(good.select(*FILE_ORDER, *NAMES), ["id"], FILE_ORDER)
@@ -189,3 +189,57 @@ def test_previous_output_uses_only_the_latest_run(spark, workdir):
                staging=f"{workdir}/s", quarantine=f"{workdir}/q", output=out, output_format="parquet")
     current = sorted(tuple(r) for r in read_previous(spark, out, "parquet").collect())
     assert current == [("1", "a", "d", "1.50")]
+
+
+def test_only_finished_runs_are_a_baseline(spark, workdir):
+    """A newer run folder without its marker belongs to a stopped run."""
+    rows = spark.createDataFrame([("1", "a", "2026_05_02_02_00_00"), ("2", "b", "2026_05_02_02_00_00"), ("3", "c", "2026_05_03_02_00_00")], "id string, v string, run_id string")
+    runs = ["2026_05_02_02_00_00", "2026_05_03_02_00_00"]
+    write_runs(spark, rows, workdir, "parquet", runs)
+    assert all(committed(spark, run_path(workdir, r)) for r in runs)
+    path = run_path(workdir, "2026_05_04_02_00_00")
+    write_run(rows.limit(1).select("id", "v"), workdir, "2026_05_04_02_00_00", "parquet")
+    os.remove(os.path.join(path.removeprefix("file:"), "_SUCCESS"))  # as if the write had stopped
+    assert [r.id for r in read_previous(spark, workdir, "parquet", ["id", "v"]).collect()] == ["3"]
+
+
+def test_a_backfilled_run_has_few_files(spark, workdir):
+    rows = spark.range(4000).repartition(16).select("id", F.when(F.col("id") % 2 == 0, "2026_05_02_02_00_00").otherwise("2026_05_03_02_00_00").alias("run_id"))
+    write_runs(spark, rows, workdir, "parquet", ["2026_05_02_02_00_00", "2026_05_03_02_00_00"])
+    files = spark.read.parquet(workdir).select(F.input_file_name()).distinct().count()
+    assert files <= 4
+
+
+def test_a_carriage_return_survives_text_outputs(spark, workdir):
+    kw = dict(staging=f"{workdir}/s", quarantine=f"{workdir}/q", output=f"{workdir}/o")
+    out = daily_load(spark, frame(spark, ["1,a,two\rparts,1.00", "2,b,c,2.00"]), CATALOG_SPEC, T1, previous=None, **kw)
+    assert out.count() == 2
+    assert {r.desc for r in read_previous(spark, f"{workdir}/o").collect()} == {"two\rparts", "c"}
+
+
+def test_two_days_of_delivered_files(spark, workdir):
+    """Raw text files from reading to the second day's changes, in file order."""
+    folder = workdir.replace("file:", "")
+    for day, content in {"day-1": "40,oolong,leaf,8.50\n40,oolong,leaf,9.00\n41,sencha,,30\nx,bad,,1\n", "day-2": "41,sencha,,31\n45,genmaicha,bag,4\n41,sencha,,32\n"}.items():
+        os.makedirs(f"{folder}/{day}")
+        with open(f"{folder}/{day}/stock.csv", "w") as f:
+            f.write(content)
+    kw = dict(staging=f"{workdir}/s", quarantine=f"{workdir}/q", output=f"{workdir}/o", order_by=FILE_ORDER)
+    daily_load(spark, read_lines(spark, f"{workdir}/day-1"), CATALOG_SPEC, T1, previous=None, **kw)
+    second = daily_load(spark, read_lines(spark, f"{workdir}/day-2"), CATALOG_SPEC, T2, previous=read_previous(spark, f"{workdir}/o"), **kw)
+    opened = {(r.id, r.price, r.op) for r in second.collect() if r.valid_to.year == 9999}
+    assert {("41", "31", "U"), ("45", "4", "I")} <= opened and {(i, op) for i, _, op in opened} == {("41", "U"), ("45", "I"), ("40", "D")}
+
+
+def test_a_stopped_daily_load_restarts_under_its_own_id(spark, workdir):
+    kw = dict(staging=f"{workdir}/s", quarantine=f"{workdir}/q", output=f"{workdir}/o")
+    lines, run = frame(spark, ["1,cup,blue,1.00", "x,cup,blue,1.00"]), "2026_05_02_02_00_00"
+    write_run(spark.createDataFrame([("1,cup,blue,1.00",)], "value string"), kw["staging"], run, "text")
+    write_run(spark.createDataFrame([("half a li",)], "value string"), kw["quarantine"], run, "text")
+    os.remove(run_path(kw["quarantine"], run).removeprefix("file:") + "/_SUCCESS")  # as if the run had stopped here
+    with pytest.raises(AnalysisException):
+        daily_load(spark, lines, CATALOG_SPEC, T1, previous=None, **kw)
+    out = daily_load(spark, lines, CATALOG_SPEC, T1, previous=None, restart=True, **kw)
+    assert [(r.id, r.op) for r in out.collect()] == [("1", "I")]
+    assert spark.read.text(run_path(kw["quarantine"], run) + "-2").first()[0] == "x,cup,blue,1.00,error,id-int DataTypeError"
+    assert [r.id for r in read_previous(spark, kw["output"]).collect()] == ["1"]

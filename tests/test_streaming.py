@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from snapshift.plans import catalog, checks
 from snapshift.streaming import monitors
 
@@ -65,3 +68,44 @@ def test_stream_dedup_restart_repeats_nothing(spark, tables, workdir):
     again = monitors.stream_dedup_redeliveries(spark, tables, workdir=workdir)
     assert again.count() == first
     assert again.select("file_name", "line_no").distinct().count() == first
+
+
+def test_daily_changes_survive_restarts(spark, tables, workdir, monkeypatch):
+    """Files that arrive between calls, and a stop between writing a day's changes and merging them."""
+    from snapshift.plans.current import CurrentTable
+
+    lines = spark.read.parquet(f"{tables}/catalog_lines.parquet")
+    whole = f"{workdir}/tables"
+    days = [r[0] for r in lines.select("feed_day").distinct().orderBy("feed_day").collect()]
+    for name in ("change_lines", "column_specs"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{whole}/{name}.parquet")
+
+    def arrive(some):
+        lines.where(F.col("feed_day").isin(some)).coalesce(1).write.mode("append").parquet(f"{whole}/catalog_lines.parquet")
+
+    arrive(days[:5])
+    first = monitors.stream_daily_changes(spark, whole, workdir=f"{workdir}/w").select("run_day").distinct().count()
+    arrive(days[5:])
+    merge, stops = CurrentTable.merge, []
+
+    def stop_once(self, changes, version):
+        if not stops:
+            stops.append(version)
+            raise RuntimeError("stopped before the merge")
+        merge(self, changes, version)
+
+    monkeypatch.setattr(CurrentTable, "merge", stop_once)
+    with pytest.raises(Exception, match="stopped before the merge"):
+        monitors.stream_daily_changes(spark, whole, workdir=f"{workdir}/w")
+    resumed = monitors.stream_daily_changes(spark, whole, workdir=f"{workdir}/w")
+    table = CurrentTable(spark, f"{workdir}/w/current", keys=["id"], columns=monitors.NAMES)
+    run_days = resumed.select("run_day").distinct().count()
+    assert stops and run_days > first and len(table.versions()) == run_days + 1
+
+
+def test_continuous_mode_returns_the_running_query(spark, tables, workdir):
+    query = monitors.stream_late_line_alerts(spark, tables, workdir=workdir, continuous=True)
+    try:
+        assert query.isActive
+    finally:
+        query.stop()
