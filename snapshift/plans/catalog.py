@@ -289,7 +289,7 @@ def unchanged_matches(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rejected_key_deletes(spark: SparkSession, tables: str) -> DataFrame:
-    """Per run: deleted ids, and those deleted only because all their lines were rejected."""
+    """Per run: deleted ids, and those deleted only because all their lines were rejected; zeros for a run without deletes."""
     lines = catalog_lines(spark, tables)
     ch = replay_changes(spark, tables)
     deleted = ch.where(F.col("op") == "D").select("run_day", "id").distinct()
@@ -300,9 +300,10 @@ def rejected_key_deletes(spark: SparkSession, tables: str) -> DataFrame:
         .distinct()
         .withColumn("_rej", F.lit(True))
     )
-    return deleted.join(rejected, ["run_day", "id"], "left").groupBy("run_day").agg(
+    counts = deleted.join(rejected, ["run_day", "id"], "left").groupBy("run_day").agg(
         F.count(F.lit(1)).alias("deleted_ids"), F.count("_rej").alias("rejected_ids")
     )
+    return lines.select(F.col("feed_day").alias("run_day")).distinct().join(counts, "run_day", "left").fillna(0)
 
 
 def catalog_state_as_of(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ..functions.checks import check_for
 from ..functions.fields import field, field_count, split_fields
 from ..operators.validate import validate_lines
 from ..sources.lines import read_table
-from ..spec import TYPED_SPEC, Spec, specs_from_table
+from ..spec import TYPED_SPEC, Spec, parse_type_word, specs_from_table
 
 FEEDS = {"catalog": "catalog_lines", "typed": "typed_lines", "stock": "stock_lines"}
 
@@ -62,6 +62,30 @@ def column_count_check(spark: SparkSession, tables: str) -> DataFrame:
     return _union(frames)
 
 
+#: Type words that a draft tries, the narrowest first.
+DRAFT_WORDS = ["boolean", "int", "long", "decimal", "date<yyyy-MM-dd>", "date<yyyy-MM-dd'T'HH:mm:ss.SSSXXX>"]
+
+
+def propose_column_types(spark: SparkSession, tables: str) -> DataFrame:
+    """A draft of each feed's type words, from what at least 95% of its values look like."""
+    return _union([drafted_types(read_table(spark, tables, table)).select(F.lit(feed).alias("feed"), "*") for feed, table in FEEDS.items()])
+
+
+def drafted_types(lines: DataFrame, enough: float = 0.95) -> DataFrame:
+    """Per position of the lines with the most frequent field count: ``type_word`` and the ``share`` of values that fit."""
+    fields = lines.select(split_fields("line").alias("fields"))
+    widths = fields.groupBy(F.size("fields").alias("width")).count()
+    usual = widths.agg(F.max_by("width", F.struct("count", -F.col("width"))).alias("usual"))
+    values = fields.join(F.broadcast(usual), F.size("fields") == F.col("usual")).select(F.posexplode("fields").alias("position", "value"))
+    fitting = [F.count_if(check_for(parse_type_word(word))("value")).alias(f"_{i}") for i, word in enumerate(DRAFT_WORDS)]
+    counts = values.groupBy("position").agg(F.count(F.lit(1)).alias("_n"), *fitting)
+    draft = F.struct(F.lit("string").alias("type_word"), F.lit(1.0).alias("share"))
+    for i, word in reversed(list(enumerate(DRAFT_WORDS))):
+        share = F.col(f"_{i}") / F.col("_n")
+        draft = F.when(share >= enough, F.struct(F.lit(word).alias("type_word"), share.alias("share"))).otherwise(draft)
+    return counts.select("position", draft.alias("draft")).select("position", "draft.*")
+
+
 def header_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Lines equal to their feed's header (spec column names joined by commas)."""
     frames = []
@@ -192,7 +216,8 @@ def audit_specs(column_specs: DataFrame) -> DataFrame:
     quotes = F.length(pattern) - F.length(F.regexp_replace(pattern, "'", ""))
     opens = F.length(pattern) - F.length(F.regexp_replace(pattern, r"\[", ""))
     closes = F.length(pattern) - F.length(F.regexp_replace(pattern, r"\]", ""))
+    unclosed = F.col("type_word").rlike(r"^(date|timestamp)<") & ~is_pattern_word
     bad_pattern = specs.where(
-        is_pattern_word & ((pattern == "") | (quotes % 2 == 1) | (opens != closes))
+        unclosed | is_pattern_word & ((pattern == "") | (quotes % 2 == 1) | (opens != closes))
     ).select("feed", "column_name", F.lit("bad pattern").alias("problem"))
     return _union([dup_position, dup_column, position_gap, no_key, key_gap, bad_pattern])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.times import open_end, parse_legacy_time
 from ..operators.render import render_change_lines
@@ -118,5 +118,33 @@ def export_changes_parquet(spark: SparkSession, tables: str, output: str | None
     return spark.read.parquet(output).select(*typed.columns)
 
 
+def verify_run_chain(spark: SparkSession, tables: str) -> DataFrame:
+    """Per output and run, whether it closes exactly the rows that the run before it left open.
+
+    ``not_closed`` above zero points to a half-written run, ``not_left_open``
+    to rows that a run carried on wrongly.
+    """
+    outputs = {"text": change_lines(spark, tables), "typed": read_table(spark, tables, "change_log")}
+    return union_all([run_chain(changes).select(F.lit(name).alias("output"), "*") for name, changes in outputs.items()])
+
+
+def run_chain(changes: DataFrame) -> DataFrame:
+    """The counts of ``verify_run_chain`` for the change rows of one output."""
+    order = Window.orderBy("run_id")  # one row per run
+    runs = changes.select("run_id").distinct().select("run_id", F.lag("run_id").over(order).alias("previous_run_id")).dropna()
+    row = ["id", "prod", "desc", "price"]
+    is_open = (F.col("valid_to") == open_end()) & (F.col("op") != "D")
+    is_closed = (F.col("op") == "U") & (F.col("valid_to") == F.col("valid_from"))
+    left = changes.where(is_open).select(F.col("run_id").alias("previous_run_id"), *row).join(runs, "previous_run_id")
+    closed = changes.where(is_closed).select("run_id", *row)
+    sides = left.select("run_id", *row, F.lit(1).alias("left"), F.lit(0).alias("closed")).union(closed.select("*", F.lit(0), F.lit(1)))
+    rows = sides.groupBy("run_id", *row).agg(F.max("left").alias("left"), F.max("closed").alias("closed"))
+    counts = rows.groupBy("run_id").agg(
+        F.sum("left").alias("left_open"), F.sum("closed").alias("closed"),
+        F.count_if(F.col("left") > F.col("closed")).alias("not_closed"), F.count_if(F.col("left") < F.col("closed")).alias("not_left_open"),
+    )
+    return runs.join(counts, "run_id", "left").fillna(0)
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

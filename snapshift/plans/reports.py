@@ -30,18 +30,11 @@ def _feed_days(df: DataFrame, col: str = "feed_day") -> list[dt.date]:
     return [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
 
 
-def _next_day(days: list[dt.date]):
-    pairs = [x for a, b in zip(days, days[1:]) for x in (F.lit(a), F.lit(b))]
-    return F.create_map(*pairs) if pairs else F.create_map().cast("map<date,date>")
-
-
-def consecutive_day_pairs(today: DataFrame, days: list[dt.date], key: str, columns) -> DataFrame:
-    """Each key's row on a feed day next to its row on the previous feed day."""
-    old = today.select(
-        F.element_at(_next_day(days), F.col("feed_day")).alias("feed_day"), key, *[F.col(c).alias("old_" + c) for c in columns]
-    ).where(F.col("feed_day").isNotNull())
-    new = today.select("feed_day", key, *[F.col(c).alias("new_" + c) for c in columns])
-    return old.join(new, ["feed_day", key])
+def consecutive_day_pairs(today: DataFrame, key: str, columns, day: str = "feed_day") -> DataFrame:
+    """Each key's row on a day next to its row on the calendar day before; a missing day has no pairs."""
+    old = today.select(F.date_add(day, 1).alias(day), key, *[F.col(c).alias("old_" + c) for c in columns])
+    new = today.select(day, key, *[F.col(c).alias("new_" + c) for c in columns])
+    return old.join(new, [day, key])
 
 
 def catalog_quarantine(validated: DataFrame) -> DataFrame:
@@ -153,8 +146,7 @@ def price_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Ids whose price changed in value from one feed day to the next."""
     lines = catalog_lines(spark, tables)
     today = dedup_catalog(validated_catalog(lines))
-    days = _feed_days(lines)
-    pairs = consecutive_day_pairs(today, days, "id", ["price"])
+    pairs = consecutive_day_pairs(today, "id", ["price"])
     old, new = F.col("old_price").cast("double"), F.col("new_price").cast("double")
     pct = F.when(old == 0, None).otherwise((new - old) / old * 100)
     return pairs.where(old != new).select("feed_day", "id", "old_price", "new_price", pct.alias("pct_change"))
@@ -191,8 +183,10 @@ def numeric_id_collisions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _loose(c: str) -> F.Column:
-    """Text with surrounding white space cut and letters lower-cased."""
-    return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
+    """Text with surrounding white space cut and letters folded: lower case, and one form of each letter."""
+    lowered = F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
+    # Lower-case variants that Unicode's simple case folding joins with the plain letter.
+    return F.translate(lowered, "ςſϐϑϕϖϰϱϵẛ", "σsβθφπκρεṡ")
 
 
 def cosmetic_changes(spark: SparkSession, tables: str) -> DataFrame:
@@ -200,7 +194,7 @@ def cosmetic_changes(spark: SparkSession, tables: str) -> DataFrame:
     lines = catalog_lines(spark, tables)
     today = dedup_catalog(validated_catalog(lines))
     cols = ["prod", "desc", "price"]
-    pairs = consecutive_day_pairs(today, _feed_days(lines), "id", cols)
+    pairs = consecutive_day_pairs(today, "id", cols)
     differ = F.lit(False)
     same_loosely = F.lit(True)
     for c in cols:

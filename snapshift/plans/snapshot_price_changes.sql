@@ -4,9 +4,8 @@ d AS (
     SELECT snapshot_day, id, price FROM (
         SELECT *, row_number() OVER (PARTITION BY snapshot_day, id ORDER BY file_name, row_no) AS rn FROM s WHERE len(errors) = 0
     ) WHERE rn = 1
-),
-days AS (SELECT snapshot_day, lag(snapshot_day) OVER (ORDER BY snapshot_day) AS prev_day FROM (SELECT DISTINCT snapshot_day FROM catalog_snapshots))
+)
 SELECT n.snapshot_day, n.id, o.price AS old_price, n.price AS new_price,
        CASE WHEN o.price = 0 THEN NULL ELSE (n.price - o.price) / o.price * 100 END AS pct_change
-FROM d n JOIN days x ON x.snapshot_day = n.snapshot_day JOIN d o ON o.snapshot_day = x.prev_day AND o.id = n.id
+FROM d n JOIN d o ON o.snapshot_day = n.snapshot_day - 1 AND o.id = n.id
 WHERE o.price <> n.price

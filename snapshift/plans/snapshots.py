@@ -28,6 +28,7 @@ from ..sources.parquet import read_parquet, schema_report
 from ..sources.runs import write_run, write_runs
 from ..spec import CATALOG_SPEC
 from .daily import backfill
+from .reports import consecutive_day_pairs
 
 SPEC = CATALOG_SPEC
 NAMES = SPEC.names
@@ -99,6 +100,15 @@ def snapshot_daily_load(spark: SparkSession, tables: str, snapshot_day=None, as_
 
 def snapshot_replay_all_days(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """Change capture of every snapshot day in order, chained day to day."""
+    return _replay(spark, tables, workdir, previous_log_rows(spark, tables))
+
+
+def snapshot_first_load_then_daily(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
+    """A fresh deployment: the first snapshot day loaded as it is, then change capture of every later day."""
+    return _replay(spark, tables, workdir, None)
+
+
+def _replay(spark: SparkSession, tables: str, workdir: str | None, previous: DataFrame | None) -> DataFrame:
     raw = snapshots(spark, tables)
     days = [r[0] for r in raw.select("snapshot_day").distinct().orderBy("snapshot_day").collect()]
     v = validate_typed_rows(raw, SPEC).persist(StorageLevel.MEMORY_AND_DISK)
@@ -113,7 +123,7 @@ def snapshot_replay_all_days(spark: SparkSession, tables: str, workdir: str | No
         write_runs(spark, q.select(run_col, record), f"{workdir}/quarantine", "text", run_ids)
         changes = backfill(
             good.select("snapshot_day", *ORDER, *NAMES), SPEC, day_col="snapshot_day", order_by=ORDER,
-            initial_previous=previous_log_rows(spark, tables), days=days,
+            initial_previous=previous, days=days,
         )
         write_runs(spark, changes.withColumn("run_id", run_id_column(F.col("valid_from"))), f"{workdir}/changes", "parquet", run_ids)
     finally:
@@ -140,13 +150,7 @@ def snapshot_price_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Ids whose price changed from one snapshot day to the next."""
     v = validated_snapshots(spark, tables).where("good")
     today = dedup_by_key(v.select("snapshot_day", *ORDER, "id", "price"), ["id"], ORDER, by=["snapshot_day"])
-    days = [r[0] for r in v.select("snapshot_day").distinct().orderBy("snapshot_day").collect()]
-    nxt = F.create_map(*[x for a, b in zip(days, days[1:]) for x in (F.lit(a), F.lit(b))]) if len(days) > 1 else None
-    if nxt is None:
-        return today.limit(0).select("snapshot_day", "id", F.col("price").alias("old_price"), F.col("price").alias("new_price"), F.lit(None).cast("double").alias("pct_change"))
-    old = today.select(F.element_at(nxt, F.col("snapshot_day")).alias("snapshot_day"), "id", F.col("price").alias("old_price"))
-    new = today.select("snapshot_day", "id", F.col("price").alias("new_price"))
-    pairs = old.where(F.col("snapshot_day").isNotNull()).join(new, ["snapshot_day", "id"])
+    pairs = consecutive_day_pairs(today, "id", ["price"], "snapshot_day")
     pct = F.when(F.col("old_price") == 0, None).otherwise((F.col("new_price") - F.col("old_price")) / F.col("old_price") * 100)
     return pairs.where(F.col("old_price") != F.col("new_price")).select(
         "snapshot_day", "id", "old_price", "new_price", pct.alias("pct_change")

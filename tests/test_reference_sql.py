@@ -23,6 +23,7 @@ QUERIES = {
     "header_lines": checks.header_lines,
     "latest_run_baseline": outputs.latest_run_baseline,
     "run_inventory": outputs.run_inventory,
+    "verify_run_chain": outputs.verify_run_chain,
     "multiplied_rows_check": outputs.multiplied_rows_check,
     "snapshot_null_profile": snapshots.snapshot_null_profile,
     "run_history_summary": runlog.run_history_summary,

@@ -1,6 +1,7 @@
 """Reports checked against brute-force computations on the small tables."""
 
 import datetime as dt
+from pyspark.sql import functions as F
 from collections import Counter, defaultdict
 
 import pytest
@@ -259,3 +260,31 @@ def test_quarantine_json_parses_back_to_the_row(spark, tables):
             assert obj.get(c) == src[c]
         p = obj.get("price")
         assert (p is None and src.price is None) or (math.isnan(p) and math.isnan(src.price)) or p == src.price
+
+
+def test_a_missing_day_has_no_pairs(spark):
+    from snapshift.plans.reports import consecutive_day_pairs
+
+    today = spark.createDataFrame([("2026-05-01", "1", "a"), ("2026-05-02", "1", "b"), ("2026-05-04", "1", "c")], "d string, id string, v string")
+    pairs = consecutive_day_pairs(today.withColumn("feed_day", F.col("d").cast("date")), "id", ["v"]).collect()
+    assert [(str(r.feed_day), r.old_v, r.new_v) for r in pairs] == [("2026-05-02", "a", "b")]
+
+
+def test_drafted_types(spark):
+    from snapshift.plans.checks import drafted_types
+
+    lines = ["true,7,2026-05-01,x,5000000000,1.25"] * 30 + ["false,8,2026-05-02,,1,2"] + ["short,line"] * 20 + [""]
+    draft = drafted_types(spark.createDataFrame([(line,) for line in lines], "line string")).orderBy("position").collect()
+    assert [r.type_word for r in draft] == ["boolean", "int", "date<yyyy-MM-dd>", "string", "long", "decimal"]
+    assert {r.share for r in draft} == {1.0}
+
+
+def test_fresh_deployment_joins_the_replay_from_the_third_day(spark, tables):
+    from collections import Counter
+
+    from snapshift.plans import snapshots
+
+    fresh, replay = snapshots.snapshot_first_load_then_daily(spark, tables), snapshots.snapshot_replay_all_days(spark, tables)
+    later = F.col("run_day") >= "2026-05-03"
+    assert Counter(map(str, fresh.where(later).collect())) == Counter(map(str, replay.where(later).collect()))
+    assert {r.op for r in fresh.where("run_day = '2026-05-01'").collect()} == {"I"}
