@@ -106,17 +106,12 @@ def _fields_of(spark: SparkSession, tables: str, table: str, width: int) -> Data
 
 def failing_fields(spark: SparkSession, tables: str, table: str, spec: Spec, columns) -> DataFrame:
     """``line_id, column_name, label, value`` for each failing checked field."""
-    df = _fields_of(spark, tables, table, spec.width)
-    frames = []
+    checked = []
     for name in columns:
-        i, ctype = spec.names.index(name), spec.type_of(name)
-        value = field(F.col("fields"), i)
-        frames.append(
-            df.where(~check_for(ctype)(value)).select(
-                "line_id", F.lit(name).alias("column_name"), F.lit(ctype.word).alias("label"), value.alias("value")
-            )
-        )
-    return _union(frames)
+        ctype, value = spec.type_of(name), field(F.col("fields"), spec.names.index(name))
+        checked.append(F.struct(F.lit(name).alias("column_name"), F.lit(ctype.word).alias("label"), value.alias("value"), (~check_for(ctype)(value)).alias("fails")))
+    df = _fields_of(spark, tables, table, spec.width)
+    return df.select("line_id", F.inline(F.array(*checked))).where("fails").drop("fails")
 
 
 def int_check_ids(spark: SparkSession, tables: str) -> DataFrame:

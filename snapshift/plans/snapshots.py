@@ -25,7 +25,7 @@ from ..sources.changes import latest_run
 from ..sources.files import new_workspace
 from ..sources.lines import read_table
 from ..sources.parquet import read_parquet, schema_report
-from ..sources.runs import write_run, write_runs
+from ..sources.runs import read_staged, write_run, write_runs
 from ..spec import CATALOG_SPEC
 from .daily import backfill
 from .reports import consecutive_day_pairs
@@ -77,7 +77,8 @@ def snapshot_first_load(spark: SparkSession, tables: str, snapshot_day=None, as_
         _write_day(spark, good, bad, changes, workdir, run_id_of(as_of))
     finally:
         rows.unpersist()
-    return changes
+    staged = read_staged(spark, f"{workdir}/staging", run_id_of(as_of), "parquet")
+    return initial_load(staged, as_of, [*ORDER, *NAMES])
 
 
 def snapshot_daily_load(spark: SparkSession, tables: str, snapshot_day=None, as_of=None, workdir: str | None = None) -> DataFrame:

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.times import run_time_for
+from ..functions.times import run_id_of, run_time_for
 from ..operators.changes import initial_load
 from ..operators.validate import conversion_errors
 from ..sources.files import new_workspace
 from ..sources.lines import first_day, lines_of_day, read_table
+from ..sources.runs import read_staged
 from ..spec import TYPED_SPEC, spec_from_table
 from .daily import daily_load, prepare_lines, replay_feed
 
@@ -51,8 +52,9 @@ def typed_first_load(spark: SparkSession, tables: str, feed_day=None, as_of=None
         staging=f"{workdir}/staging", quarantine=f"{workdir}/quarantine", output=f"{workdir}/changes",
         staging_format="parquet", output_format="parquet",
     )
-    good = prepare_lines(day_lines, TYPED_SPEC, typed=True).where("good")
-    return initial_load(good, as_of, ["line_id", *NAMES])
+    # The change output has no line_id, so this report reads the staged rows back.
+    staged = read_staged(spark, f"{workdir}/staging", run_id_of(as_of), "parquet")
+    return initial_load(staged, as_of, ["line_id", *NAMES])
 
 
 def typed_replay_all_days(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:

@@ -39,3 +39,10 @@ def test_validation_filters_do_not_repeat_the_checks(spark, tables):
     plan = plan_text(v)
     # The split runs once per line, inside the generator, not in pushed-down filters.
     assert plan.count("split(rtrim") == 1
+
+
+def test_field_reports_read_their_table_once(spark, tables):
+    from snapshift.plans import checks
+
+    plan = checks.digit_rule_check(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
