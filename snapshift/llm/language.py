@@ -4,8 +4,8 @@ A text becomes a TF-IDF vector of hashed byte trigrams of its lower-cased
 letters, scaled to length one.  Every language keeps a few centroids, found by
 clustering example vectors, so that distinct registers of a language each have
 their own.  A text gets the language of the centroid with the largest cosine
-and is rejected when even that centroid is further away than any example of
-similar length was, by a wide margin.
+and is rejected when even that centroid is further away than nearly all
+examples of similar length are from centroids learnt without them.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ from snapshift.llm.batches import text_slices
 BUCKETS = 1 << 12
 UNKNOWN = "und"
 
+#: Share of the examples that may be further from every centroid than the
+#: model accepts.  Above zero, because labelled examples hold junk, too.
+#: Twice as many lose twice as many good texts and hardly reject more others.
+OUTLIERS = 0.005
+
 #: Folds every ASCII byte but lower-case letters into one separator.
 _FOLDED = np.arange(256, dtype=np.uint32)
 _FOLDED[:128] = 0
@@ -55,7 +60,7 @@ class LanguageModel:
     owners: np.ndarray = field(default_factory=lambda: np.zeros(0, int))
     centroids: np.ndarray = field(default_factory=lambda: np.zeros((0, BUCKETS), np.float32))
     weights: np.ndarray = field(default_factory=lambda: np.ones(BUCKETS, np.float32))
-    floors: np.ndarray = field(default_factory=lambda: np.zeros(32))
+    floors: np.ndarray = field(default_factory=lambda: np.zeros(64))
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         vectors = np.log1p(counts, dtype=np.float32) * self.weights
@@ -75,13 +80,64 @@ def bands(counts: np.ndarray) -> np.ndarray:
 
 
 def cluster(vectors: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` centroids of unit vectors, by k-means on cosines."""
+    """Up to ``k`` centroids of unit vectors, by k-means on cosines.
+
+    A group of less than a fifth of the average size gets none: a few
+    mislabelled or mixed examples would make another language a known one.
+    """
     centroids = vectors[rng.permutation(len(vectors))[:k]]
     for _ in range(12):
         nearest = (vectors @ centroids.T).argmax(axis=1)
         sums = np.stack([vectors[nearest == i].sum(axis=0) for i in np.unique(nearest)])
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return centroids
+    sizes = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=len(centroids))
+    return centroids[sizes >= len(vectors) / k / 5]
+
+
+def learnt(counts: np.ndarray, names: np.ndarray, centroids: int, seed: int) -> LanguageModel:
+    """The model of examples with their languages' names, which accepts any cosine."""
+    model = LanguageModel(sorted(set(names.tolist())))
+    seen = (counts > 0).sum(axis=0)
+    model.weights = (np.log((1 + len(counts)) / (1 + seen)) + 0.1).astype(np.float32)
+    rng, vectors = np.random.default_rng(seed), model.vectors(counts)
+    own = [cluster(vectors[names == k], centroids, rng) for k in model.languages]
+    model.centroids = np.concatenate(own).astype(np.float32)
+    model.owners = np.repeat(np.arange(len(own)), [len(c) for c in own])
+    return model
+
+
+def least_cosines(counts: np.ndarray, names: np.ndarray, centroids: int, seed: int, parts: int = 4) -> np.ndarray:
+    """The least cosine to accept by length of text: all but ``OUTLIERS`` of the examples of that length reach it.
+
+    Each part of the examples is measured by a model of the other parts, once
+    whole and once thinned out to a random length, so that short texts have
+    examples even where all documents are long.  A length with too few examples
+    to tell ``OUTLIERS`` takes the nearest others.  Examples whose language is
+    in no other part tell nothing; without any other, every cosine is accepted.
+    """
+    rng = np.random.default_rng(seed)
+    part = rng.permutation(len(counts)) % parts
+    lengths, cosines = [], []
+    for i in range(parts):
+        known = np.isin(names, names[part != i])
+        out = counts[(part == i) & known]
+        if not len(out):
+            continue
+        model = learnt(counts[part != i], names[part != i], centroids, seed)
+        share = np.maximum(out.sum(axis=1, keepdims=True, dtype=np.int64), 1) ** -rng.random((len(out), 1))
+        for some in (out, rng.binomial(out, share)):
+            some = some[some.any(axis=1)]
+            lengths.append(bands(some))
+            cosines.append(model.nearest(some)[1])
+    if not lengths:
+        return np.zeros(64)
+    length, cosine = np.concatenate(lengths), np.concatenate(cosines)
+    floors, enough = np.zeros(64), round(1 / OUTLIERS)
+    for band in range(64 if len(length) else 0):
+        away = np.abs(length - band)
+        near = cosine[away <= np.sort(away)[:enough][-1]]
+        floors[band] = np.quantile(near, OUTLIERS, method="weibull")  # expected for new texts, also from few examples
+    return floors
 
 
 def fit_language_model(
@@ -102,18 +158,8 @@ def fit_language_model(
         return LanguageModel()
     counts = np.stack([np.frombuffer(p, np.uint8) for p in sample["profile"].to_pylist()])
     names = np.array(sample["lang"].to_pylist())
-    model = LanguageModel(sorted(set(names.tolist())))
-    seen = (counts > 0).sum(axis=0)
-    model.weights = np.where(seen, np.log((1 + len(counts)) / (1 + seen)) + 0.1, 0).astype(np.float32)
-    rng, vectors = np.random.default_rng(seed), model.vectors(counts)
-    own = [cluster(vectors[names == k], centroids, rng) for k in model.languages]
-    model.centroids = np.concatenate(own).astype(np.float32)
-    model.owners = np.repeat(np.arange(len(own)), [len(c) for c in own])
-    _, cosine, _ = model.nearest(counts)
-    band = bands(counts)
-    model.floors = np.full(64, cosine.min() / 4)
-    for b in np.unique(band):
-        model.floors[b] = cosine[band == b].min() / 4
+    model = learnt(counts, names, centroids, seed)
+    model.floors = least_cosines(counts, names, centroids, seed)
     return model
 
 

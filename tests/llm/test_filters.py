@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,24 @@ def test_languages_of_unseen_documents(spark, tables):
     assert right > 0.97 and rejected < 0.02
 
 
+def test_rejects_unlearnt_languages_and_random_letters(spark, tables):
+    """While unseen texts of the learnt languages stay, cut short or whole."""
+    docs = spark.read.parquet(tables.replace("sf0.001", "sf0.01") + "/documents.parquet").where(F.size(F.array_distinct(F.split("text", r"\s+"))) >= 40)
+    new = F.col("doc_id") % 4 == 2
+    model = language.fit_language_model(docs.where(~new & (F.col("lang") != "es")))
+    rng = np.random.default_rng(5)
+    # Made up for the test: words of random letters.
+    garbled = [(" ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(2, 10))) for _ in range(n)), "random") for n in range(10, 1000, 10)]
+    known = docs.where(new & (F.col("lang") != "es"))
+    texts = docs.where("lang = 'es'").select("text", F.lit("unlearnt").alias("kind"))
+    texts = texts.union(known.select("text", F.lit("learnt"))).union(known.select(F.substring("text", 1, 100), F.lit("short")))
+    texts = texts.union(spark.createDataFrame(garbled, texts.schema))
+    found = texts.select("kind", language.detected_language(model).alias("found"))
+    share = dict(found.groupBy("kind").agg(F.avg(F.col("found.rejected").cast("int"))).collect())
+    assert share["unlearnt"] > 0.98 and share["random"] > 0.98
+    assert share["learnt"] < 0.02 and share["short"] < 0.05
+
+
 def test_language_of_odd_texts(spark, odd):
     examples = spark.createDataFrame([("the cat and the dog sat", "en"), ("der Hund und die Katze", "de"), (None, "en"), ("x", None)], "text string, lang string")
     model = language.fit_language_model(examples)
