@@ -37,7 +37,7 @@ _FOLDED[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
 
 
 def trigram_counts(texts: pa.Array):
-    """Yields trigram counts (texts x BUCKETS, at most 255 each) for a few hundred texts at a time."""
+    """Yields trigram counts (texts x BUCKETS) for a few hundred texts at a time."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(pc.fill_null(texts, "")), " ", "")
     for data, bounds in text_slices(padded, 4 << 20):
         for first in range(0, len(bounds) - 1, 512):
@@ -47,7 +47,7 @@ def trigram_counts(texts: pa.Array):
             rows = np.repeat(np.arange(len(at) - 1) * BUCKETS, np.diff(at))[:-2]
             across = np.concatenate([at[1:-1] - 1, at[1:-1] - 2])  # trigrams that reach into the next text
             counts = np.bincount(np.delete(rows + codes, across), minlength=(len(at) - 1) * BUCKETS)
-            counts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, BUCKETS)
+            counts = counts.astype(np.int32).reshape(-1, BUCKETS)
             counts[:, 0] = 0  # runs of separators
             yield counts
 
@@ -156,7 +156,7 @@ def fit_language_model(
     sample = examples.sampleBy("lang", share, seed).select("lang", _profile("text").alias("profile")).toArrow()
     if not sample.num_rows:
         return LanguageModel()
-    counts = np.stack([np.frombuffer(p, np.uint8) for p in sample["profile"].to_pylist()])
+    counts = np.stack([np.frombuffer(p, np.int32) for p in sample["profile"].to_pylist()])
     names = np.array(sample["lang"].to_pylist())
     model = learnt(counts, names, centroids, seed)
     model.floors = least_cosines(counts, names, centroids, seed)

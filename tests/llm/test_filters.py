@@ -43,6 +43,14 @@ def test_rejects_unlearnt_languages_and_random_letters(spark, tables):
     assert share["learnt"] < 0.02 and share["short"] < 0.05
 
 
+def test_main_language_of_a_very_long_text(spark):
+    """A short part in another language, with more different words, doesn't outweigh it."""
+    en, de = "the cat sat ", "der Hund und die Katze schlafen heute "
+    model = language.fit_language_model(spark.createDataFrame([(en, "en"), (de, "de")], "text string, lang string"))
+    mixed = spark.createDataFrame([(en * 200_000 + de * 260,)], "text string")
+    assert mixed.select(language.detected_language(model)["lang"]).first()[0] == "en"
+
+
 def test_language_of_odd_texts(spark, odd):
     examples = spark.createDataFrame([("the cat and the dog sat", "en"), ("der Hund und die Katze", "de"), (None, "en"), ("x", None)], "text string, lang string")
     model = language.fit_language_model(examples)
