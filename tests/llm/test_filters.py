@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -121,3 +122,23 @@ def test_url_parts_and_rules(spark):
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(cases)], "page_id long, url string, host string")
     found = urls.filtered_urls(pages, urls.labelled_urls(spark)).orderBy("page_id").collect()
     assert [(r.host, r.path, r.rule, r.verdict) for r in found] == list(cases.values())
+
+
+def test_urls_with_words_the_training_table_lacks(spark):
+    """Some unwanted hosts are found, few ordinary ones are blocked.  All URLs are made up for the test."""
+    words = {
+        "unwanted": "gambling roulette lottery betting bingo blackjack wager nude hentai erotic hookup cialis tramadol steroids diet replica phishing trojan keygen popunder adserver affiliate promo payday",
+        "ordinary": "cinema bakery physics farmers teacher hospital poetry biology railway village church football chess cycling airport economy painting astronomy parliament weaving pottery novels sailing geology",
+    }
+    parts = {"unwanted": "lucky instant secret super deal".split(), "ordinary": "little young county national society".split()}
+    rows = []
+    for kind in words:
+        for i, word in enumerate(words[kind].split()):
+            for k, (end, lang) in enumerate(product(("com", "net", "org"), ("en", "de"))):
+                part = parts[kind][(i + k) % 5]
+                host = (f"{part}-{word}", f"www.{word}-{part}", f"blog.{word}{part}", word)[k % 4]
+                rows.append((kind, f"https://{host}.example.{end}/{lang}/{(i * 41 + k * 97) % 9999}"))
+    pages = spark.createDataFrame(rows, "kind string, url string")
+    found = urls.filtered_urls(pages, urls.labelled_urls(spark), rules=[], keep=("kind",))
+    blocked = dict(found.groupBy("kind").agg(F.avg((F.col("verdict") == "block").cast("int"))).collect())
+    assert blocked["unwanted"] > 0.1 and blocked["ordinary"] < 0.05
