@@ -33,15 +33,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates.
+    """Keep one row of every group of near duplicates: the one with the smallest id.
 
-    Rows that repeat an id count as one document.  Rows without id are only
-    recognised as exact copies of each other.
+    Rows are told apart by id and text, so that different texts may share an id
+    or have none.  A row without id only stays where no row of its group has one.
     """
-    surplus = near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct()
-    kept = docs.join(written(surplus, "surplus"), "doc_id", "left_anti").select(docs.columns)
-    content = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return kept.withColumn("__content", content).dropDuplicates(["doc_id", "__content"]).drop("__content")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    keyed = docs.withColumn("__row", key)
+    surplus = near_duplicates(keyed, "__row").where("component_id != __row").select("__row").distinct()
+    kept = keyed.join(written(surplus, "surplus"), "__row", "left_anti")
+    return kept.dropDuplicates(["__row"]).select(docs.columns)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from snapshift.llm import simhash
 
 
@@ -71,3 +72,11 @@ def test_documents_with_odd_rows(spark):
     found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (1, 1), (3, 3), (5, 3), (7, 7), (7, 7), (9, 7)]
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_keeps_one_row_of_each_group_whatever_the_ids(spark):
+    same, near, other, third = "same words in this text here", "Same  words in\nthis text here", "quite another set of words", "a third text that stands alone"
+    rows = [(3, same), (5, near), (5, other), (5, other), (5, third), (None, near), (None, "one lone text without id"), (None, "One lone  text without id"), (None, "yet more words without any id")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    found = sorted((r.doc_id or 0, " ".join(r.text.lower().split())) for r in kept)
+    assert found == [(0, "one lone text without id"), (0, "yet more words without any id"), (3, same), (5, third), (5, other)]
