@@ -185,5 +185,5 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     found = docs.select("doc_id", personal_spans(fit_tagger(docs)).alias("found"))
     base = F.filter("found", lambda s: s["pattern"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("found", lambda s, k=k: s["pattern"] & (s["kind"] == k))).cast("bigint").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("found").alias("spans"))
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in KINDS], F.sha2(listed(base), 256).alias("base_sha256"), listed("found").alias("spans"))

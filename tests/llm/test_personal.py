@@ -1,5 +1,6 @@
 """Personal data: patterns against their plain form, the tagger on held-out examples.  All personal data here are made up."""
 
+import hashlib
 import random
 import re
 
@@ -91,3 +92,15 @@ def test_odd_texts(spark, tagger):
 def test_learns_without_texts(spark):
     tagger = personal.fit_tagger(spark.createDataFrame([(None,)], "text string"))
     assert list(personal.tagged_spans(tagger, [])) == []
+
+
+def test_counts_and_digest_of_documents(spark, tables):
+    found = {r.doc_id: r for r in personal.document_personal_data(spark, tables).collect()}
+    for doc_id, text in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect():
+        spans = [(kind, *m.span()) for kind, pattern in PLAIN.items() for m in re.finditer(pattern, text or "") if personal.sound(kind, m[0])]
+        row = found.pop(doc_id)
+        assert [row[f"n_{k}"] for k in personal.KINDS] == [sum(s[0] == k for s in spans) for k in personal.KINDS]
+        listed = [":".join(map(str, s)) for s in spans]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(",")) | {""}
+    assert not found
