@@ -8,38 +8,65 @@ Words one edit apart are found through their pairs of neighbouring letters:
    letter that are rarest together, the word's pivots.  One edit leaves one of
    them as it is, so of two close words the one whose prefix ends at the rarer
    pair has a pivot in the other's prefix.
-3. Pivots are looked up among prefixes.  An edit moves a pair by one place at
-   most, and only if the lengths differ, so pair, place and length make one key.
+3. Pivots are looked up among prefixes.  An edit lies before or after the
+   pivot.  On its other side both words are the same, so the pivot's place from
+   that end is, too: a pair together with all letters to one end of its word,
+   and the word's length, make one key.
 4. The words that meet are compared letter by letter.
 """
 
 from __future__ import annotations
 
+import re
+import string
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshift.llm.tables import written
 
-WORD = r"[A-Za-zÀ-ÿ]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+WORD = re.compile("[A-Za-zÀ-ÿ]+")
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 #: Letter pairs are told apart by the low byte of both letters, which keeps their table at this size for any script.
 PAIRS = 1 << 16
 
 
+def count_words(letters: int, most: int = 200_000):
+    """Function for ``mapInArrow``: counts of the words in a task's texts, handed on whenever ``most`` different ones are held."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch[0]:
+                counts.update(WORD.findall(text.as_py() or ""))
+                if len(counts) >= most:
+                    yield counted(counts)
+                    counts.clear()
+        yield counted(counts)
+
+    def counted(counts: Counter[str]) -> pa.RecordBatch:
+        lower: Counter[str] = Counter()
+        for word, n in counts.items():
+            if len(word) >= letters:
+                lower[word.translate(LOWER)] += n
+        return pa.RecordBatch.from_arrays([pa.array(lower.keys(), pa.string()), pa.array(lower.values(), pa.int64())], ["word", "n"])
+
+    return run
+
+
 def word_counts(docs: DataFrame, text: str = "text", letters: int = 6, least: int = 5) -> DataFrame:
     """Each ``word`` of the texts with A-Z in lower case, and how often it occurs (``n``).
 
     Words of fewer than ``letters`` code points or ``least`` occurrences are
     left out; a null text has no words.
     """
-    words = docs.select(F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("word"))
-    written_as = words.where(F.length("word") >= letters).groupBy("word").count()
-    lower = F.translate("word", CAPITALS, CAPITALS.lower())
-    return written_as.groupBy(lower.alias("word")).agg(F.sum("count").alias("n")).where(F.col("n") >= least)
+    counts = docs.select(text).mapInArrow(count_words(letters), "word string, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def letter_pairs(word: str) -> np.ndarray:
@@ -78,8 +105,10 @@ def prefix_and_pivots(ranks: np.ndarray, counts: np.ndarray) -> tuple[list[int],
     return prefix, list(best[1:]), last
 
 
-def place_key(pair: int, length: int, place: int) -> int:
-    return pair << 46 | (length & 0x7FFFFF) << 23 | place & 0x7FFFFF
+def end_keys(word: str, place: int, lengths: tuple[int, ...]) -> list[int]:
+    """Keys of the pair at ``place`` with all letters up to either end, for words of the given lengths."""
+    ends = ("<" + word[: place + 2], ">" + word[place:])
+    return [xxhash.xxh64_intdigest(f"{length}{end}") - (1 << 63) for length in lengths for end in ends]
 
 
 def index_keys(counts: np.ndarray):
@@ -93,9 +122,8 @@ def index_keys(counts: np.ndarray):
             for word in batch["word"].to_pylist():
                 pairs, size = letter_pairs(word), len(word)
                 prefix, pivots, last = prefix_and_pivots(rank[pairs], counts[pairs])
-                own.append([place_key(int(pairs[p]), size, p) for p in prefix])
-                moves = ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))  # longer or shorter, and the pair's move
-                sought.append([place_key(int(pairs[p]), size + longer, p + move) for p in pivots for longer, move in moves if p + move >= 0])
+                own.append([key for p in prefix for key in end_keys(word, p, (size,))])
+                sought.append([key for p in pivots for key in end_keys(word, p, (size - 1, size, size + 1))])
                 lasts.append(last)
             keys = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
