@@ -27,8 +27,8 @@ from ..operators.skew import hot_keys_of, salted_left_join
 from ..operators.validate import quarantine_record
 from ..sources.changes import latest_run, parse_change_lines
 from ..sources.files import new_workspace
-from ..sources.lines import first_day, lines_of_day, read_table
-from ..sources.runs import write_runs
+from ..sources.lines import feed_days, first_day, lines_of_day, read_table
+from ..sources.runs import read_staged, write_runs
 from ..spec import CATALOG_SPEC
 from .daily import backfill, daily_load, prepare_lines, replay_feed
 
@@ -208,9 +208,9 @@ def catalog_first_load(spark: SparkSession, tables: str, feed_day=None, as_of=No
         spark, day_lines, SPEC, as_of, previous=None,
         staging=f"{workdir}/staging", quarantine=f"{workdir}/quarantine", output=f"{workdir}/changes",
     )
-    # The text output drops line_id, which this report keeps: rebuild from the good lines.
-    good = validated_catalog(day_lines).where("good")
-    return initial_load(good, as_of, ["line_id", *NAMES])
+    # The change output has no line_id, so this report reads the staged rows back.
+    staged = read_staged(spark, f"{workdir}/staging", run_id_of(as_of), "parquet")
+    return initial_load(staged, as_of, ["line_id", *NAMES])
 
 
 def catalog_daily_load(spark: SparkSession, tables: str, feed_day=None, as_of=None, workdir: str | None = None) -> DataFrame:
@@ -227,9 +227,10 @@ def catalog_daily_load(spark: SparkSession, tables: str, feed_day=None, as_of=No
 
 def replay_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Change rows of the daily load of every feed day, chained day to day (lazy)."""
-    v = validated_catalog(catalog_lines(spark, tables))
-    good = v.where("good").select("feed_day", "line_id", *NAMES)
-    return backfill(good, SPEC, initial_previous=previous_rows(spark, tables))
+    lines = catalog_lines(spark, tables)
+    good = validated_catalog(lines).where("good").select("feed_day", "line_id", *NAMES)
+    # A day whose lines were all rejected has a run, too: it deletes every id.
+    return backfill(good, SPEC, initial_previous=previous_rows(spark, tables), days=feed_days(lines))
 
 
 def catalog_replay_all_days(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:

@@ -39,10 +39,12 @@ from ..operators.validate import (
     validate_lines,
     with_field_columns,
 )
-from ..sources.changes import read_change_output
-from ..sources.files import finished_attempt, reliable_checkpoint
+from ..sources.changes import parse_change_lines, read_change_output
+from ..sources.files import finished_attempt, reliable_checkpoint, stored
 from ..sources.runs import (
     check_format,
+    finished_parts,
+    read_folders,
     read_staged,
     run_path,
     stage_lines,
@@ -82,29 +84,55 @@ def daily_load(
     staging: str,
     quarantine: str,
     output: str,
-    staging_format: str = "text",
-    output_format: str = "text",
     order_by=("line_id",),
     typed: bool = False,
-    single_file: bool = False,
-    restart: bool = False,
+    **options,
 ) -> DataFrame:
     """Run the daily job for one snapshot and return its change rows as written.
 
     ``lines`` holds ``line`` plus the ``order_by`` columns (file order).
     ``previous`` holds the business rows the previous output leaves current
     (see ``sources.changes.read_previous``); ``None`` means a first load.
-    A key whose lines are all rejected today is reported deleted.
+    A key whose lines are all rejected today is reported deleted.  ``options``
+    are those of ``load_validated``.
+    """
+    return load_validated(
+        spark, prepare_lines(lines, spec, typed), spec, as_of,
+        previous=previous, staging=staging, quarantine=quarantine, output=output, order_by=order_by, **options,
+    )
+
+
+def load_validated(
+    spark: SparkSession,
+    validated: DataFrame,
+    spec: Spec,
+    as_of,
+    *,
+    previous: DataFrame | None,
+    staging: str,
+    quarantine: str,
+    output: str,
+    order_by=("line_id",),
+    staging_format: str = "parquet",
+    output_format: str = "text",
+    single_file: bool = False,
+    restart: bool = False,
+    run_id: str | None = None,
+) -> DataFrame:
+    """The daily job from validated rows on: the spec's columns, ``line``, ``errors``, ``good`` and the file order.
+
+    Staged as Parquet, the default, good rows keep their file order, so that a
+    stopped run can go on from them; as text they are the delivered lines.
 
-    An existing run is refused.  ``restart=True`` finishes a run that stopped,
-    under its own id: outputs that were written to their end are kept, the
-    others are written again.
+    The run id is that of ``as_of`` unless given.  An existing run is refused.
+    ``restart=True`` finishes a run that stopped, under its own id: outputs that
+    were written to their end are kept, the others are written again.
     """
     check_format(staging_format, "staging")
     check_format(output_format, "output")
     order_by = list(order_by)
-    run_id = run_id_of(as_of)
-    validated = prepare_lines(lines, spec, typed).persist(StorageLevel.MEMORY_AND_DISK)
+    run_id = run_id or run_id_of(as_of)
+    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, bad = split_valid(validated)
         stage_lines(good, staging, run_id, staging_format, staged_columns(spec, order_by), single_file=single_file, restart=restart)
@@ -113,7 +141,8 @@ def daily_load(
             changes = initial_load(good, as_of, spec.names)
         else:
             today = dedup_by_key(good.select(*order_by, *spec.names), spec.keys, order_by)
-            changes = scd2_changes(previous, today, spec.keys, as_of, spec.names)
+            # Change capture reads the baseline several times; parse and reduce it once.
+            changes = scd2_changes(stored(previous, "baseline"), today, spec.keys, as_of, spec.names)
         path = write_changes(changes, output, run_id, spec.names, output_format, single_file=single_file, restart=restart)
     finally:
         validated.unpersist()
@@ -125,12 +154,13 @@ def rerun_changes_from_staging(
     spec: Spec,
     as_of,
     *,
-    previous: DataFrame,
+    previous: DataFrame | None,
     staging: str,
     output: str,
     staging_format: str = "parquet",
     output_format: str = "text",
     order_by=("line_id",),
+    run_id: str | None = None,
 ) -> DataFrame:
     """Finish a stopped run from the rows it already staged.
 
@@ -142,7 +172,7 @@ def rerun_changes_from_staging(
     such a run with ``daily_load(..., restart=True)``.
     """
     order_by = list(order_by)
-    run_id = run_id_of(as_of)
+    run_id = run_id or run_id_of(as_of)
     done = finished_attempt(spark, run_path(output, run_id))
     if done:
         return read_change_output(spark, done, output_format, spec.names)
@@ -152,8 +182,11 @@ def rerun_changes_from_staging(
         raise ValueError(
             f"staged rows carry no file order {missing}; stage as parquet to rerun the change step, or restart the daily load"
         )
-    today = dedup_by_key(staged.select(*order_by, *spec.names), spec.keys, order_by)
-    changes = scd2_changes(previous, today, spec.keys, as_of, spec.names)
+    if previous is None:
+        changes = initial_load(staged, as_of, spec.names)
+    else:
+        today = dedup_by_key(staged.select(*order_by, *spec.names), spec.keys, order_by)
+        changes = scd2_changes(stored(previous, "baseline"), today, spec.keys, as_of, spec.names)
     path = write_changes(changes, output, run_id, spec.names, output_format, restart=True)
     return read_change_output(spark, path, output_format, spec.names)
 
@@ -272,8 +305,9 @@ def replay_feed(
     *,
     initial_previous: DataFrame | None = None,
     typed: bool = False,
-    staging_format: str = "text",
+    staging_format: str = "parquet",
     output_format: str = "text",
+    restart: bool = False,
 ) -> DataFrame:
     """Run the daily load of every feed day of ``lines`` and write each run's outputs.
 
@@ -281,8 +315,9 @@ def replay_feed(
     ``<workdir>/{staging,quarantine,changes}/run_id=...``.  The first day is a
     first load, or a diff against ``initial_previous`` when given; each later
     day's baseline is the previous day's current rows (see ``backfill``).
-    The validated lines are persisted once for the three writes.  Returns the
-    change rows as written, with ``run_day``.
+    The validated lines are persisted once for the three writes.  ``restart``
+    goes on with a stopped replay: finished runs stay as they are, the others
+    are written again.  Returns the change rows as written, with ``run_day``.
     """
     check_format(staging_format, "staging")
     check_format(output_format, "output")
@@ -297,18 +332,21 @@ def replay_feed(
     try:
         good = v.where("good")
         if staging_format == "parquet":
-            write_runs(spark, good.select(run_col, "line_id", *spec.names), f"{workdir}/staging", "parquet", run_ids)
+            write_runs(spark, good.select(run_col, "line_id", *spec.names), f"{workdir}/staging", "parquet", run_ids, restart=restart)
         else:
-            write_runs(spark, good.select(run_col, F.col("line").alias("value")), f"{workdir}/staging", "text", run_ids)
+            write_runs(spark, good.select(run_col, F.col("line").alias("value")), f"{workdir}/staging", "text", run_ids, restart=restart)
         bad = v.where(~F.col("good")).select(run_col, quarantine_record(F.col("line"), F.col("errors")).alias("value"))
-        write_runs(spark, bad, f"{workdir}/quarantine", "text", run_ids)
+        write_runs(spark, bad, f"{workdir}/quarantine", "text", run_ids, restart=restart)
         changes = backfill(good.select("feed_day", "line_id", *spec.names), spec, initial_previous=initial_previous, days=days)
         out = changes.withColumn("run_id", run_id_column(F.col("valid_from")))
         if output_format == "parquet":
-            write_runs(spark, out.drop("run_day"), f"{workdir}/changes", "parquet", run_ids)
+            write_runs(spark, out.drop("run_day"), f"{workdir}/changes", "parquet", run_ids, restart=restart)
         else:
-            write_runs(spark, out.select("run_id", change_line_column(out, spec.names).alias("value")), f"{workdir}/changes", "text", run_ids)
+            write_runs(spark, out.select("run_id", change_line_column(out, spec.names).alias("value")), f"{workdir}/changes", "text", run_ids, restart=restart)
     finally:
         v.unpersist()
-    written = read_change_output(spark, f"{workdir}/changes", output_format, spec.names)
+    parts = finished_parts(spark, f"{workdir}/changes", run_ids)
+    written = read_folders(spark, f"{workdir}/changes", [p[0] for p in parts.values()], output_format)
+    if output_format == "text":
+        written = parse_change_lines(written, "value", spec.names)
     return written.select(run_day_of("run_id").alias("run_day"), *spec.names, "valid_from", "valid_to", "op")

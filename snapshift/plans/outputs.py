@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ..functions.times import open_end, parse_legacy_time
 from ..operators.render import render_change_lines
 from ..sources.changes import latest_run, parse_change_lines
-from ..sources.files import exists, new_workspace
+from ..sources.files import new_workspace
 from ..sources.lines import read_table
-from ..sources.runs import run_path
+from ..sources.runs import write_runs
 
 NAMES = ["id", "prod", "desc", "price"]
 
@@ -90,10 +90,9 @@ def render_change_lines_table(spark: SparkSession, tables: str, workdir: str | N
     """
     lines = render_change_lines(read_table(spark, tables, "change_log"), NAMES, keep=("run_id",))
     workdir = workdir or new_workspace(spark, "rendered-changes")
-    lines.select("run_id", F.col("line").alias("value")).write.mode("errorifexists").partitionBy("run_id").text(
-        f"{workdir}/changes"
-    )
-    return render_change_lines(read_table(spark, tables, "change_log"), NAMES, keep=("run_id",), guard=False)
+    run_ids = [r[0] for r in lines.select("run_id").distinct().collect()]
+    write_runs(spark, lines.select("run_id", F.col("line").alias("value")), f"{workdir}/changes", "text", run_ids)
+    return spark.read.text(f"{workdir}/changes", lineSep="\n").select("run_id", F.col("value").alias("line"))
 
 
 def export_changes_parquet(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -111,10 +110,7 @@ def export_changes_parquet(spark: SparkSession, tables: str, output: str | None
     )
     output = output or new_workspace(spark, "exported-changes") + "/changes"
     run_ids = [r[0] for r in parsed.select("run_id").distinct().collect()]
-    taken = [r for r in run_ids if exists(spark, run_path(output, r))]
-    if taken:
-        raise FileExistsError(f"runs already exported under {output}: {taken}")
-    typed.write.mode("append").partitionBy("run_id").parquet(output)
+    write_runs(spark, typed, output, "parquet", run_ids)
     return spark.read.parquet(output).select(*typed.columns)
 
 

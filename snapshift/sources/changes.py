@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.times import parse_legacy_time
 from ..operators.changes import current_rows
-from .files import committed, list_dirs
+from .files import list_dirs
+from .runs import finished_parts
 
 TEXT_CHANGE_COLUMNS = ["id", "prod", "desc", "price"]
 
@@ -48,19 +49,21 @@ def latest_run(df: DataFrame, run_col: str = "run_id") -> DataFrame:
     return df.where(F.col(run_col) == F.lit(latest))
 
 
-def latest_committed_run(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
-    """Rows of the newest run under ``root`` that was written to its end.
+def latest_finished_run(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """Folder of the newest run under ``root`` that was written to its end; ``None`` if ``root`` holds no runs.
 
-    A run folder without ``_SUCCESS`` belongs to a run that is still going on
-    or was stopped, and never counts.  Raises when no run is complete.
+    With ``before``, a run id, only runs older than that one count: a run that
+    is restarted late must not be compared with those that followed it.  A run
+    folder without ``_SUCCESS`` belongs to a run that is still going on or was
+    stopped.  Raises when no run is complete.
     """
-    runs = [d for d in list_dirs(spark, root) if d.startswith("run_id=")]
-    if not runs:
-        return latest_run(changes)
-    done = [d for d in runs if committed(spark, f"{root.rstrip('/')}/{d}")]
+    if not any(d.startswith("run_id=") for d in list_dirs(spark, root)):
+        return None
+    done = finished_parts(spark, root)
+    done = {run: parts for run, parts in done.items() if 0 in parts and (before is None or run < before)}
     if not done:
-        raise FileNotFoundError(f"no finished run under {root}")
-    return changes.where(F.col("run_id") == max(done).removeprefix("run_id="))
+        raise FileNotFoundError(f"no finished run under {root}" + (f" before {before}" if before else ""))
+    return done[max(done)][0]
 
 
 def read_change_output(spark: SparkSession, path: str, fmt: str = "text", columns=TEXT_CHANGE_COLUMNS) -> DataFrame:
@@ -77,24 +80,19 @@ def read_change_output(spark: SparkSession, path: str, fmt: str = "text", column
     raise ValueError(f"unknown change output format {fmt!r}; use 'text' or 'parquet'")
 
 
-def read_previous(spark: SparkSession, path: str, fmt: str = "text", columns=TEXT_CHANGE_COLUMNS) -> DataFrame:
+def read_previous(spark: SparkSession, path: str, fmt: str = "text", columns=TEXT_CHANGE_COLUMNS, before: str | None = None) -> DataFrame:
     """The business rows an earlier output leaves current, the next run's baseline.
 
-    When ``path`` is a root of runs, only the latest finished run is used.  Closed rows
-    and tombstones never re-enter; a baseline with no audit columns is taken
-    whole.
+    When ``path`` is a root of runs, only the latest finished run is used, or
+    the latest one older than run id ``before``.  Closed rows and tombstones
+    never re-enter; a baseline with no audit columns is taken whole.
     """
-    changes = read_change_output(spark, path, fmt, columns)
-    if "run_id" in changes.columns:
-        changes = latest_committed_run(spark, path, changes)
+    changes = read_change_output(spark, latest_finished_run(spark, path, before) or path, fmt, columns)
     if "valid_to" not in changes.columns:
         return changes.select(*columns).distinct()
     return current_rows(changes, columns)
 
 
 def read_latest_run(spark: SparkSession, root: str, fmt: str = "text") -> DataFrame:
-    """Change rows of the newest finished ``run_id=...`` folder under ``root`` only.
-
-    Filtering on the run id prunes every other run's files.
-    """
-    return latest_committed_run(spark, root, read_change_output(spark, root, fmt))
+    """Change rows of the newest finished ``run_id=...`` folder under ``root`` only."""
+    return read_change_output(spark, latest_finished_run(spark, root) or root, fmt)

@@ -6,6 +6,7 @@ disks in tests).  Nothing here deletes.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,11 +66,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Paths of all files below ``path``, relative to it, without hidden ones."""
+    fs, p = _fs(spark, path)
+    root, found, files = fs.makeQualified(p).toUri().getPath() + "/", [], fs.listFiles(p, True)
+    while files.hasNext():
+        found.append(files.next().getPath().toUri().getPath().removeprefix(root))
+    return sorted(f for f in found if not any(part[:1] in "._" for part in f.split("/")))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, from ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or keep intermediate tables write below it, so
-    that any executor can read them back after another one is lost.
+    that any executor can read them back after another one is lost.  The path
+    comes with its file system, so that programs other than Spark open the same
+    folder: without one, Spark means the cluster's default file system.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
@@ -77,7 +89,13 @@ def shared_dir(spark: SparkSession) -> str:
         d = jdir.get() if jdir.isDefined() else None
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return d.rstrip("/")
+    return qualified(spark, d.rstrip("/"))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI; Spark reads one without a scheme on its default file system."""
+    fs, p = _fs(spark, path)
+    return re.sub("^file:/+", "file:///", fs.makeQualified(p).toString())
 
 
 def reliable_checkpoint(df):

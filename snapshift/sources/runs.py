@@ -17,11 +17,13 @@ Parquet outputs keep typed columns and the audit columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.render import change_line_column
 from ..operators.validate import quarantine_record
-from .files import exists, finished_attempt, mark_committed, next_attempt
+from .files import committed, exists, finished_attempt, list_dirs, mark_committed, next_attempt
 
 FORMATS = ("text", "parquet")
 
@@ -79,29 +81,63 @@ def write_changes(changes: DataFrame, root: str, run_id: str, columns, fmt: str
     return write_run(changes.select(*columns, "valid_from", "valid_to", "op"), root, run_id, "parquet", **kw)
 
 
+#: A run's folder: its id, the number of a part added later, and that of an attempt after a stop.
+_RUN_FOLDER = re.compile(r"run_id=([^+-]+)(?:\+([0-9]+))?(?:-[0-9]+)?")
+
+
+def finished_parts(spark: SparkSession, root: str, run_ids=None) -> dict[str, dict[int, str]]:
+    """Folders of the finished runs under ``root``, by run id and number of the part.
+
+    Part 0 is what the run wrote; later parts were added under
+    ``run_id=<id>+<number>``.  Folders without ``_SUCCESS`` marker never count.
+    """
+    wanted, found = None if run_ids is None else set(run_ids), {}
+    for name in list_dirs(spark, root):
+        match = _RUN_FOLDER.fullmatch(name)
+        if match and (wanted is None or match[1] in wanted) and committed(spark, f"{root.rstrip('/')}/{name}"):
+            found.setdefault(match[1], {}).setdefault(int(match[2] or 0), f"{root.rstrip('/')}/{name}")
+    return found
+
+
+def read_folders(spark: SparkSession, root: str, folders, fmt: str) -> DataFrame:
+    """Run folders under ``root`` in one frame, with their ``run_id``."""
+    reader = spark.read.option("basePath", root)
+    df = reader.parquet(*folders) if fmt == "parquet" else reader.text(list(folders), lineSep="\n")
+    return df.withColumn("run_id", F.regexp_extract(F.col("run_id").cast("string"), "^[^+-]+", 0))
+
+
 def read_staged(spark: SparkSession, root: str, run_id: str, fmt: str = "text") -> DataFrame:
-    """Every file one run staged: ``line`` rows for text, staged columns for Parquet."""
-    path = finished_attempt(spark, run_path(root, run_id)) or run_path(root, run_id)
+    """Every row one run staged, later additions included: ``line`` rows for text, staged columns for Parquet."""
+    parts = finished_parts(spark, root, [run_id]).get(run_id)
+    paths = list(parts.values()) if parts else [run_path(root, run_id)]
     if check_format(fmt, "staging") == "text":
-        return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
-    return spark.read.parquet(path)
+        return spark.read.text(paths, lineSep="\n").withColumnRenamed("value", "line")
+    return spark.read.parquet(*paths)
 
 
-def write_runs(spark: SparkSession, df: DataFrame, root: str, fmt: str, run_ids, run_col: str = "run_id", also_by=()) -> str:
+def write_runs(spark: SparkSession, df: DataFrame, root: str, fmt: str, run_ids, run_col: str = "run_id", also_by=(), restart: bool = False) -> str:
     """Write many runs at once, partitioned by run id; refuse any existing run.
 
-    Each run folder gets its own ``_SUCCESS`` marker once all are written.
+    Each run folder gets its own ``_SUCCESS`` marker once all are written, also
+    that of a run without rows.  With ``restart`` runs that are finished stay
+    as they are, and unfinished ones are written anew beside what is there.
     ``run_ids`` lists the runs the frame holds (one per feed day, a handful),
     checked before any task starts.  ``also_by`` adds partition columns below
     the run folder.
     """
     check_format(fmt, "output")
     taken = [r for r in run_ids if exists(spark, run_path(root, r))]
-    if taken:
+    if restart:
+        run_ids = [r for r in run_ids if not finished_attempt(spark, run_path(root, r))]
+        if not run_ids:
+            return root
+        names = {r: next_attempt(spark, run_path(root, r)).rsplit("run_id=", 1)[1] for r in run_ids}
+        df = df.where(F.col(run_col).isin(run_ids)).replace(names, subset=[run_col])
+        run_ids = list(names.values())
+    elif taken:
         raise FileExistsError(f"runs already written under {root}: {taken}")
     # Rows of a run meet in few tasks, and a large run is still split.
     df.hint("rebalance", run_col, *also_by).write.mode("append").partitionBy(run_col, *also_by).format(fmt).save(root)
     for run in run_ids:
-        if exists(spark, run_path(root, run)):
-            mark_committed(spark, run_path(root, run))
+        mark_committed(spark, run_path(root, run))
     return root

@@ -30,7 +30,7 @@ def frame(spark, texts, start=0):
 
 def test_two_day_job_through_files(spark, workdir):
     day1 = frame(spark, ["40,oolong,loose leaf,8.50", "x9,mint,bag,2.10", "42,assam,tin,19,,", "43,rooibos,bag,1.2345"])
-    kw = dict(staging=f"{workdir}/staging", quarantine=f"{workdir}/quarantine", output=f"{workdir}/out")
+    kw = dict(staging=f"{workdir}/staging", quarantine=f"{workdir}/quarantine", output=f"{workdir}/out", staging_format="text")
     first = daily_load(spark, day1, CATALOG_SPEC, T1, previous=None, **kw)
     assert sorted(r.id for r in first.collect()) == ["40", "42"]
     quarantine = sorted(r.value for r in spark.read.text(f"{workdir}/quarantine/run_id=2026_05_02_02_00_00").collect())
