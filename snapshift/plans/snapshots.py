@@ -42,6 +42,11 @@ def validated_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     return validate_typed_rows(snapshots(spark, tables), SPEC)
 
 
+def deliveries_with_lines(rows: DataFrame) -> DataFrame:
+    """Validated deliveries as ``daily.load_validated`` takes them: each row's ``line`` is its JSON text."""
+    return validate_typed_rows(rows, SPEC).withColumn("line", json_line(NAMES))
+
+
 def previous_log_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Current rows of the latest run of the typed change output."""
     log = latest_run(read_table(spark, tables, "change_log"))
