@@ -2,7 +2,7 @@
 
 import pytest
 
-from snapshift.plans import catalog, checks, outputs, reports, runlog, snapshots, typed
+from snapshift.plans import catalog, checks, history, outputs, reports, runlog, snapshots, typed
 from snapshift.plans.reference import available
 from snapshift.streaming import monitors
 
@@ -81,6 +81,8 @@ QUERIES = {
     "cosmetic_changes": reports.cosmetic_changes,
     "snapshot_schema_check": snapshots.snapshot_schema_check,
     "spec_audit": checks.spec_audit,
+    "history_from_earlier_runs": history.history_from_earlier_runs,
+    "restate_late_days": history.restate_late_days,
 }
 
 
