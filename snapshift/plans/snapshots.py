@@ -24,7 +24,7 @@ from ..operators.validate import validate_typed_rows
 from ..sources.changes import latest_run
 from ..sources.files import new_workspace
 from ..sources.lines import read_table
-from ..sources.parquet import read_parquet, schema_report
+from ..sources.parquet import delivery_report, read_parquet
 from ..sources.runs import read_staged, write_run, write_runs
 from ..spec import CATALOG_SPEC
 from .daily import backfill
@@ -168,9 +168,9 @@ def snapshot_schema_check(spark: SparkSession, tables: str) -> DataFrame:
     from ..spec import spec_from_table
 
     spec = spec_from_table(read_table(spark, tables, "column_specs"), "catalog_snapshots")
-    schema = spark.read.parquet(f"{tables.rstrip('/')}/catalog_snapshots.parquet").schema
+    report = delivery_report(spark, f"{tables.rstrip('/')}/catalog_snapshots.parquet", spec)
     return spark.createDataFrame(
-        schema_report(schema, spec), "column_name string, type_word string, found_type string, ok boolean"
+        [column[:4] for column in report], "column_name string, type_word string, found_type string, ok boolean"
     )
 
 

@@ -2,12 +2,15 @@
 
 A Parquet file carries its own schema.  A column of the wrong physical type
 fails the read, but a *missing* column silently reads as NULL, which would
-quarantine every row.  ``read_parquet`` therefore compares the file schema
-(footers only) with the spec before any row is read.
+quarantine every row.  ``read_parquet`` therefore compares the schema of every
+file (footers only) with the spec before any row is read.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from ..spec import Spec, parse_type_word
@@ -43,10 +46,27 @@ def schema_report(schema: T.StructType, spec: Spec) -> list[tuple]:
     return out
 
 
+def file_schemas(spark: SparkSession, path: str, at_once: int = 32) -> dict[str, T.StructType]:
+    """The schema of every file below ``path``, from footers alone, ``at_once`` files at a time.
+
+    Spark takes the schema of a folder from one of its files, so a column that
+    another one lacks would read as NULL, or be lost, depending on their order.
+    """
+    files = sorted(unquote(f) for f in spark.read.parquet(path).inputFiles())
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)))
+
+
+def delivery_report(spark: SparkSession, path: str, spec: Spec) -> list[tuple]:
+    """``schema_report`` over all files, with the file: for each column the first file that it doesn't fit, else the first file."""
+    reports = [[(*column, file) for column in schema_report(schema, spec)] for file, schema in file_schemas(spark, path).items()]
+    return [min(column, key=lambda c: c[3]) for column in zip(*reports)]
+
+
 def read_parquet(spark: SparkSession, path: str, spec: Spec) -> DataFrame:
-    """Parquet deliveries whose schema fits the spec; raises before reading rows."""
-    df = spark.read.parquet(path)
-    bad = [r for r in schema_report(df.schema, spec) if not r[3]]
+    """Parquet deliveries of which every file fits the spec; raises before reading rows, naming file and column."""
+    bad = [c for c in delivery_report(spark, path, spec) if not c[3]]
     if bad:
-        raise ValueError(f"delivered schema does not match the spec: {bad}")
-    return df
+        problems = "; ".join(f"{file}: {name} is {found or 'missing'}, declared {word}" for name, word, found, _, file in bad)
+        raise ValueError(f"delivered schema does not match the spec: {problems}")
+    return spark.read.parquet(path)

@@ -12,6 +12,7 @@ from snapshift.plans.history import versions_of_runs
 from snapshift.plans.recovery import readmit_quarantined, stage_checked_lines
 from snapshift.sources.changes import read_previous
 from snapshift.sources.files import shared_dir
+from snapshift.sources.parquet import read_parquet
 from snapshift.sources.runs import read_staged, run_path
 from snapshift.spec import CATALOG_SPEC, Spec
 
@@ -106,3 +107,16 @@ def test_versions_follow_series_of_runs(spark):
         "*", "timestamp_ntz'9999-12-31 23:59:59' AS valid_to", "'I' AS op")
     found = sorted((r.id, r.valid_from.day, r.valid_to.day) for r in versions_of_runs(changes, ["id", "prod"]).collect())
     assert found == [("a", 2, 4), ("a", 5, 31), ("b", 3, 4), ("c", 4, 31)]
+
+
+def test_every_delivered_file_must_fit_the_spec(spark, workdir):
+    row = spark.createDataFrame([(1, "a", "x", 1.0, "extra")], "id int, prod string, desc string, price double, more string")
+    row.write.parquet(f"{workdir}/good/file=1 a")
+    row.drop("more").write.parquet(f"{workdir}/good/file=2")
+    assert read_parquet(spark, f"{workdir}/good", CATALOG_SPEC).count() == 2
+    for name, odd in {"lacking": row.drop("price"), "text": row.withColumn("price", row.price.cast("string"))}.items():
+        for order in ("13", "31"):
+            row.write.parquet(f"{workdir}/{name}{order}/file={order[0]}")
+            odd.write.parquet(f"{workdir}/{name}{order}/file={order[1]}")
+            with pytest.raises(ValueError, match=f"file={order[1]}.*price is {'missing' if name == 'lacking' else 'string'}"):
+                read_parquet(spark, f"{workdir}/{name}{order}", CATALOG_SPEC)
