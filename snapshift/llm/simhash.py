@@ -247,8 +247,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     prints = written(docs.select(F.col(id).alias("id"), fingerprint(text, words).alias("print")), "fingerprints")
     firsts = written(prints.groupBy("print").agg(F.min("id").alias("first")), "distinct-fingerprints")
     roots = connected(near_links(firsts.select("print"), most))
-    grouped = firsts.join(roots, firsts["print"] == roots["node"], "left").select("print", "first", F.coalesce("root", "print").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
+    grouped = written(firsts.join(roots, firsts["print"] == roots["node"], "left").select("print", "first", F.coalesce("root", "print").alias("root")), "rooted")
+    # Stored apart from the join, which can then split the rows of a large group over tasks.
+    smallest = written(grouped.groupBy("root").agg(F.min("first").alias("component_id")), "smallest-ids")
     groups = written(grouped.join(smallest, "root").select("print", "component_id"), "groups")
     return prints.join(groups, "print").select(F.col("id").alias(id), F.col("print").alias("fingerprint"), "component_id")
 
