@@ -40,7 +40,7 @@ from ..operators.validate import (
     with_field_columns,
 )
 from ..sources.changes import parse_change_lines, read_change_output
-from ..sources.files import finished_attempt, reliable_checkpoint, stored
+from ..sources.files import finished_attempt, next_attempt, reliable_checkpoint, stored
 from ..sources.runs import (
     check_format,
     finished_parts,
@@ -74,6 +74,16 @@ def staged_columns(spec: Spec, order_by) -> list:
     return [*order_by, *spec.names]
 
 
+class TooManyRejected(ValueError):
+    """A delivery has a larger share of rejected lines than its load allows."""
+
+
+def rejected_shares(validated: DataFrame, *by: str) -> DataFrame:
+    """``lines``, ``rejected`` lines and their ``share``, over all lines or for each group; the share of no lines is 1."""
+    counts = validated.groupBy(*by).agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("good")).alias("rejected"))
+    return counts.withColumn("share", F.when(F.col("lines") == 0, 1.0).otherwise(F.col("rejected") / F.col("lines")))
+
+
 def daily_load(
     spark: SparkSession,
     lines: DataFrame,
@@ -118,6 +128,7 @@ def load_validated(
     single_file: bool = False,
     restart: bool = False,
     run_id: str | None = None,
+    most_rejected: float | None = None,
 ) -> DataFrame:
     """The daily job from validated rows on: the spec's columns, ``line``, ``errors``, ``good`` and the file order.
 
@@ -127,6 +138,12 @@ def load_validated(
     The run id is that of ``as_of`` unless given.  An existing run is refused.
     ``restart=True`` finishes a run that stopped, under its own id: outputs that
     were written to their end are kept, the others are written again.
+
+    ``most_rejected`` is the largest share of rejected lines that a sound
+    delivery may have.  Above it the run stages and quarantines its lines, but
+    writes no changes and raises ``TooManyRejected``: otherwise a broken file
+    would report its products as deleted.  Once the lines are found to be right
+    after all, ``rerun_changes_from_staging`` releases the run.
     """
     check_format(staging_format, "staging")
     check_format(output_format, "output")
@@ -137,6 +154,10 @@ def load_validated(
         good, bad = split_valid(validated)
         stage_lines(good, staging, run_id, staging_format, staged_columns(spec, order_by), single_file=single_file, restart=restart)
         write_quarantine(bad, quarantine, run_id, single_file=single_file, restart=restart)
+        if most_rejected is not None:
+            found = rejected_shares(validated).first()
+            if found.share > most_rejected:
+                raise TooManyRejected(f"run {run_id}: {found.rejected} of {found.lines} lines rejected, allowed are {most_rejected:.0%}")
         if previous is None:
             changes = initial_load(good, as_of, spec.names)
         else:
@@ -308,6 +329,7 @@ def replay_feed(
     staging_format: str = "parquet",
     output_format: str = "text",
     restart: bool = False,
+    most_rejected: float | None = None,
 ) -> DataFrame:
     """Run the daily load of every feed day of ``lines`` and write each run's outputs.
 
@@ -318,6 +340,11 @@ def replay_feed(
     The validated lines are persisted once for the three writes.  ``restart``
     goes on with a stopped replay: finished runs stay as they are, the others
     are written again.  Returns the change rows as written, with ``run_day``.
+
+    With ``most_rejected``, days with a larger share of rejected lines are held
+    back: they are staged and quarantined but have no change run, and the next
+    day is compared with the last one that was not held.  They are listed with
+    their shares under ``<workdir>/held``.
     """
     check_format(staging_format, "staging")
     check_format(output_format, "output")
@@ -337,6 +364,15 @@ def replay_feed(
             write_runs(spark, good.select(run_col, F.col("line").alias("value")), f"{workdir}/staging", "text", run_ids, restart=restart)
         bad = v.where(~F.col("good")).select(run_col, quarantine_record(F.col("line"), F.col("errors")).alias("value"))
         write_runs(spark, bad, f"{workdir}/quarantine", "text", run_ids, restart=restart)
+        if most_rejected is not None:
+            held_days = next_attempt(spark, f"{workdir}/held")
+            rejected_shares(v, "feed_day").where(F.col("share") > most_rejected).write.parquet(held_days)
+            held = {r.feed_day for r in spark.read.parquet(held_days).select("feed_day").collect()}
+            days = [d for d in days if d not in held]
+            if not days:
+                return initial_load(v.where("false"), run_time_for(max(held)), ["feed_day", *spec.names]).withColumnRenamed("feed_day", "run_day")
+            run_ids = [run_id_of(run_time_for(d)) for d in days]
+            good = good.where(F.col("feed_day").isin(days))
         changes = backfill(good.select("feed_day", "line_id", *spec.names), spec, initial_previous=initial_previous, days=days)
         out = changes.withColumn("run_id", run_id_column(F.col("valid_from")))
         if output_format == "parquet":
