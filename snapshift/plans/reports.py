@@ -10,6 +10,8 @@ a small literal map of the feed days.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -182,11 +184,21 @@ def numeric_id_collisions(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def simple_case_folding() -> dict[str, str]:
+    """Every letter that Unicode's simple case folding replaces, with the letter it becomes."""
+    # Letters with a plain fold beside one to several letters, which Python's folding prefers.
+    folds = {"\u1fd3": "\u0390", "\u1fe3": "\u03b0", "\ufb05": "\ufb06"}
+    for letter in map(chr, range(sys.maxunicode + 1)):
+        folded = letter.casefold() if len(letter.casefold()) == 1 else letter.lower()
+        if len(folded) == 1 and folded != letter:
+            folds[letter] = folded
+    return folds
+
+
 def _loose(c: str) -> F.Column:
-    """Text with surrounding white space cut and letters folded: lower case, and one form of each letter."""
-    lowered = F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
-    # Lower-case variants that Unicode's simple case folding joins with the plain letter.
-    return F.translate(lowered, "ςſϐϑϕϖϰϱϵẛ", "σsβθφπκρεṡ")
+    """Text with surrounding white space cut and letters folded, so that case makes no difference."""
+    folds = simple_case_folding()
+    return F.translate(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""), "".join(folds), "".join(folds.values()))
 
 
 def cosmetic_changes(spark: SparkSession, tables: str) -> DataFrame:

@@ -288,3 +288,9 @@ def test_fresh_deployment_joins_the_replay_from_the_third_day(spark, tables):
     later = F.col("run_day") >= "2026-05-03"
     assert Counter(map(str, fresh.where(later).collect())) == Counter(map(str, replay.where(later).collect()))
     assert {r.op for r in fresh.where("run_day = '2026-05-01'").collect()} == {"I"}
+
+
+def test_letters_fold_whatever_their_case(spark):
+    pairs = [("\u00b5", "\u03bc"), ("\u1e9e", "\u00df"), ("\u03a3", "\u03c2"), ("K", "\u212a"), ("\U00010400", "\U00010428"), ("\u13a0", "\uab70"), (" A\u00a0", "a"), ("\u0130", "i"), ("ss", "\u00df")]
+    found = spark.createDataFrame(pairs, "a string, b string").select(reports._loose("a") == reports._loose("b")).collect()
+    assert [r[0] for r in found] == [True] * 7 + [False] * 2
