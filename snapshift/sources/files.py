@@ -66,6 +66,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def committed_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sub-folders of ``path`` whose name starts with ``prefix`` and whose write finished, found in one listing."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{prefix}*/_SUCCESS")
+    return sorted(s.getPath().getParent().getName() for s in fs.globStatus(p) or [])
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Paths of all files below ``path``, relative to it, without hidden ones."""
     fs, p = _fs(spark, path)

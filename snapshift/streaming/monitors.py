@@ -29,12 +29,15 @@ from ..operators.changes import scd2_changes
 from ..operators.dedup import dedup_by_key
 from ..operators.validate import quarantine_record, validate_lines, with_field_columns
 from ..plans.current import CurrentTable
-from ..sources.files import committed, finished_attempt, list_dirs, new_workspace, next_attempt
+from ..sources.files import committed, committed_dirs, finished_attempt, list_dirs, new_workspace, next_attempt
 from ..sources.runs import run_path
 from ..spec import CATALOG_SPEC, TYPED_SPEC
 
 NAMES = CATALOG_SPEC.names
 
+#: Folders among which deduplicated lines are spread by file name.
+FILE_BUCKETS = 64
+
 
 def read_stream(spark: SparkSession, tables: str, name: str, max_files: int = 1) -> DataFrame:
     """A line table read as a stream of its files (schema taken from the table)."""
@@ -81,7 +84,7 @@ def batch_writer(root: str, outputs):
 
 def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """All committed batch folders of a ``batch_writer`` output."""
-    batches = [d for d in list_dirs(spark, path) if d.startswith("batch_id=") and committed(spark, f"{path}/{d}")]
+    batches = committed_dirs(spark, path, "batch_id=")
     if not batches:
         raise FileNotFoundError(f"no committed batches under {path}")
     return spark.read.option("basePath", path).format(fmt).load([f"{path}/{d}" for d in batches])
@@ -138,13 +141,14 @@ def stream_dedup_redeliveries(spark: SparkSession, tables: str, workdir: str | N
     """Pass on only the first delivery of each (file_name, line_no).
 
     Within a batch the smallest ``line_id`` wins; a key already passed on by
-    an earlier batch is dropped (copies redelivered days later).  A copy
-    belongs to the feed day of its original, so the passed-on rows are kept
-    per feed day and each batch looks up only the days it holds.
+    an earlier batch is dropped, also when the copy comes days later or under
+    another feed day.  The rows passed on are kept in buckets of file names, and
+    each batch looks up only the buckets of its own files.
     """
     workdir = workdir or new_workspace(spark, "stream-dedup")
     out = f"{workdir}/firsts"
-    stream = read_stream(spark, tables, "catalog_lines").select("file_name", "line_no", "line_id", "feed_day", "line")
+    bucket = F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int").alias("bucket")
+    stream = read_stream(spark, tables, "catalog_lines").select("file_name", "line_no", "line_id", "feed_day", "line", bucket)
 
     def first_deliveries(batch: DataFrame) -> DataFrame:
         firsts = dedup_by_key(batch, ["file_name", "line_no"], ["line_id"])
@@ -152,11 +156,11 @@ def stream_dedup_redeliveries(spark: SparkSession, tables: str, workdir: str | N
             seen = read_batches(batch.sparkSession, out)
         except FileNotFoundError:
             return firsts
-        days = [r[0] for r in batch.select("feed_day").distinct().collect()]
-        seen = seen.where(F.col("feed_day").isin(days)).select("feed_day", "file_name", "line_no")
-        return firsts.join(seen, ["feed_day", "file_name", "line_no"], "left_anti")
+        buckets = [r[0] for r in batch.select("bucket").distinct().collect()]
+        seen = seen.where(F.col("bucket").isin(buckets)).select("file_name", "line_no")
+        return firsts.join(seen, ["file_name", "line_no"], "left_anti")
 
-    writer = batch_writer(workdir, {"firsts": (first_deliveries, "parquet", ["feed_day"])})
+    writer = batch_writer(workdir, {"firsts": (first_deliveries, "parquet", ["bucket"])})
     query = _run(stream.writeStream.foreachBatch(writer), f"{workdir}/_checkpoint", continuous)
     if continuous:
         return query

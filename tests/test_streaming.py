@@ -1,5 +1,6 @@
 """Streaming jobs end where the batch jobs do, and a restart repeats nothing."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -41,8 +42,6 @@ def test_stream_windows_and_alerts(spark, tables, workdir):
     windows = {r.window_start: r.lines for r in monitors.stream_quality_windows(spark, tables, workdir=workdir + "/w").collect()}
     want = Counter(r.received_at.replace(minute=0, second=0, microsecond=0) for r in lines if r.received_at is not None)
     assert windows == dict(want)
-    import datetime as dt
-
     alerts = {r.line_id: r.minutes_late for r in monitors.stream_late_line_alerts(spark, tables, workdir=workdir + "/a").collect()}
     for r in lines:
         deadline = dt.datetime.combine(r.feed_day + dt.timedelta(days=2), dt.time())
@@ -70,6 +69,22 @@ def test_stream_dedup_restart_repeats_nothing(spark, tables, workdir):
     assert again.select("file_name", "line_no").distinct().count() == first
 
 
+def test_stream_dedup_drops_copies_under_another_day(spark, workdir):
+    """A made-up file that comes again after a restart, filed under the next day and with one line more."""
+    columns = "line_id bigint, feed_day date, file_name string, line_no int, received_at timestamp_ntz, line string"
+
+    def arrive(*rows):
+        rows = [(i, dt.date(2026, 5, day), "a.csv", number, None, "x") for i, day, number in rows]
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{workdir}/catalog_lines.parquet")
+
+    found = lambda: sorted(r.line_id for r in monitors.stream_dedup_redeliveries(spark, workdir, workdir=f"{workdir}/w").collect())
+    arrive((2, 1, 1), (1, 1, 1), (3, 1, 2))
+    assert found() == [1, 3]
+    arrive((4, 2, 1), (5, 2, 2), (6, 2, 3))
+    assert found() == [1, 3, 6]
+    assert found() == [1, 3, 6]
+
+
 def test_daily_changes_survive_restarts(spark, tables, workdir, monkeypatch):
     """Files that arrive between calls, and a stop between writing a day's changes and merging them."""
     from snapshift.plans.current import CurrentTable
