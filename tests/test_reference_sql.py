@@ -2,7 +2,7 @@
 
 import pytest
 
-from snapshift.plans import catalog, checks, history, outputs, reports, runlog, snapshots, typed
+from snapshift.plans import catalog, checks, consumers, history, outputs, reports, runlog, snapshots, typed
 from snapshift.plans.reference import available
 from snapshift.streaming import monitors
 
@@ -83,6 +83,8 @@ QUERIES = {
     "spec_audit": checks.spec_audit,
     "history_from_earlier_runs": history.history_from_earlier_runs,
     "restate_late_days": history.restate_late_days,
+    "renumbered_products": consumers.renumbered_products,
+    "catch_up_changes": consumers.catch_up_changes,
 }
 
 
