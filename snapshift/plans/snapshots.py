@@ -22,11 +22,12 @@ from ..operators.dedup import dedup_by_key
 from ..operators.render import json_line
 from ..operators.validate import validate_typed_rows
 from ..sources.changes import latest_run
+from ..sources.deliveries import delivered_days
 from ..sources.files import new_workspace
 from ..sources.lines import read_table
 from ..sources.parquet import delivery_report, read_parquet
 from ..sources.runs import read_staged, write_run, write_runs
-from ..spec import CATALOG_SPEC
+from ..spec import CATALOG_SPEC, Spec, parse_type_word
 from .daily import backfill
 from .reports import consecutive_day_pairs
 
@@ -106,16 +107,37 @@ def snapshot_daily_load(spark: SparkSession, tables: str, snapshot_day=None, as_
 
 def snapshot_replay_all_days(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """Change capture of every snapshot day in order, chained day to day."""
-    return _replay(spark, tables, workdir, previous_log_rows(spark, tables))
+    return replay_snapshots(spark, snapshots(spark, tables), previous_log_rows(spark, tables), workdir)
 
 
 def snapshot_first_load_then_daily(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """A fresh deployment: the first snapshot day loaded as it is, then change capture of every later day."""
-    return _replay(spark, tables, workdir, None)
-
-
-def _replay(spark: SparkSession, tables: str, workdir: str | None, previous: DataFrame | None) -> DataFrame:
-    raw = snapshots(spark, tables)
+    return replay_snapshots(spark, snapshots(spark, tables), None, workdir)
+
+
+def load_snapshot_files(spark: SparkSession, landing: str, spec: Spec, previous: DataFrame | None, workdir: str | None = None) -> DataFrame:
+    """Load typed deliveries from the Parquet files below ``<landing>/<day>``, without the days on which a file departs from the spec.
+
+    Every file's own schema is checked before any row is read.  A refused day
+    has no run, and the next day is compared with the last sound one.  The
+    file and column that caused a refusal are listed under
+    ``<workdir>/refused``.  Raises when no day is sound.
+    """
+    workdir = workdir or new_workspace(spark, "snapshot-files")
+    faults = [(day, *column) for day in delivered_days(spark, landing) for column in delivery_report(spark, f"{landing}/{day}", spec) if not column[3]]
+    columns = "snapshot_day date, column_name string, type_word string, found_type string, ok boolean, file string"
+    spark.createDataFrame(faults, columns).drop("ok").write.parquet(f"{workdir}/refused")
+    sound = [f"{landing}/{day}" for day in delivered_days(spark, landing) if day not in {fault[0] for fault in faults}]
+    if not sound:
+        raise ValueError(f"no day under {landing} fits the spec")
+    # The order of the files decides nothing: columns that only some of them hold are not read.
+    fields = [f"`{name}` {parse_type_word(word).spark_type().simpleString()}" for name, word in spec.columns]
+    rows = spark.read.schema(", ".join(["snapshot_day date", "file_name string", "row_no int", *fields])).parquet(*sound)
+    return replay_snapshots(spark, rows, previous, workdir)
+
+
+def replay_snapshots(spark: SparkSession, raw: DataFrame, previous: DataFrame | None, workdir: str | None = None) -> DataFrame:
+    """One run per ``snapshot_day`` of ``raw``, in order; the first is compared with ``previous``, or a first load without it."""
     days = [r[0] for r in raw.select("snapshot_day").distinct().orderBy("snapshot_day").collect()]
     v = validate_typed_rows(raw, SPEC).persist(StorageLevel.MEMORY_AND_DISK)
     workdir = workdir or new_workspace(spark, "snapshot-replay")
