@@ -38,14 +38,22 @@ NAMES = CATALOG_SPEC.names
 #: Folders among which deduplicated lines are spread by file name.
 FILE_BUCKETS = 64
 
+#: Size of the files that one micro-batch reads.
+BATCH_BYTES = 512 << 20
 
-def read_stream(spark: SparkSession, tables: str, name: str, max_files: int = 1) -> DataFrame:
-    """A line table read as a stream of its files (schema taken from the table)."""
+
+def read_stream(spark: SparkSession, tables: str, name: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A line table read as a stream of its files (schema taken from the table).
+
+    A micro-batch takes files up to ``max_bytes``, one at least.  Each batch has
+    costs of its own, whatever it holds, so many small files must not mean many
+    batches.
+    """
     path = f"{tables.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     # A one-character glob lets the stream watch a single file as well as a folder.
     watched = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(watched)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(watched)
 
 
 def _run(writer, checkpoint: str, continuous: bool):

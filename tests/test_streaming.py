@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapshift.plans import catalog, checks
+from snapshift.sources.files import list_dirs
 from snapshift.streaming import monitors
 
 
@@ -51,6 +52,18 @@ def test_stream_windows_and_alerts(spark, tables, workdir):
             assert r.line_id not in alerts
 
 
+def split_into_files(spark, tables, to):
+    catalog.catalog_lines(spark, tables).repartition(6).write.parquet(f"{to}/catalog_lines.parquet")
+    spark.read.parquet(f"{tables}/change_lines.parquet").write.parquet(f"{to}/change_lines.parquet")
+
+
+def test_small_files_share_a_batch(spark, tables, workdir):
+    split_into_files(spark, tables, workdir)
+    want = Counter(tuple(r) for r in monitors.stream_quality_windows(spark, tables).collect())
+    assert Counter(tuple(r) for r in monitors.stream_quality_windows(spark, workdir, workdir=f"{workdir}/w").collect()) == want
+    assert list_dirs(spark, f"{workdir}/w/windows") == ["batch_id=0"]
+
+
 def test_stream_daily_changes_match_the_replay_for_emitted_days(spark, tables, workdir):
     from pyspark.sql import functions as F
 
