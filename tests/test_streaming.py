@@ -64,6 +64,13 @@ def test_small_files_share_a_batch(spark, tables, workdir):
     assert list_dirs(spark, f"{workdir}/w/windows") == ["batch_id=0"]
 
 
+def test_first_delivery_is_found_across_small_files(spark, tables, workdir):
+    split_into_files(spark, tables, workdir)
+    want = Counter(tuple(r) for r in monitors.stream_dedup_redeliveries(spark, tables).collect())
+    assert Counter(tuple(r) for r in monitors.stream_dedup_redeliveries(spark, workdir, workdir=f"{workdir}/w").collect()) == want
+    assert list_dirs(spark, f"{workdir}/w/firsts") == ["batch_id=0"]
+
+
 def test_stream_daily_changes_match_the_replay_for_emitted_days(spark, tables, workdir):
     from pyspark.sql import functions as F
 
