@@ -222,7 +222,9 @@ def stream_daily_changes(spark: SparkSession, tables: str, workdir: str | None =
     current = CurrentTable(spark, f"{workdir}/current", keys=["id"], columns=NAMES)
     if not current.versions():
         current.initialise(previous_rows(spark, tables).withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
-    v = with_field_columns(_validated(read_stream(spark, tables, "catalog_lines"), CATALOG_SPEC), CATALOG_SPEC)
+
+    def good_rows(batch: DataFrame) -> DataFrame:
+        return with_field_columns(_validated(batch, CATALOG_SPEC), CATALOG_SPEC).where("good").select("feed_day", "line_id", *NAMES)
 
     def staged_days(sp) -> list[dt.date]:
         """Feed days staged so far, from the partition folders (no data scan)."""
@@ -235,7 +237,7 @@ def stream_daily_changes(spark: SparkSession, tables: str, workdir: str | None =
 
     def process(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        batch_writer(staging, {"rows": (lambda b: b.where("good").select("feed_day", "line_id", *NAMES), "parquet", ["feed_day"])})(batch, batch_id)
+        batch_writer(staging, {"rows": (good_rows, "parquet", ["feed_day"])})(batch, batch_id)
         arrivals = batch.agg(F.max("received_at")).first()[0]
         for day in staged_days(sp):
             # The write and the merge each have their own marker: a stop between them is made up for.
@@ -252,7 +254,7 @@ def stream_daily_changes(spark: SparkSession, tables: str, workdir: str | None =
             if not current.has(version):
                 current.merge(sp.read.parquet(written), version=version)
 
-    query = _run(v.writeStream.foreachBatch(process), f"{workdir}/_checkpoint", continuous)
+    query = _run(read_stream(spark, tables, "catalog_lines").writeStream.foreachBatch(process), f"{workdir}/_checkpoint", continuous)
     if continuous:
         return query
     runs = [f"{changes_root}/{d}" for d in list_dirs(spark, changes_root) if committed(spark, f"{changes_root}/{d}")]

@@ -71,6 +71,12 @@ def test_first_delivery_is_found_across_small_files(spark, tables, workdir):
     assert list_dirs(spark, f"{workdir}/w/firsts") == ["batch_id=0"]
 
 
+def test_daily_changes_take_a_day_from_all_its_small_files(spark, tables, workdir):
+    split_into_files(spark, tables, workdir)
+    want = Counter(tuple(r) for r in monitors.stream_daily_changes(spark, tables).collect())
+    assert Counter(tuple(r) for r in monitors.stream_daily_changes(spark, workdir).collect()) == want
+
+
 def test_stream_daily_changes_match_the_replay_for_emitted_days(spark, tables, workdir):
     from pyspark.sql import functions as F
 
