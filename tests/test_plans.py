@@ -46,3 +46,10 @@ def test_field_reports_read_their_table_once(spark, tables):
 
     plan = checks.digit_rule_check(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_filtered_change_lines_are_split_once(spark, tables):
+    from snapshift.plans import catalog
+
+    plan = catalog.previous_rows(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
