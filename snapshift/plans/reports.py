@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ..functions.checks import check_for
 from ..functions.fields import field, first_field, split_fields
 from ..operators.keys import with_business_key
-from ..operators.validate import quarantine_record, validate_lines
+from ..operators.validate import once, quarantine_record, validate_lines
 from ..sources.lines import read_table
 from ..spec import CATALOG_SPEC, TYPED_SPEC, spec_from_table
 from .catalog import catalog_lines, dedup_catalog, validated_catalog
@@ -212,7 +212,8 @@ def cosmetic_changes(spark: SparkSession, tables: str) -> DataFrame:
     for c in cols:
         differ = differ | (F.col("old_" + c) != F.col("new_" + c))
         same_loosely = same_loosely & (_loose("old_" + c) == _loose("new_" + c))
-    return pairs.where(differ & same_loosely).select(
+    # Only pairs that differ are folded; as a plain condition the folded texts would become join keys of every row.
+    return once(pairs.where(differ), _cosmetic=same_loosely).where("_cosmetic").select(
         "feed_day", "id", "old_prod", "new_prod", "old_desc", "new_desc"
     )
 

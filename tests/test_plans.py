@@ -48,6 +48,14 @@ def test_field_reports_read_their_table_once(spark, tables):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_only_differing_pairs_are_folded(spark, tables):
+    from snapshift.plans import reports
+
+    plan = reports.cosmetic_changes(spark, tables)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("translate" in line for line in joins)
+
+
 def test_filtered_change_lines_are_split_once(spark, tables):
     from snapshift.plans import catalog
 
