@@ -42,18 +42,21 @@ FILE_BUCKETS = 64
 BATCH_BYTES = 512 << 20
 
 
-def read_stream(spark: SparkSession, tables: str, name: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+def read_stream(spark: SparkSession, tables: str, name: str, max_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """A line table read as a stream of its files (schema taken from the table).
 
-    A micro-batch takes files up to ``max_bytes``, one at least.  Each batch has
-    costs of its own, whatever it holds, so many small files must not mean many
-    batches.
+    A micro-batch takes files up to ``max_bytes``, one at least; with None, all
+    that have arrived.  Each batch has costs of its own, whatever it holds, so
+    many small files must not mean many batches.
     """
     path = f"{tables.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     # A one-character glob lets the stream watch a single file as well as a folder.
     watched = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(watched)
+    reader = spark.readStream.schema(schema)
+    if max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return reader.parquet(watched)
 
 
 def _run(writer, checkpoint: str, continuous: bool):
@@ -65,16 +68,18 @@ def _run(writer, checkpoint: str, continuous: bool):
     return query
 
 
-def batch_writer(root: str, outputs):
+def batch_writer(root: str, outputs, cached: bool = True):
     """A ``foreachBatch`` function writing each output under ``batch_id=<n>``.
 
     ``outputs`` maps a sub-folder to ``(build, fmt, partition_by)`` where
-    ``build`` turns the batch frame into the rows to write.
+    ``build`` turns the batch frame into the rows to write.  ``cached`` keeps the
+    batch at hand for several outputs; a single one reads it just as well once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        if cached:
+            batch = batch.persist()
         try:
             for name, (build, fmt, partition_by) in outputs.items():
                 path = f"{root}/{name}/batch_id={batch_id}"
@@ -85,7 +90,8 @@ def batch_writer(root: str, outputs):
                     w = w.partitionBy(*partition_by)
                 w.save(next_attempt(spark, path))
         finally:
-            batch.unpersist()
+            if cached:
+                batch.unpersist()
 
     return write
 
@@ -150,13 +156,14 @@ def stream_dedup_redeliveries(spark: SparkSession, tables: str, workdir: str | N
 
     Within a batch the smallest ``line_id`` wins; a key already passed on by
     an earlier batch is dropped, also when the copy comes days later or under
-    another feed day.  The rows passed on are kept in buckets of file names, and
-    each batch looks up only the buckets of its own files.
+    another feed day.  A batch takes all files that have arrived, so the choice
+    does not depend on their order.  The rows passed on are kept in buckets of
+    file names, and each batch looks up only the buckets of its own files.
     """
     workdir = workdir or new_workspace(spark, "stream-dedup")
     out = f"{workdir}/firsts"
     bucket = F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int").alias("bucket")
-    stream = read_stream(spark, tables, "catalog_lines").select("file_name", "line_no", "line_id", "feed_day", "line", bucket)
+    stream = read_stream(spark, tables, "catalog_lines", max_bytes=None).select("file_name", "line_no", "line_id", "feed_day", "line", bucket)
 
     def first_deliveries(batch: DataFrame) -> DataFrame:
         firsts = dedup_by_key(batch, ["file_name", "line_no"], ["line_id"])
@@ -166,9 +173,10 @@ def stream_dedup_redeliveries(spark: SparkSession, tables: str, workdir: str | N
             return firsts
         buckets = [r[0] for r in batch.select("bucket").distinct().collect()]
         seen = seen.where(F.col("bucket").isin(buckets)).select("file_name", "line_no")
-        return firsts.join(seen, ["file_name", "line_no"], "left_anti")
+        # Never broadcast: the keys passed on so far grow with the history, and would all go through the driver.
+        return firsts.join(seen.hint("merge"), ["file_name", "line_no"], "left_anti")
 
-    writer = batch_writer(workdir, {"firsts": (first_deliveries, "parquet", ["bucket"])})
+    writer = batch_writer(workdir, {"firsts": (first_deliveries, "parquet", ["bucket"])}, cached=False)
     query = _run(stream.writeStream.foreachBatch(writer), f"{workdir}/_checkpoint", continuous)
     if continuous:
         return query

@@ -111,6 +111,41 @@ def test_stream_dedup_drops_copies_under_another_day(spark, workdir):
     assert found() == [1, 3, 6]
 
 
+def arrive_in_turn(spark, workdir, *files):
+    """Made-up deliveries of one file: each is stored as a table file of (line_id, line_no) pairs."""
+    columns = "line_id bigint, feed_day date, file_name string, line_no int, received_at timestamp_ntz, line string"
+    for lines in files:
+        rows = [(i, dt.date(2026, 5, 1), "a.csv", number, None, "x") for i, number in lines]
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{workdir}/catalog_lines.parquet")
+
+
+def test_first_delivery_does_not_depend_on_the_order_of_large_files(spark, workdir, monkeypatch):
+    monkeypatch.setattr(monitors.read_stream, "__defaults__", (1,))  # every file is a large one
+    arrive_in_turn(spark, workdir, [(4, 1), (5, 2)], [(1, 1), (2, 2), (3, 3)])
+    assert sorted(r.line_id for r in monitors.stream_dedup_redeliveries(spark, workdir).collect()) == [1, 2, 3]
+
+
+def test_keys_passed_on_are_not_broadcast(spark, workdir, monkeypatch):
+    plans, batch_writer = [], monitors.batch_writer
+
+    def watched_writer(root, outputs, **options):
+        build, *how = outputs["firsts"]
+
+        def watched(batch):
+            rows = build(batch)
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return rows
+
+        return batch_writer(root, {"firsts": (watched, *how)}, **options)
+
+    monkeypatch.setattr(monitors, "batch_writer", watched_writer)
+    for lines in [(1, 1), (2, 2)], [(3, 1), (4, 3)]:
+        arrive_in_turn(spark, workdir, lines)
+        found = sorted(r.line_id for r in monitors.stream_dedup_redeliveries(spark, workdir, workdir=f"{workdir}/w").collect())
+    assert found == [1, 2, 4]
+    assert len(plans) == 2 and "LeftAnti" in plans[1] and "Broadcast" not in plans[1]
+
+
 def test_daily_changes_survive_restarts(spark, tables, workdir, monkeypatch):
     """Files that arrive between calls, and a stop between writing a day's changes and merging them."""
     from snapshift.plans.current import CurrentTable
